@@ -63,3 +63,14 @@ def merge_into(spark: SparkSession, root: str, updates: DataFrame, key: list[str
     target = version_path(root, (versions[-1] + 1) if versions else 1)
     merge_rows(current, updates, key).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def replace_with(spark: SparkSession, root: str, rows: DataFrame, version: int | None = None) -> None:
+    """Write ``rows`` as the next version of the table (a full replacement of its content).
+
+    ``version`` pins the version number, so that a batch replayed after a stop rewrites the same
+    version instead of adding one.
+    """
+    versions = committed_versions(spark, root)
+    target = version_path(root, version if version is not None else ((versions[-1] + 1) if versions else 1))
+    rows.write.mode("overwrite").parquet(target)
