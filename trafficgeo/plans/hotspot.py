@@ -125,6 +125,38 @@ SELECT lane_id, avg(ll) AS avg_lane_length, sum(td) AS sum_total_distance_travel
 FROM m GROUP BY lane_id
 """
 
+TOP_LANE_ZONE_VEHICLE_COUNTS_SQL = """
+WITH sums AS (
+  SELECT lane_id, sum(vehicle_CO) AS t_co, sum(vehicle_CO2) AS t_co2, sum(vehicle_HC) AS t_hc,
+         sum(vehicle_NOx) AS t_nox, sum(vehicle_PMx) AS t_pmx
+  FROM emission_samples WHERE lane_id IS NOT NULL GROUP BY lane_id),
+top AS (
+  SELECT CAST(row_number() OVER (ORDER BY t_co + t_co2 + t_hc + t_nox + t_pmx DESC, lane_id) AS INT) AS rank, lane_id
+  FROM sums WHERE t_co > 0 AND t_co2 > 0 AND t_hc > 0 AND t_nox > 0 AND t_pmx > 0
+  ORDER BY rank LIMIT 10),
+pts AS (
+  SELECT e.lane_id, vehicle_x, vehicle_y,
+         row_number() OVER (PARTITION BY e.lane_id ORDER BY vehicle_pos, vehicle_x, vehicle_y) AS ra,
+         row_number() OVER (PARTITION BY e.lane_id ORDER BY vehicle_pos DESC, vehicle_x DESC, vehicle_y DESC) AS rb
+  FROM emission_samples e JOIN top USING (lane_id)
+  WHERE vehicle_pos IS NOT NULL AND vehicle_x IS NOT NULL AND vehicle_y IS NOT NULL),
+chord AS (
+  SELECT top.rank, top.lane_id, a.vehicle_x AS ax, a.vehicle_y AS ay, b.vehicle_x AS bx, b.vehicle_y AS by_
+  FROM top JOIN pts a ON a.lane_id = top.lane_id AND a.ra = 1 JOIN pts b ON b.lane_id = top.lane_id AND b.rb = 1),
+rel AS (
+  SELECT c.rank, s.vehicle_id, s.vehicle_x, s.vehicle_y, c.ax, c.ay, c.bx, c.by_,
+         greatest(0, least(1, CASE WHEN (c.bx - c.ax) * (c.bx - c.ax) + (c.by_ - c.ay) * (c.by_ - c.ay) > 0
+              THEN ((s.vehicle_x - c.ax) * (c.bx - c.ax) + (s.vehicle_y - c.ay) * (c.by_ - c.ay))
+                   / ((c.bx - c.ax) * (c.bx - c.ax) + (c.by_ - c.ay) * (c.by_ - c.ay)) ELSE 0 END)) AS t
+  FROM emission_samples s, chord c WHERE s.vehicle_id >= 1),
+d AS (
+  SELECT rank, vehicle_id,
+         sqrt((vehicle_x - (ax + t * (bx - ax))) * (vehicle_x - (ax + t * (bx - ax)))
+            + (vehicle_y - (ay + t * (by_ - ay))) * (vehicle_y - (ay + t * (by_ - ay)))) AS distance FROM rel)
+SELECT top.rank, top.lane_id, count(DISTINCT d.vehicle_id) AS vehicle_count
+FROM top LEFT JOIN d ON d.rank = top.rank AND d.distance < 175 GROUP BY top.rank, top.lane_id
+"""
+
 
 def hotspot_zone_vehicle_count(spark: SparkSession, folder: str, radius: float = HOTSPOT_RADIUS_M,
                                min_id: int = VALID_MIN_ID) -> DataFrame:

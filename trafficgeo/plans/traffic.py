@@ -167,7 +167,8 @@ p AS (
   SELECT vehicle_id, vehicle_x, vehicle_y,
          lag(vehicle_x) OVER w AS px, lag(vehicle_y) OVER w AS py
   FROM d WHERE vehicle_id >= 1 AND vehicle_x IS NOT NULL AND vehicle_y IS NOT NULL
-  WINDOW w AS (PARTITION BY vehicle_id ORDER BY timestep_time, vehicle_pos, vehicle_x, vehicle_y))
+  WINDOW w AS (PARTITION BY vehicle_id ORDER BY timestep_time NULLS FIRST, vehicle_pos NULLS FIRST,
+                                              vehicle_x NULLS FIRST, vehicle_y NULLS FIRST))
 SELECT vehicle_id, CAST(count(*) AS INT) AS n_points,
        coalesce(sum(sqrt((vehicle_x - px) * (vehicle_x - px) + (vehicle_y - py) * (vehicle_y - py))), 0) AS trip_length
 FROM p GROUP BY vehicle_id
@@ -357,7 +358,10 @@ def vehicle_trajectories(spark: SparkSession, folder: str, min_id: int = VALID_M
 
 
 def vehicle_trip_lengths(spark: SparkSession, folder: str, min_id: int = VALID_MIN_ID) -> DataFrame:
-    """Per valid vehicle, the planar length of its ordered trajectory (a window over each vehicle)."""
+    """Per valid vehicle, the planar length of its ordered trajectory (a window over each vehicle).
+
+    Samples are ordered by time, then offset, x and y, a missing offset first.
+    """
     rows = _trajectory_rows(spark, folder, min_id)
     w = Window.partitionBy("vehicle_id").orderBy("timestep_time", "vehicle_pos", "vehicle_x", "vehicle_y")
     dx = F.col("vehicle_x") - F.lag("vehicle_x").over(w)
