@@ -46,29 +46,41 @@ def directed_segment_distance(px, py, ax, ay, dx, dy, len2) -> Column:
 
 
 def segments(path, x: str = "x", y: str = "y") -> Column:
-    """Consecutive vertex pairs of a path as ``array<struct<ax, ay, bx, by>>``; empty below two vertices."""
+    """Consecutive vertex pairs of a path as ``array<struct<ax, ay, bx, by, dx, dy, len2>>``.
+
+    Direction ``(dx, dy)`` and squared length are stored with each segment so that distance
+    tests do not recompute them. Empty below two vertices.
+    """
     path = col_(path)
     n = F.greatest(F.size(path) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(path, 1, n),
-        F.slice(path, 2, n),
-        lambda a, b: F.struct(a[x].alias("ax"), a[y].alias("ay"), b[x].alias("bx"), b[y].alias("by")),
-    )
+
+    def seg(a, b):
+        dx = b[x] - a[x]
+        dy = b[y] - a[y]
+        return F.struct(a[x].alias("ax"), a[y].alias("ay"), b[x].alias("bx"), b[y].alias("by"),
+                        dx.alias("dx"), dy.alias("dy"), (dx * dx + dy * dy).alias("len2"))
+
+    return F.zip_with(F.slice(path, 1, n), F.slice(path, 2, n), seg)
 
 
 def path_length(path, x: str = "x", y: str = "y") -> Column:
     """Summed planar length of a path's segments (0 for fewer than two vertices)."""
-    return F.aggregate(
-        segments(path, x, y),
-        F.lit(0.0),
-        lambda acc, s: acc + F.sqrt((s.bx - s.ax) * (s.bx - s.ax) + (s.by - s.ay) * (s.by - s.ay)),
-    )
+    return F.aggregate(segments(path, x, y), F.lit(0.0), lambda acc, s: acc + F.sqrt(s.len2))
 
 
 def path_distance(px, py, segs) -> Column:
-    """Distance from point p to the nearest of the segments (null for a null point or no segment)."""
-    px, py = col_(px), col_(py)
-    return F.array_min(F.transform(col_(segs), lambda s: segment_distance(px, py, s.ax, s.ay, s.bx, s.by)))
+    """Distance from point p to the nearest of the segments (null for a null point or no segment).
+
+    The point is bound once in the fold's accumulator, so each segment step reads two fields
+    instead of re-evaluating the expressions that produce the point.
+    """
+    start = F.struct(col_(px).alias("px"), col_(py).alias("py"), F.lit(None).cast("double").alias("d"))
+
+    def step(acc, s):
+        d = directed_segment_distance(acc.px, acc.py, s.ax, s.ay, s.dx, s.dy, s.len2)
+        return F.struct(acc.px.alias("px"), acc.py.alias("py"), F.least(acc.d, d).alias("d"))
+
+    return F.aggregate(col_(segs), start, step, lambda acc: acc.d)
 
 
 def buffer_zone_area(length, radius: float, quarter_segments: int = 8) -> Column:

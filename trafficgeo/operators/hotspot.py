@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trafficgeo.config import HOTSPOT_RADIUS_M, QUARTER_SEGMENTS
 from trafficgeo.functions.geometry import buffer_zone_area, directed_segment_distance
-from trafficgeo.operators.traffic import chords_of, lane_summary, ranked_emission_lanes, with_chord_columns
+from trafficgeo.operators.traffic import chord_ends, lane_summary, ranked_emission_lanes, with_chord_columns
 
 
 def hotspot_lanes(emissions: DataFrame, k: int = 1) -> DataFrame:
@@ -21,7 +21,7 @@ def hotspot_lanes(emissions: DataFrame, k: int = 1) -> DataFrame:
     The top-k list has at most ``k`` rows, so it is broadcast to find those lanes' chords.
     """
     top = ranked_emission_lanes(lane_summary(emissions), k)
-    ends = chords_of(emissions, F.broadcast(top.select("lane_id")))
+    ends = chord_ends(emissions, F.broadcast(top))
     return with_chord_columns(top.join(F.broadcast(ends), "lane_id"))
 
 

@@ -29,21 +29,21 @@ def _known_position():
     return F.col("vehicle_pos").isNotNull() & F.col("vehicle_x").isNotNull() & F.col("vehicle_y").isNotNull()
 
 
-def chords_of(emissions: DataFrame, lanes: DataFrame | None = None) -> DataFrame:
-    """``lane_id, start, end``: each lane's samples with the smallest and largest
-    ``(vehicle_pos, vehicle_x, vehicle_y)``, as ``struct<pos, x, y>``.
+def _offset_extremes():
+    """Lowest and highest ``vehicle_pos`` over rows whose offset and position are all known."""
+    pos = F.when(_known_position(), F.col("vehicle_pos"))
+    return [F.min(pos).alias("pmin"), F.max(pos).alias("pmax")]
 
-    A hash aggregate finds each lane's lowest and highest offset; the samples are then joined to
-    those extremes and only rows at an extreme offset reach the final (tiny) struct min/max. This
-    avoids aggregating structs over all rows, which Spark can only do with a sort-based aggregate.
-    ``lanes`` (a ``lane_id`` column) restricts the work to a few lanes.
+
+def chord_ends(emissions: DataFrame, extremes: DataFrame) -> DataFrame:
+    """``lane_id, start, end`` for the lanes of ``extremes`` (``lane_id, pmin, pmax``).
+
+    Only samples at a lane's lowest or highest offset survive the join, so the final struct
+    min/max (which Spark can only do with a sort-based aggregate) runs over a handful of rows.
     """
     pts = emissions.filter(F.col("lane_id").isNotNull() & _known_position()).select(
         "lane_id", "vehicle_pos", "vehicle_x", "vehicle_y")
-    if lanes is not None:
-        pts = pts.join(lanes.select("lane_id"), "lane_id", "left_semi")
-    ext = pts.groupBy("lane_id").agg(F.min("vehicle_pos").alias("pmin"), F.max("vehicle_pos").alias("pmax"))
-    at_ends = (pts.join(ext, "lane_id")
+    at_ends = (pts.join(extremes.select("lane_id", "pmin", "pmax"), "lane_id")
                .filter((F.col("vehicle_pos") == F.col("pmin")) | (F.col("vehicle_pos") == F.col("pmax"))))
     key = F.struct(F.col("vehicle_pos").alias("pos"), F.col("vehicle_x").alias("x"), F.col("vehicle_y").alias("y"))
     return at_ends.groupBy("lane_id").agg(
@@ -51,6 +51,18 @@ def chords_of(emissions: DataFrame, lanes: DataFrame | None = None) -> DataFrame
         F.max(F.when(F.col("vehicle_pos") == F.col("pmax"), key)).alias("end"))
 
 
+def chords_of(emissions: DataFrame) -> DataFrame:
+    """``lane_id, start, end``: each lane's samples with the smallest and largest
+    ``(vehicle_pos, vehicle_x, vehicle_y)``, as ``struct<pos, x, y>``.
+
+    A hash aggregate finds each lane's lowest and highest offset; the samples are then joined to
+    those extremes (a table that grows with the lanes, not with the traffic).
+    """
+    ext = (emissions.filter(F.col("lane_id").isNotNull()).groupBy("lane_id").agg(*_offset_extremes())
+           .filter(F.col("pmin").isNotNull()))
+    return chord_ends(emissions, ext)
+
+
 def lane_pollutant_totals(emissions: DataFrame) -> DataFrame:
     """Per lane: totals of CO, CO2, HC, NOx and PMx (nulls skipped)."""
     return emissions.filter(F.col("lane_id").isNotNull()).groupBy("lane_id").agg(*_pollutant_sums())
@@ -76,8 +88,11 @@ def lane_total_emission(totals: DataFrame) -> DataFrame:
 
 
 def lane_summary(emissions: DataFrame) -> DataFrame:
-    """Per lane: the five totals and ``total_emission`` (one hash aggregate)."""
-    return lane_pollutant_totals(emissions).withColumn("total_emission", total_emission())
+    """Per lane, in one hash aggregate: the five totals, ``total_emission`` and the lowest and
+    highest known offset (``pmin``, ``pmax``) from which the chord is found."""
+    return (emissions.filter(F.col("lane_id").isNotNull()).groupBy("lane_id")
+            .agg(*_pollutant_sums(), *_offset_extremes())
+            .withColumn("total_emission", total_emission()))
 
 
 def ranked_emission_lanes(summary: DataFrame, k: int) -> DataFrame:

@@ -140,10 +140,14 @@ def longest_bridge(spark: SparkSession, folder: str) -> Column:
     first and last vertex. Null when the file has no bridge."""
     b = _with_lengths(_bridges(spark, folder))
     top = b.orderBy(F.desc("length_deg"), F.asc("bridge_geometry")).limit(1)
+    lons = F.transform("vertices", lambda v: v["lon"])
+    lats = F.transform("vertices", lambda v: v["lat"])
     return top.select(F.struct(
         "bridge_geometry", "length_deg",
         segments(F.col("vertices"), "lon", "lat").alias("segs"),
-        F.col("vertices")[0].alias("first"), F.element_at("vertices", -1).alias("last")).alias("b")).scalar()
+        F.col("vertices")[0].alias("first"), F.element_at("vertices", -1).alias("last"),
+        F.array_min(lons).alias("min_lon"), F.array_max(lons).alias("max_lon"),
+        F.array_min(lats).alias("min_lat"), F.array_max(lats).alias("max_lat")).alias("b")).scalar()
 
 
 def _lonlat_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,12 +157,23 @@ def _lonlat_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _near_longest(spark: SparkSession, folder: str, max_distance: float) -> tuple[DataFrame, Column]:
+    """Valid-vehicle samples closer than ``max_distance`` degrees to the longest bridge.
+
+    Two exact shortcuts decide most rows with plain arithmetic: a point closer than the radius
+    to the first vertex is near, and a point outside the bridge's box padded by the radius is
+    not. Only the rows in between measure every segment.
+    """
     b = longest_bridge(spark, folder)
-    em = tr.valid_vehicles(_lonlat_samples(spark, folder))
-    near = (em.withColumn("segs", b["segs"])
-            .withColumn("distance", path_distance(F.col("lon"), F.col("lat"), F.col("segs"))).drop("segs")
-            .filter(F.col("distance") < F.lit(float(max_distance))))
-    return near, b
+    r = float(max_distance)
+    em = tr.valid_vehicles(_lonlat_samples(spark, folder)).filter(
+        F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    first = b["first"]
+    accept = ((F.col("lon") - first["lon"]) ** 2 + (F.col("lat") - first["lat"]) ** 2) < r * r
+    reject = ((F.col("lon") < b["min_lon"] - r) | (F.col("lon") > b["max_lon"] + r)
+              | (F.col("lat") < b["min_lat"] - r) | (F.col("lat") > b["max_lat"] + r))
+    exact = path_distance(F.col("lon"), F.col("lat"), F.col("segs")) < r
+    near = em.withColumn("segs", b["segs"]).filter(F.when(accept, True).when(reject, False).otherwise(exact))
+    return near.drop("segs"), b
 
 
 def longest_bridge_vehicle_count(spark: SparkSession, folder: str, max_distance: float = BRIDGE_NEAR_DEG) -> DataFrame:
