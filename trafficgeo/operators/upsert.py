@@ -52,7 +52,7 @@ def merge_rows(current: DataFrame | None, updates: DataFrame, key: list[str]) ->
     fresh = one_row_per_key(updates, key)
     if current is None:
         return fresh
-    kept = current.join(fresh.select(*key), key, "left_anti")
+    kept = current.join(fresh.select(*key), key, "left_anti").select(*current.columns)
     return kept.unionByName(fresh.select(*current.columns))
 
 
