@@ -48,3 +48,21 @@ def test_parse_ignores_case_and_spaces(spark):
     assert rows[0].k == rows[1].k == "LINESTRING"
     assert [tuple(p) for p in rows[0].v] == [tuple(p) for p in rows[1].v] == [(1.0, 2.0), (3.5, -4.0)]
     assert all(r.k is None and r.v is None for r in rows[2:])
+
+
+def test_delimited_points(spark):
+    from trafficgeo.functions.wkt import parse_delimited_points
+    df = spark.createDataFrame([("1.5,2, 3,-4",), ("1,2,3",), ("a,b",), ("7111.23,1902.94",)], "t string")
+    rows = [r.p for r in df.select(parse_delimited_points(F.col("t")).alias("p")).collect()]
+    assert [tuple(p) for p in rows[0]] == [(1.5, 2.0), (3.0, -4.0)]
+    assert rows[1] is None and rows[2] is None
+    assert [tuple(p) for p in rows[3]] == [(7111.23, 1902.94)]
+
+
+def test_register_views(spark, data_dir):
+    from trafficgeo.sources.tables import register_views
+    import os
+    names = register_views(spark, os.path.join(data_dir, "sf0.001"))
+    assert "emission_samples" in names and "osm_relations" in names
+    n = spark.sql("SELECT count(*) AS n FROM emission_samples").first().n
+    assert n == spark.read.parquet(os.path.join(data_dir, "sf0.001", "emission_samples.parquet")).count()

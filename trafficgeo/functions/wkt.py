@@ -95,3 +95,16 @@ def parse_wkt(text) -> tuple[Column, Column]:
         F.split(F.trim(p), r"\s+")[1].cast("double").alias("y")))
     ok = valid & ((kind != "POINT") | (F.size(pairs) == 1))
     return F.when(ok, kind), F.when(ok, verts)
+
+
+def parse_delimited_points(text, sep: str = ",") -> Column:
+    """Points from delimited coordinate text ``x1<sep>y1<sep>x2<sep>y2...``; null when a number
+    does not parse or the count is odd."""
+    import re
+    nums = F.transform(F.split(F.trim(col_(text)), r"\s*" + re.escape(sep) + r"\s*"),
+                       lambda s: s.try_cast("double"))
+    n = F.size(nums)
+    pairs = F.transform(F.sequence(F.lit(0), F.greatest(n / 2 - 1, F.lit(0)).cast("int")),
+                        lambda i: F.struct(F.get(nums, i * 2).alias("x"), F.get(nums, i * 2 + 1).alias("y")))
+    ok = (n >= 2) & (n % 2 == 0) & F.forall(nums, lambda v: v.isNotNull())
+    return F.when(ok, pairs)

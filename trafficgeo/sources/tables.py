@@ -42,3 +42,29 @@ def osm_ways(spark: SparkSession, folder: str) -> DataFrame:
 
 def osm_relations(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "osm_relations")
+
+
+TABLE_NAMES = ["emission_samples", "lane_intervals", "bridge_features", "osm_nodes", "osm_ways", "osm_relations"]
+
+
+def register_views(spark: SparkSession, folder: str | None = None, **frames: DataFrame) -> list[str]:
+    """Make tables available to SQL as temporary views.
+
+    With ``folder``, every analysis table found there is registered under its own name (with
+    the declared types for the simulator tables); keyword arguments register further frames.
+    Returns the registered names.
+    """
+    loaders = {"emission_samples": emissions, "lane_intervals": lanes, "bridge_features": bridge_features,
+               "osm_nodes": osm_nodes, "osm_ways": osm_ways, "osm_relations": osm_relations}
+    names = []
+    if folder is not None:
+        fs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(
+            spark.sparkContext._jsc.hadoopConfiguration())
+        for name in TABLE_NAMES:
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))):
+                loaders[name](spark, folder).createOrReplaceTempView(name)
+                names.append(name)
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+        names.append(name)
+    return names
