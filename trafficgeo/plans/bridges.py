@@ -308,3 +308,18 @@ BRIDGE_CELL_MATCH_COUNT_SQL = _cell_cover_sql() + """
 SELECT count(*) AS matches
 FROM hexed h JOIN cov ON h.ix = cov.ix JOIN bridge_features f ON f.geometry = cov.g
 """
+
+
+def bridge_zone_areas(spark: SparkSession, folder: str, radius: float = BRIDGE_ZONE_RADIUS_M) -> DataFrame:
+    """Per bridge, the area in square metres of the union of its segments' faceted zones, with the
+    plain sum of the segment zone areas for comparison."""
+    from trafficgeo.functions.geometry import buffer_zone_area
+    from trafficgeo.operators.zones import union_zone_areas
+
+    b = _bridges(spark, folder)
+    union = union_zone_areas(b, ["bridge_geometry"], "path", radius)
+    summed = b.select("bridge_geometry", F.aggregate(
+        segments(F.col("path")), F.lit(0.0),
+        lambda acc, s: acc + buffer_zone_area(F.sqrt(s.len2), radius)).alias("sum_segment_areas"))
+    return union.join(summed, "bridge_geometry").select("bridge_geometry", "n_zones", "zone_area",
+                                                         "sum_segment_areas")
