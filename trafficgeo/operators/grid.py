@@ -27,7 +27,18 @@ def index_points(df: DataFrame, x: str = "vehicle_x", y: str = "vehicle_y",
 
 def cover_zones(lines: DataFrame, keys: list[str], path: str, radius: float,
                 resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
-    """``keys, ix``: every cell whose centre is closer than ``radius`` to the line, each pair once."""
+    """``keys, ix``: every cell whose centre is closer than ``radius`` to the line, each pair once.
+
+    The de-duplication shuffles a compact fingerprint of the keys; the keys come back with one
+    join to the lines at the end.
+    """
+    from trafficgeo.operators.keys import KEY, with_compact_key
+    named = with_compact_key(lines, keys)
+    return (named.select(*keys, KEY).distinct().join(_cover(named, [KEY], path, radius, resolution), KEY)
+            .select(*keys, "ix"))
+
+
+def _cover(lines: DataFrame, keys: list[str], path: str, radius: float, resolution: int) -> DataFrame:
     e = edge_length(resolution)
     row_h = 1.5 * e
     col_w = e * SQRT3

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficgeo.config import QUARTER_SEGMENTS
-from trafficgeo.functions.geometry import buffer_ring, segments
+import math
+
+from trafficgeo.functions.geometry import buffer_ring, directed_segment_distance, segments
+from trafficgeo.operators.keys import KEY, with_compact_key
 
 
 def _cells(df: DataFrame, x0, x1, y0, y1, cell: float) -> DataFrame:
@@ -25,8 +28,8 @@ def zone_polygons(lines: DataFrame, keys: list[str], path: str, radius: float,
                   quarter_segments: int = QUARTER_SEGMENTS) -> DataFrame:
     """``keys, zone, ring``: one faceted ring per segment (``zone`` is the segment's position)."""
     segs = lines.select(*keys, F.posexplode(segments(F.col(path))).alias("zone", "s"))
-    return segs.select(*keys, "zone", buffer_ring(F.col("s.ax"), F.col("s.ay"), F.col("s.bx"), F.col("s.by"),
-                                                  radius, quarter_segments).alias("ring"))
+    return segs.select(*keys, "zone", "s", buffer_ring(F.col("s.ax"), F.col("s.ay"), F.col("s.bx"), F.col("s.by"),
+                                                       radius, quarter_segments).alias("ring"))
 
 
 def _inside_interval(e, ring):
@@ -52,14 +55,17 @@ def _inside_interval(e, ring):
 def union_zone_areas(lines: DataFrame, keys: list[str], path: str, radius: float,
                      quarter_segments: int = QUARTER_SEGMENTS) -> DataFrame:
     """``keys, n_zones, zone_area``: the area covered by the union of the line's segment zones."""
-    zones = zone_polygons(lines, keys, path, radius, quarter_segments)
+    named = with_compact_key(lines, keys)
+    original = keys
+    keys = [KEY]
+    zones = zone_polygons(named, keys, path, radius, quarter_segments)
     cell = 2.0 * float(radius)
     edges = zones.select(*keys, "zone", F.posexplode(segments(F.col("ring"))).alias("edge", "e"))
     edge_cells = _cells(edges, F.least("e.ax", "e.bx"), F.greatest("e.ax", "e.bx"),
                         F.least("e.ay", "e.by"), F.greatest("e.ay", "e.by"), cell)
     xs = F.transform("ring", lambda p: p["x"])
     ys = F.transform("ring", lambda p: p["y"])
-    boxed = zones.select(*keys, F.col("zone").alias("other"), "ring",
+    boxed = zones.select(*keys, F.col("zone").alias("other"), "ring", F.col("s").alias("os"),
                          F.array_min(xs).alias("x0"), F.array_max(xs).alias("x1"),
                          F.array_min(ys).alias("y0"), F.array_max(ys).alias("y1"))
     zone_cells = _cells(boxed, F.col("x0"), F.col("x1"), F.col("y0"), F.col("y1"), cell).select(
@@ -67,12 +73,25 @@ def union_zone_areas(lines: DataFrame, keys: list[str], path: str, radius: float
     candidates = (edge_cells.join(zone_cells, keys + ["cx", "cy"])
                   .filter(F.col("zone") != F.col("other"))
                   .select(*keys, "zone", "edge", "other").distinct())
-    clipped = (candidates.join(boxed.select(*keys, "other", "ring"), keys + ["other"])
-               .join(edges, keys + ["zone", "edge"])
+    # Exact shortcut: the zone contains every point closer than its inscribed radius to its
+    # segment, and it is convex, so an edge with both ends that close lies wholly inside it.
+    inner = float(radius) * math.cos(math.pi / (4 * quarter_segments))
+    paired = (candidates.join(boxed.select(*keys, "other", "os"), keys + ["other"])
+              .join(edges, keys + ["zone", "edge"]))
+    os_ = F.col("os")
+    d_a = directed_segment_distance(F.col("e.ax"), F.col("e.ay"), os_.ax, os_.ay, os_.dx, os_.dy, os_.len2)
+    d_b = directed_segment_distance(F.col("e.bx"), F.col("e.by"), os_.ax, os_.ay, os_.dx, os_.dy, os_.len2)
+    # and an edge whose ends are both farther than radius + half its length cannot meet the zone
+    far = (F.least(d_a, d_b) - F.sqrt(F.col("e.len2")) / 2.0) > float(radius)
+    paired = paired.withColumn("whole", (d_a < inner) & (d_b < inner)).withColumn("far", far)
+    swallowed = paired.filter("whole").select(*keys, "zone", "edge").distinct()
+    open_edges = edges.join(swallowed, keys + ["zone", "edge"], "left_anti")
+    clipped = (paired.filter(~F.col("far")).join(swallowed, keys + ["zone", "edge"], "left_anti")
+               .join(boxed.select(*keys, "other", "ring"), keys + ["other"])
                .withColumn("iv", _inside_interval(F.col("e"), F.col("ring")))
                .filter(F.col("iv.lo") < F.col("iv.hi"))
                .groupBy(*keys, "zone", "edge").agg(F.sort_array(F.collect_list("iv")).alias("covered")))
-    per_edge = edges.join(clipped, keys + ["zone", "edge"], "left")
+    per_edge = open_edges.join(clipped, keys + ["zone", "edge"], "left")
 
     def piece(e, t0, t1):
         x0 = e.ax + t0 * (e.bx - e.ax)
@@ -89,5 +108,7 @@ def union_zone_areas(lines: DataFrame, keys: list[str], path: str, radius: float
             F.greatest(acc.t, iv.hi).alias("t"),
             (acc.area + F.when(iv.lo > acc.t, piece(F.col("e"), acc.t, iv.lo)).otherwise(F.lit(0.0))).alias("area")),
         lambda acc: acc.area + F.when(acc.t < 1.0, piece(F.col("e"), acc.t, F.lit(1.0))).otherwise(F.lit(0.0)))
-    return (per_edge.withColumn("part", walk).groupBy(*keys)
-            .agg(F.count_distinct("zone").alias("n_zones"), F.sum("part").alias("zone_area")))
+    areas = per_edge.withColumn("part", walk).groupBy(*keys).agg(F.sum("part").alias("zone_area"))
+    counts = zones.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_zones"))
+    out = counts.join(areas, keys, "left").select(*keys, "n_zones", F.coalesce("zone_area", F.lit(0.0)).alias("zone_area"))
+    return named.select(*original, KEY).distinct().join(out, keys).select(*original, "n_zones", "zone_area")
