@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficgeo.functions.geometry import path_distance, segments
+from trafficgeo.operators.keys import KEY, with_compact_key
 
 
 def segment_cells(lines: DataFrame, keys: list[str], path: str, radius: float, cell: float) -> DataFrame:
@@ -45,10 +46,13 @@ def within_distance(points: DataFrame, lines: DataFrame, keys: list[str], path:
     null coordinate never pair. ``strict`` keeps ``distance < radius``, otherwise ``<=``.
     """
     c = float(cell or radius)
-    index = segment_cells(lines, keys, path, radius, c)
+    named = with_compact_key(lines, keys)
+    index = segment_cells(named, [KEY], path, radius, c)
     located = (points.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
                .withColumn("cx", F.floor(F.col(x) / c))
                .withColumn("cy", F.floor(F.col(y) / c)))
     paired = located.join(index, ["cx", "cy"]).withColumn("distance", path_distance(F.col(x), F.col(y), F.col("segs")))
     keep = F.col("distance") < F.lit(float(radius)) if strict else F.col("distance") <= F.lit(float(radius))
-    return paired.filter(keep).drop("cx", "cy", "segs")
+    near = paired.filter(keep).drop("cx", "cy", "segs")
+    # the line keys (often long geometry text) are attached once, from the small line table
+    return near.join(named.select(*keys, KEY).distinct(), KEY).drop(KEY)
