@@ -48,25 +48,37 @@ def chord_distance(chord: Column, x: str = "vehicle_x", y: str = "vehicle_y") ->
                                      chord["len2"])
 
 
+def bind_chord(emissions: DataFrame, chord: Column, name: str = "chord") -> DataFrame:
+    """Attach the scalar chord to every row as one struct column.
+
+    A one-element ``explode`` evaluates the subquery once per row and hides it behind a
+    generator, so filters on distances stay above it and the plan holds a single copy of the
+    subquery instead of one per field reference.
+    """
+    return emissions.select("*", F.explode(F.array(chord)).alias(name))
+
+
 def relate_to_chord(emissions: DataFrame, chord: Column, radius: float = HOTSPOT_RADIUS_M) -> DataFrame:
     """Every row with ``hotspot_lane``, ``distance``, ``contains`` (< radius) and ``intersects`` (<= radius).
 
     No rows when there is no hotspot.
     """
-    d = chord_distance(chord)
-    return (emissions
-            .withColumn("hotspot_lane", chord["lane_id"])
+    bound = bind_chord(emissions, chord)
+    c = F.col("chord")
+    return (bound
+            .withColumn("hotspot_lane", c["lane_id"])
             .filter(F.col("hotspot_lane").isNotNull())
-            .withColumn("distance", d)
+            .withColumn("distance", chord_distance(c))
             .withColumn("contains", F.col("distance") < F.lit(float(radius)))
-            .withColumn("intersects", F.col("distance") <= F.lit(float(radius))))
+            .withColumn("intersects", F.col("distance") <= F.lit(float(radius)))
+            .drop("chord"))
 
 
 def in_zone(emissions: DataFrame, chord: Column, radius: float, min_id: int) -> DataFrame:
     """Rows of valid vehicles strictly inside the zone of the chord."""
-    return (emissions.filter(F.col("vehicle_id") >= F.lit(min_id))
-            .withColumn("distance", chord_distance(chord))
-            .filter(F.col("distance") < F.lit(float(radius))))
+    bound = bind_chord(emissions.filter(F.col("vehicle_id") >= F.lit(min_id)), chord)
+    return (bound.withColumn("distance", chord_distance(F.col("chord")))
+            .filter(F.col("distance") < F.lit(float(radius))).drop("chord"))
 
 
 def zone_vehicle_count(emissions: DataFrame, radius: float = HOTSPOT_RADIUS_M, min_id: int = 1) -> DataFrame:
