@@ -68,19 +68,31 @@ def path_length(path, x: str = "x", y: str = "y") -> Column:
     return F.aggregate(segments(path, x, y), F.lit(0.0), lambda acc, s: acc + F.sqrt(s.len2))
 
 
-def path_distance(px, py, segs) -> Column:
+UNROLLED_SEGMENTS = 16
+
+
+def path_distance(px, py, segs, unrolled: int = UNROLLED_SEGMENTS) -> Column:
     """Distance from point p to the nearest of the segments (null for a null point or no segment).
 
-    The point is bound once in the fold's accumulator, so each segment step reads two fields
-    instead of re-evaluating the expressions that produce the point.
+    The first ``unrolled`` segments are measured by plain expressions that Spark compiles into
+    the stage's generated code (``get`` gives null past the end, and ``least`` skips nulls);
+    longer lines measure the remaining segments with a fold, which binds the point once in its
+    accumulator.
     """
-    start = F.struct(col_(px).alias("px"), col_(py).alias("py"), F.lit(None).cast("double").alias("d"))
+    px, py, segs = col_(px), col_(py), col_(segs)
+    terms = []
+    for i in range(unrolled):
+        s = F.get(segs, i)
+        terms.append(directed_segment_distance(px, py, s["ax"], s["ay"], s["dx"], s["dy"], s["len2"]))
+    start = F.struct(px.alias("px"), py.alias("py"), F.lit(None).cast("double").alias("d"))
 
     def step(acc, s):
         d = directed_segment_distance(acc.px, acc.py, s.ax, s.ay, s.dx, s.dy, s.len2)
         return F.struct(acc.px.alias("px"), acc.py.alias("py"), F.least(acc.d, d).alias("d"))
 
-    return F.aggregate(col_(segs), start, step, lambda acc: acc.d)
+    rest = F.when(F.size(segs) > unrolled,
+                  F.aggregate(F.slice(segs, unrolled + 1, 1 << 30), start, step, lambda acc: acc.d))
+    return F.least(*terms, rest)
 
 
 def buffer_zone_area(length, radius: float, quarter_segments: int = 8) -> Column:

@@ -167,13 +167,15 @@ def _near_longest(spark: SparkSession, folder: str, max_distance: float) -> tupl
     r = float(max_distance)
     em = tr.valid_vehicles(_lonlat_samples(spark, folder)).filter(
         F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    first = b["first"]
+    em = em.select("*", F.explode(F.array(b)).alias("bridge"))
+    lb = F.col("bridge")
+    first = lb["first"]
     accept = ((F.col("lon") - first["lon"]) ** 2 + (F.col("lat") - first["lat"]) ** 2) < r * r
-    reject = ((F.col("lon") < b["min_lon"] - r) | (F.col("lon") > b["max_lon"] + r)
-              | (F.col("lat") < b["min_lat"] - r) | (F.col("lat") > b["max_lat"] + r))
-    exact = path_distance(F.col("lon"), F.col("lat"), F.col("segs")) < r
-    near = em.withColumn("segs", b["segs"]).filter(F.when(accept, True).when(reject, False).otherwise(exact))
-    return near.drop("segs"), b
+    reject = ((F.col("lon") < lb["min_lon"] - r) | (F.col("lon") > lb["max_lon"] + r)
+              | (F.col("lat") < lb["min_lat"] - r) | (F.col("lat") > lb["max_lat"] + r))
+    exact = path_distance(F.col("lon"), F.col("lat"), lb["segs"]) < r
+    near = em.filter(F.when(accept, True).when(reject, False).otherwise(exact))
+    return near.drop("bridge"), b
 
 
 def longest_bridge_vehicle_count(spark: SparkSession, folder: str, max_distance: float = BRIDGE_NEAR_DEG) -> DataFrame:
@@ -202,11 +204,12 @@ def longest_waiting_vehicles(spark: SparkSession, folder: str, max_distance: flo
 def relate_to_longest_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Every sample's distance in degrees to the longest bridge, with on-line flags."""
     b = longest_bridge(spark, folder)
-    em = _lonlat_samples(spark, folder).withColumn("bridge", b["bridge_geometry"]).filter(F.col("bridge").isNotNull())
-    d = (em.withColumn("segs", b["segs"])
-         .withColumn("distance", path_distance(F.col("lon"), F.col("lat"), F.col("segs"))))
-    at_end = (((F.col("lon") == b["first"]["lon"]) & (F.col("lat") == b["first"]["lat"]))
-              | ((F.col("lon") == b["last"]["lon"]) & (F.col("lat") == b["last"]["lat"])))
+    em = _lonlat_samples(spark, folder).select("*", F.explode(F.array(b)).alias("bridge"))
+    lb = F.col("bridge")
+    em = em.filter(lb.isNotNull())
+    d = em.withColumn("distance", path_distance(F.col("lon"), F.col("lat"), lb["segs"]))
+    at_end = (((F.col("lon") == lb["first"]["lon"]) & (F.col("lat") == lb["first"]["lat"]))
+              | ((F.col("lon") == lb["last"]["lon"]) & (F.col("lat") == lb["last"]["lat"])))
     return d.select("timestep_time", "vehicle_id", "lane_id", "distance",
                     (F.col("distance") == 0.0).alias("intersects"),
                     F.when(F.col("distance").isNotNull(), (F.col("distance") == 0.0) & ~at_end).alias("contains"))
