@@ -97,3 +97,26 @@ def test_lines_meeting_area(spark):
     ], "id int, path array<struct<lon:double,lat:double>>")
     hits = {r.id for r in osm.lines_meeting_area(lines, "id", "path", edges, 1.5).collect()}
     assert hits == {1, 2, 4}
+
+
+def test_path_distance_on_long_lines(spark):
+    import random
+    from trafficgeo.functions.geometry import path_distance, segments
+    random.seed(9)
+    path = [(math.cos(k / 5.0) * 100 + k, math.sin(k / 3.0) * 50) for k in range(40)]
+    pts = [(random.uniform(-150, 200), random.uniform(-120, 120)) for _ in range(300)] + [(None, 1.0)]
+    df = spark.createDataFrame([(x, y, path) for x, y in pts], "x double, y double, p array<struct<x:double,y:double>>")
+    got = df.select("x", "y", path_distance(F.col("x"), F.col("y"), segments(F.col("p"))).alias("d")).collect()
+    for r in got:
+        if r.x is None:
+            assert r.d is None
+            continue
+        best = min(_seg(r.x, r.y, a, b) for a, b in zip(path, path[1:]))
+        assert math.isclose(r.d, best, rel_tol=1e-12, abs_tol=1e-12)
+
+
+def _seg(x, y, a, b):
+    dx, dy = b[0] - a[0], b[1] - a[1]
+    l2 = dx * dx + dy * dy
+    t = 0.0 if l2 == 0 else max(0.0, min(1.0, ((x - a[0]) * dx + (y - a[1]) * dy) / l2))
+    return math.sqrt((x - (a[0] + t * dx)) ** 2 + (y - (a[1] + t * dy)) ** 2)

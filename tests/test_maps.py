@@ -142,3 +142,11 @@ def test_bridge_counts_cover_every_bridge(spark, data_dir):
     pairs = bridge_plans.within_distance_join(spark, folder)
     per = Counter(r.bridge_geometry for r in pairs.collect())
     assert {r.bridge_geometry: r.samples for r in counts.collect() if r.samples} == dict(per)
+
+
+def test_city_totals_add_up(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    totals = {r.in_city: r for r in maps.city_emission_totals(spark, folder).collect()}
+    flags = maps.samples_in_city(spark, folder)
+    assert sum(r.samples for r in totals.values()) == flags.count()
+    assert totals[True].samples == flags.filter(F.col("intersects")).count()

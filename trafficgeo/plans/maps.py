@@ -195,11 +195,7 @@ def bridges_in_city(spark: SparkSession, folder: str, name: str = CITY_NAME, ban
 
 def samples_in_city(spark: SparkSession, folder: str, name: str = CITY_NAME, band: float = BAND_DEG) -> DataFrame:
     """For every emission sample, whether its position is inside the city (``contains``) or on it too."""
-    em = tables.emissions(spark, folder).select("timestep_time", "vehicle_id", "lane_id", "vehicle_x", "vehicle_y")
-    lon, lat = local_to_lonlat(F.col("vehicle_x"), F.col("vehicle_y"))
-    em = em.withColumn("lon", lon).withColumn("lat", lat)
-    bands = osm.edge_bands(_city_edges(spark, folder, name), [], band)
-    located = osm.locate_points(em, bands, "lon", "lat", band)
+    located = samples_in_city_rows(spark, folder, name, band)
     return located.select("timestep_time", "vehicle_id", "lane_id", "contains", "intersects")
 
 
@@ -224,3 +220,24 @@ def city_ring_assembly(spark: SparkSession, folder: str, name: str = CITY_NAME,
     areas = osm.region_areas(osm.projected(ringed), keys, band)
     return stats.join(areas, keys).select("relation_id", "role", "n_ways", "n_vertices",
                                            F.col("area").alias("area_m2"))
+
+
+def city_emission_totals(spark: SparkSession, folder: str, name: str = CITY_NAME, band: float = BAND_DEG) -> DataFrame:
+    """Samples, vehicles and pollutant totals inside the city (boundary included) and outside it.
+
+    ``in_city`` is null for samples without a position.
+    """
+    located = samples_in_city_rows(spark, folder, name, band)
+    return located.groupBy(F.col("intersects").alias("in_city")).agg(
+        F.count(F.lit(1)).alias("samples"), F.count_distinct("vehicle_id").alias("vehicles"),
+        F.sum("vehicle_CO2").cast("double").alias("total_CO2"), F.sum("vehicle_NOx").cast("double").alias("total_NOx"),
+        F.sum("vehicle_PMx").cast("double").alias("total_PMx"))
+
+
+def samples_in_city_rows(spark: SparkSession, folder: str, name: str = CITY_NAME, band: float = BAND_DEG) -> DataFrame:
+    """Every emission row with ``contains`` and ``intersects`` for the city area."""
+    em = tables.emissions(spark, folder)
+    lon, lat = local_to_lonlat(F.col("vehicle_x"), F.col("vehicle_y"))
+    em = em.withColumn("lon", lon).withColumn("lat", lat)
+    bands = osm.edge_bands(_city_edges(spark, folder, name), [], band)
+    return osm.locate_points(em, bands, "lon", "lat", band)

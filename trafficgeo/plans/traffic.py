@@ -434,3 +434,29 @@ SELECT ix, count(*) AS samples, count(DISTINCT vehicle_id) AS vehicles, sum(vehi
        sum(vehicle_NOx) AS total_NOx, sum(vehicle_PMx) AS total_PMx, avg(vehicle_speed) AS avg_speed
 FROM {hex_cells_sql('emission_samples')} WHERE ix IS NOT NULL GROUP BY ix
 """
+
+
+# Speed below which a sample counts as standing, in m/s (the simulator's halting threshold).
+STANDING_SPEED = 0.1
+
+LANE_CONGESTION_SQL = """
+SELECT lane_id, count(*) AS samples, count(DISTINCT vehicle_id) AS vehicles, avg(vehicle_speed) AS avg_speed,
+       avg(CASE WHEN vehicle_speed IS NULL THEN NULL WHEN vehicle_speed < 0.1e0 THEN 1e0 ELSE 0e0 END) AS standing_share,
+       avg(vehicle_waiting) AS avg_waiting, max(vehicle_waiting) AS max_waiting, sum(vehicle_CO2) AS total_CO2
+FROM emission_samples WHERE lane_id IS NOT NULL GROUP BY lane_id
+"""
+
+
+def lane_congestion(spark: SparkSession, folder: str, standing_speed: float = STANDING_SPEED) -> DataFrame:
+    """Per lane: samples, vehicles, mean speed, share of standing samples, waits and CO2.
+
+    Congested lanes (slow, many standing samples) next to high CO2 totals explain where a
+    hotspot comes from.
+    """
+    em = tables.emissions(spark, folder).filter(F.col("lane_id").isNotNull())
+    standing = F.when(F.col("vehicle_speed").isNotNull(),
+                      F.when(F.col("vehicle_speed") < standing_speed, 1.0).otherwise(0.0))
+    return tr.traffic_by(em, ["lane_id"], [
+        F.avg("vehicle_speed").alias("avg_speed"), F.avg(standing).alias("standing_share"),
+        F.avg("vehicle_waiting").alias("avg_waiting"), F.max("vehicle_waiting").alias("max_waiting"),
+        _sum("vehicle_CO2", "total_CO2")])
