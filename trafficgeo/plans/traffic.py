@@ -460,3 +460,36 @@ def lane_congestion(spark: SparkSession, folder: str, standing_speed: float = ST
         F.avg("vehicle_speed").alias("avg_speed"), F.avg(standing).alias("standing_share"),
         F.avg("vehicle_waiting").alias("avg_waiting"), F.max("vehicle_waiting").alias("max_waiting"),
         _sum("vehicle_CO2", "total_CO2")])
+
+
+def _union_traffic_sql() -> str:
+    from trafficgeo.schemas import EMISSION_SCHEMA, LANE_SCHEMA
+    lane_cols = [f.name for f in LANE_SCHEMA.fields]
+    extra = [f for f in EMISSION_SCHEMA.fields if f.name not in lane_cols]
+    duck = {"float": "FLOAT", "double": "DOUBLE", "int": "INTEGER", "string": "VARCHAR"}
+    first = ", ".join(lane_cols + [f"CAST(NULL AS {duck[f.dataType.simpleString()]}) AS {f.name}" for f in extra])
+    second = ", ".join([("lane_id" if c == "lane_id" else
+                         f"CAST(NULL AS {duck[LANE_SCHEMA[c].dataType.simpleString()]}) AS {c}") for c in lane_cols]
+                       + [f.name for f in extra])
+    return f"SELECT {first} FROM lane_intervals UNION ALL SELECT {second} FROM emission_samples"
+
+
+UNION_TRAFFIC_SQL = _union_traffic_sql()
+
+EXPORT_WKT_SQL = r"""
+SELECT timestep_time, vehicle_id, lane_id,
+       CASE WHEN vehicle_x IS NOT NULL AND vehicle_y IS NOT NULL
+            THEN 'POINT (' || regexp_replace(CAST(vehicle_x AS VARCHAR), '\.0$', '') || ' '
+                 || regexp_replace(CAST(vehicle_y AS VARCHAR), '\.0$', '') || ')' END AS wkt
+FROM emission_samples
+"""
+
+VEHICLE_TRAJECTORIES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM emission_samples
+           WHERE vehicle_id >= 1 AND vehicle_x IS NOT NULL AND vehicle_y IS NOT NULL)
+SELECT vehicle_id, CAST(count(*) AS INT) AS n_points,
+       list(struct_pack(x := vehicle_x, y := vehicle_y)
+            ORDER BY timestep_time NULLS FIRST, vehicle_pos NULLS FIRST, vehicle_x NULLS FIRST, vehicle_y NULLS FIRST) AS path,
+       min(timestep_time) AS first_time, max(timestep_time) AS last_time
+FROM d GROUP BY vehicle_id
+"""
