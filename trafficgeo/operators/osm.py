@@ -95,7 +95,9 @@ def boundary_edges(areas: DataFrame, ways: DataFrame, nodes: DataFrame) -> DataF
     members = (areas.select("relation_id", F.posexplode("members").alias("member", "m"))
                .filter((F.col("m.type") == "way") & F.col("m.role").isin("outer", "inner"))
                .select("relation_id", "member", F.col("m.ref").alias("way_id"), F.col("m.role").alias("role")))
-    resolved = resolve_ways(ways, nodes)
+    # only member ways are resolved: the relations name few ways compared with the whole map
+    member_ways = ways.join(members.select("way_id").distinct(), "way_id", "left_semi")
+    resolved = resolve_ways(member_ways, nodes)
     joined = members.join(resolved, "way_id", "left")
     broken = (joined.filter(F.col("n_entries").isNull() | (F.col("missing") > 0))
               .select("relation_id").distinct())
@@ -222,8 +224,9 @@ def ring_labels(edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
     """
     firsts = edges.groupBy("relation_id", "role", "member").agg(
         F.min(F.struct("seq", "n1")).alias("f"), F.max(F.struct("seq", "n2")).alias("l"))
+    # the end nodes are read in every round: cut their lineage (way and node resolution) once
     ends = firsts.select("relation_id", "role", "member",
-                         F.explode(F.array(F.col("f.n1"), F.col("l.n2"))).alias("node_id"))
+                         F.explode(F.array(F.col("f.n1"), F.col("l.n2"))).alias("node_id")).checkpoint()
     keys = ["relation_id", "role"]
     labels = ends.select(*keys, "member").distinct().withColumn("ring", F.col("member")).checkpoint()
     for _ in range(max_rounds):

@@ -206,7 +206,7 @@ def city_ring_assembly(spark: SparkSession, folder: str, name: str = CITY_NAME,
     area in square metres. Rings that do not close leave their relation out.
     """
     work_dir(spark, "rings")
-    edges = _city_edges(spark, folder, name)
+    edges = _city_edges(spark, folder, name).checkpoint()
     labels = osm.ring_labels(edges)
     ringed = edges.join(labels, ["relation_id", "role", "member"])
     keys = ["relation_id", "role", "ring"]
