@@ -48,3 +48,28 @@ def test_lane_upsert_stream_has_one_row_per_key(spark, data_dir, scratch):
     got = upsert.read_current(spark, out)
     assert got.count() == lanes.select(*LANE_KEY).distinct().count()
     assert got.groupBy(*LANE_KEY).count().filter("count > 1").count() == 0
+
+
+def test_merged_lane_state_gives_the_batch_hotspot(spark, data_dir):
+    from trafficgeo.operators import hotspot as hs
+    em = tables.emissions(spark, os.path.join(data_dir, "odd"))
+    bucket = F.pmod(F.xxhash64(*em.columns), F.lit(3))
+    parts = [tr.lane_state(em.filter(bucket == b)) for b in range(3)]
+    merged = tr.merge_lane_state(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    got = hs.hotspot_from_state(merged).first()
+    want = hs.hotspot_lanes(em, 1).first()
+    assert (got.lane_id, got.ax, got.ay, got.bx, got.by) == (want.lane_id, want.start_x, want.start_y,
+                                                            want.end_x, want.end_y)
+
+
+def test_hotspot_stream_equals_batch(spark, data_dir, scratch):
+    from trafficgeo.operators import hotspot as hs
+    em = tables.emissions(spark, os.path.join(data_dir, "odd"))
+    src, state, out, ck = (os.path.join(scratch, n) for n in ("src", "state", "out", "ck"))
+    _arrive(em, src, 4, [0, 1])
+    jobs.hotspot_vehicle_count(spark, src, state, out, ck, max_files_per_trigger=1)
+    _arrive(em, src, 4, [2, 3])
+    jobs.hotspot_vehicle_count(spark, src, state, out, ck, max_files_per_trigger=1)
+    jobs.hotspot_vehicle_count(spark, src, state, out, ck)
+    got = upsert.read_current(spark, out).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in hs.zone_vehicle_count(em).collect()]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from trafficgeo.config import HOTSPOT_RADIUS_M, QUARTER_SEGMENTS
 from trafficgeo.functions.geometry import buffer_zone_area, directed_segment_distance
-from trafficgeo.operators.traffic import chord_ends, lane_summary, ranked_emission_lanes, with_chord_columns
+from trafficgeo.operators.traffic import (all_positive, chord_ends, lane_summary, ranked_emission_lanes,
+                                          total_emission, with_chord_columns)
 
 
 def hotspot_lanes(emissions: DataFrame, k: int = 1) -> DataFrame:
@@ -91,3 +92,14 @@ def zone_vehicle_count(emissions: DataFrame, radius: float = HOTSPOT_RADIUS_M, m
 
 def zone_area(length: Column, radius: float = HOTSPOT_RADIUS_M) -> Column:
     return buffer_zone_area(length, radius, QUARTER_SEGMENTS)
+
+
+def hotspot_from_state(lanes: DataFrame) -> DataFrame:
+    """The hotspot row (``lane_id, total_emission, ax, ay, bx, by, dx, dy, len2``) from a lane state."""
+    top = (lanes.filter(all_positive()).withColumn("total_emission", total_emission())
+           .orderBy(F.desc("total_emission"), F.asc("lane_id")).limit(1))
+    dx = F.col("end.x") - F.col("start.x")
+    dy = F.col("end.y") - F.col("start.y")
+    return top.select("lane_id", "total_emission", F.col("start.x").alias("ax"), F.col("start.y").alias("ay"),
+                      F.col("end.x").alias("bx"), F.col("end.y").alias("by"), dx.alias("dx"), dy.alias("dy"),
+                      (dx * dx + dy * dy).alias("len2"))

@@ -224,3 +224,22 @@ def top_lane_per_pollutant(totals: DataFrame) -> DataFrame:
     return (stacked.join(F.broadcast(best), ["pollutant", "total"])
             .groupBy("pollutant", "total").agg(F.min("lane_id").alias("lane_id"))
             .select("pollutant", "lane_id", "total"))
+
+
+def lane_state(emissions: DataFrame) -> DataFrame:
+    """Per lane: the five totals and the chord's end samples ``start``/``end`` (``struct<pos, x, y>``).
+
+    Mergeable: totals add and ends take the smaller and larger struct, so the state of a stream
+    is the merge of the batches' states. Meant for one batch at a time, where the struct
+    aggregate's sort is small.
+    """
+    known = _known_position()
+    key = F.struct(F.col("vehicle_pos").alias("pos"), F.col("vehicle_x").alias("x"), F.col("vehicle_y").alias("y"))
+    return (emissions.filter(F.col("lane_id").isNotNull()).groupBy("lane_id")
+            .agg(*_pollutant_sums(), F.min(F.when(known, key)).alias("start"), F.max(F.when(known, key)).alias("end")))
+
+
+def merge_lane_state(states: DataFrame) -> DataFrame:
+    """Combine lane states of several batches into one row per lane."""
+    return states.groupBy("lane_id").agg(*[F.sum(t).alias(t) for t in TOTALS],
+                                         F.min("start").alias("start"), F.max("end").alias("end"))

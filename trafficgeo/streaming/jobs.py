@@ -96,23 +96,62 @@ def lane_interval_upsert(spark: SparkSession, source: str, table: str, checkpoin
     _run(rows.writeStream.foreachBatch(merge), checkpoint)
 
 
-def hotspot_vehicle_count(spark: SparkSession, source: str, history: str, table: str, checkpoint: str,
+def hotspot_vehicle_count(spark: SparkSession, source: str, state: str, table: str, checkpoint: str,
                           radius: float = HOTSPOT_RADIUS_M, min_id: int = VALID_MIN_ID,
                           max_files_per_trigger: int | None = None) -> None:
     """Keep the hotspot zone count current as samples arrive.
 
-    The hotspot can move to another lane with any batch, and then every earlier sample must be
-    measured against the new chord, so each batch appends its rows to a history table (one
-    folder per batch id, rewritten if a batch is replayed) and recounts over the history.
+    Per batch, a small per-lane state (five totals and the chord's end samples) is merged with
+    the batch's own lane summary, and the hotspot and its chord are read from it. While the chord
+    stays the same, the batch's in-zone vehicles are added to the stored set of zone vehicles;
+    when it moves, the set is recounted over the sample history, which every batch appends to.
+    State tables are versioned by batch id, so a batch replayed after a stop starts again from
+    the state before it.
     """
     cols = ["timestep_time", "vehicle_CO", "vehicle_CO2", "vehicle_HC", "vehicle_NOx", "vehicle_PMx",
             "vehicle_id", "lane_id", "vehicle_pos", "vehicle_x", "vehicle_y"]
     rows = file_stream(spark, source, EMISSION_SCHEMA, max_files_per_trigger=max_files_per_trigger).select(*cols)
+    root = state.rstrip("/")
+    history, lanes_t, zone_t, chord_t = (f"{root}/{n}" for n in ("history", "lanes", "zone", "chord"))
+
+    def before(s, path, batch_id):
+        versions = [v for v in upsert.committed_versions(s, path) if v <= batch_id]
+        return s.read.parquet(upsert.version_path(path, versions[-1])) if versions else None
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{history.rstrip('/')}/batch={batch_id}")
-        seen = s.read.parquet(history).filter(F.col("batch") <= batch_id).drop("batch")
-        upsert.replace_with(s, table, hs.zone_vehicle_count(seen, radius, min_id), version=batch_id + 1)
+        version = batch_id + 1
+        batch.write.mode("overwrite").parquet(f"{history}/batch={batch_id}")
+        part = tr.lane_state(batch)
+        prev = before(s, lanes_t, batch_id)
+        merged = tr.merge_lane_state(part if prev is None else prev.unionByName(part))
+        upsert.replace_with(s, lanes_t, merged, version=version)
+        lanes = s.read.parquet(upsert.version_path(lanes_t, version))
+        top = hs.hotspot_from_state(lanes)
+        upsert.replace_with(s, chord_t, top, version=version)
+        new_chord = s.read.parquet(upsert.version_path(chord_t, version)).collect()
+        old = before(s, chord_t, batch_id)
+        old_chord = old.collect() if old is not None else None
+        previous_zone = before(s, zone_t, batch_id)
+        if not new_chord:
+            zone = s.createDataFrame([], "vehicle_id int")
+        else:
+            c = new_chord[0]
+            chord = F.struct(F.lit(c.lane_id).alias("lane_id"), F.lit(c.total_emission).alias("total_emission"),
+                             F.lit(c.ax).alias("ax"), F.lit(c.ay).alias("ay"), F.lit(c.bx).alias("bx"),
+                             F.lit(c.by).alias("by"), F.lit(c.dx).alias("dx"), F.lit(c.dy).alias("dy"),
+                             F.lit(c.len2).alias("len2"))
+            if old_chord == new_chord and previous_zone is not None:
+                fresh = hs.in_zone(batch, chord, radius, min_id).select("vehicle_id")
+                zone = previous_zone.unionByName(fresh).distinct()
+            else:
+                seen = s.read.parquet(history).filter(F.col("batch") <= batch_id).drop("batch")
+                zone = hs.in_zone(seen, chord, radius, min_id).select("vehicle_id").distinct()
+        upsert.replace_with(s, zone_t, zone, version=version)
+        counted = s.read.parquet(upsert.version_path(zone_t, version)).agg(
+            F.count(F.lit(1)).alias("vehicle_count"))
+        result = (counted.select(F.lit(new_chord[0].lane_id if new_chord else None).cast("string").alias("lane_id"),
+                                 "vehicle_count").filter(F.col("lane_id").isNotNull()))
+        upsert.replace_with(s, table, result, version=version)
 
     _run(rows.writeStream.foreachBatch(recount), checkpoint)
