@@ -357,19 +357,34 @@ def vehicle_trajectories(spark: SparkSession, folder: str, min_id: int = VALID_M
         F.element_at("pts", -1)["timestep_time"].alias("last_time"))
 
 
-def vehicle_trip_lengths(spark: SparkSession, folder: str, min_id: int = VALID_MIN_ID) -> DataFrame:
-    """Per valid vehicle, the planar length of its ordered trajectory (a window over each vehicle).
-
-    Samples are ordered by time, then offset, x and y, a missing offset first.
+def vehicle_trip_lengths(spark: SparkSession, folder: str, min_id: int = VALID_MIN_ID,
+                         bucket_seconds: float = 60.0) -> DataFrame:
+    """Per valid vehicle, the planar length of its ordered trajectory.
+
+    Samples are ordered by time, then offset, x and y, a missing offset first. Steps are measured
+    inside windows of one vehicle and one time bucket, and the step from each bucket's last point
+    to the next bucket's first point is added from the buckets' ends; no window holds more than
+    one bucket of one vehicle, however many rows a vehicle id carries.
     """
-    rows = _trajectory_rows(spark, folder, min_id)
-    w = Window.partitionBy("vehicle_id").orderBy("timestep_time", "vehicle_pos", "vehicle_x", "vehicle_y")
+    rows = (_trajectory_rows(spark, folder, min_id)
+            .withColumn("bucket", F.floor(F.col("timestep_time") / bucket_seconds)))
+    order = ["timestep_time", "vehicle_pos", "vehicle_x", "vehicle_y"]
+    w = Window.partitionBy("vehicle_id", "bucket").orderBy(*order)
     dx = F.col("vehicle_x") - F.lag("vehicle_x").over(w)
     dy = F.col("vehicle_y") - F.lag("vehicle_y").over(w)
-    steps = rows.select("vehicle_id", F.sqrt(dx * dx + dy * dy).alias("step"))
-    return steps.groupBy("vehicle_id").agg(
-        F.count(F.lit(1)).cast("int").alias("n_points"),
-        F.coalesce(F.sum("step"), F.lit(0.0)).alias("trip_length"))
+    key = F.struct(*[F.col(c) for c in order])
+    buckets = (rows.select("vehicle_id", "bucket", key.alias("k"), F.sqrt(dx * dx + dy * dy).alias("step"))
+               .groupBy("vehicle_id", "bucket")
+               .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("step"), F.lit(0.0)).alias("inner"),
+                    F.min("k").alias("first"), F.max("k").alias("last")))
+    wb = Window.partitionBy("vehicle_id").orderBy("bucket")
+    prev = F.lag("last").over(wb)
+    gx = F.col("first.vehicle_x") - prev["vehicle_x"]
+    gy = F.col("first.vehicle_y") - prev["vehicle_y"]
+    joined = buckets.withColumn("gap", F.coalesce(F.sqrt(gx * gx + gy * gy), F.lit(0.0)))
+    return joined.groupBy("vehicle_id").agg(
+        F.sum("n").cast("int").alias("n_points"),
+        (F.sum("inner") + F.sum("gap")).alias("trip_length"))
 
 
 def index_points(spark: SparkSession, folder: str) -> DataFrame:
