@@ -157,6 +157,28 @@ SELECT top.rank, top.lane_id, count(DISTINCT d.vehicle_id) AS vehicle_count
 FROM top LEFT JOIN d ON d.rank = top.rank AND d.distance < 175 GROUP BY top.rank, top.lane_id
 """
 
+HOTSPOT_BUFFER_POLYGON_SQL = HOTSPOT_SQL + """,
+g AS (SELECT lane_id, ax, ay, bx, by_, atan2(by_ - ay, bx - ax) AS al FROM chord),
+r AS (
+  SELECT lane_id,
+         CASE WHEN ax = bx AND ay = by_ THEN
+           list_concat([struct_pack(x := ax + 175e0 * cos(k * (pi() / 16)), y := ay + 175e0 * sin(k * (pi() / 16)))
+                        FOR k IN range(32)],
+                       [struct_pack(x := ax + 175e0 * cos(0e0), y := ay + 175e0 * sin(0e0))])
+         ELSE
+           list_concat([struct_pack(x := bx + 175e0 * cos(al - pi() / 2 + k * (pi() / 16)),
+                                    y := by_ + 175e0 * sin(al - pi() / 2 + k * (pi() / 16))) FOR k IN range(17)],
+                       [struct_pack(x := ax + 175e0 * cos(al + pi() / 2 + k * (pi() / 16)),
+                                    y := ay + 175e0 * sin(al + pi() / 2 + k * (pi() / 16))) FOR k IN range(17)],
+                       [struct_pack(x := bx + 175e0 * cos(al - pi() / 2), y := by_ + 175e0 * sin(al - pi() / 2))])
+         END AS ring
+  FROM g)
+SELECT lane_id, CAST(len(ring) - 1 AS INT) AS n_vertices, ring,
+       abs(list_sum([ring[i].x * ring[i + 1].y - ring[i + 1].x * ring[i].y FOR i IN range(1, len(ring))])) / 2
+         AS area
+FROM r
+"""
+
 
 def hotspot_zone_vehicle_count(spark: SparkSession, folder: str, radius: float = HOTSPOT_RADIUS_M,
                                min_id: int = VALID_MIN_ID) -> DataFrame:
