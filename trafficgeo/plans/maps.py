@@ -75,6 +75,96 @@ SELECT h.highway, count(*) AS ways, sum(l.length_m) AS length_m
 FROM l JOIN h USING (way_id) WHERE h.highway IS NOT NULL GROUP BY h.highway
 """
 
+# Boundary edges of the named city (DuckDB dialect), shared by the city SQL below.
+CITY_EDGES_SQL = """
+WITH city AS (
+  SELECT relation_id, members FROM osm_relations
+  WHERE len(list_filter(tags, lambda x: x.key = 'place' AND x.value = 'city')) > 0
+    AND len(list_filter(tags, lambda x: x.key = 'name' AND x.value = 'Сребрноград')) > 0),
+m AS (SELECT relation_id, unnest(members) AS m, generate_subscripts(members, 1) AS member FROM city),
+mw AS (SELECT relation_id, member, m.ref AS way_id, m.role AS role FROM m
+       WHERE m.type = 'way' AND m.role IN ('outer', 'inner')),
+wn AS (SELECT way_id, unnest(node_ids) AS node_id, generate_subscripts(node_ids, 1) AS seq FROM osm_ways
+       WHERE way_id IN (SELECT way_id FROM mw)),
+j AS (SELECT wn.*, n.lon, n.lat FROM wn LEFT JOIN osm_nodes n USING (node_id)),
+miss AS (SELECT way_id, count(*) FILTER (WHERE lon IS NULL) AS miss FROM j GROUP BY way_id),
+broken AS (SELECT DISTINCT mw.relation_id FROM mw LEFT JOIN osm_ways w USING (way_id) LEFT JOIN miss USING (way_id)
+           WHERE w.way_id IS NULL OR coalesce(miss.miss, 0) > 0),
+e AS (
+  SELECT mw.relation_id, mw.member, mw.way_id, mw.role, a.seq - 1 AS seq, a.lon AS x1, a.lat AS y1,
+         b.lon AS x2, b.lat AS y2, a.node_id AS n1, b.node_id AS n2
+  FROM mw JOIN j a ON a.way_id = mw.way_id JOIN j b ON b.way_id = a.way_id AND b.seq = a.seq + 1
+  WHERE mw.relation_id NOT IN (SELECT relation_id FROM broken)),
+ends AS (SELECT relation_id, n1 AS node FROM e UNION ALL SELECT relation_id, n2 FROM e),
+odd AS (SELECT DISTINCT relation_id FROM ends GROUP BY relation_id, node HAVING count(*) % 2 = 1),
+boundary AS (SELECT * FROM e WHERE relation_id NOT IN (SELECT relation_id FROM odd))
+"""
+
+CITY_BOUNDARY_SQL = CITY_EDGES_SQL + """
+SELECT relation_id, way_id, CAST(seq AS INT) AS seq, role, x1, y1, x2, y2 FROM boundary
+"""
+
+SAMPLES_IN_CITY_SQL = CITY_EDGES_SQL + """,
+pts AS (
+  SELECT row_number() OVER () AS sid, timestep_time, vehicle_id, lane_id,
+         21.1375e0 + degrees(vehicle_x / (6371008.8e0 * cos(radians(45.2625e0)))) AS px,
+         45.2625e0 + degrees(vehicle_y / 6371008.8e0) AS py
+  FROM emission_samples),
+c AS (
+  SELECT p.sid,
+         sum(CASE WHEN (y1 > py) <> (y2 > py) AND px < x1 + (py - y1) * (x2 - x1) / (y2 - y1) THEN 1 ELSE 0 END) AS n,
+         bool_or((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) = 0 AND px BETWEEN least(x1, x2) AND greatest(x1, x2)
+                 AND py BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge
+  FROM pts p, boundary b WHERE p.px IS NOT NULL AND p.py IS NOT NULL GROUP BY p.sid)
+SELECT timestep_time, vehicle_id, lane_id,
+       CASE WHEN px IS NULL OR py IS NULL THEN NULL ELSE coalesce(n % 2 = 1 AND NOT on_edge, false) END AS contains,
+       CASE WHEN px IS NULL OR py IS NULL THEN NULL ELSE coalesce(n % 2 = 1 OR on_edge, false) END AS intersects
+FROM pts LEFT JOIN c USING (sid)
+"""
+
+
+def _lines_meeting_city_sql(lines: str) -> str:
+    """DuckDB text: ``hits(id)`` of lines ``(id, path list<struct<lon, lat>>)`` meeting the city area."""
+    def o(ax, ay, bx, by, cx, cy):
+        return f"sign(({bx} - {ax}) * ({cy} - {ay}) - ({by} - {ay}) * ({cx} - {ax}))"
+
+    def on(px, py, ax, ay, bx, by):
+        return (f"({px} BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx}) "
+                f"AND {py} BETWEEN least({ay}, {by}) AND greatest({ay}, {by}))")
+
+    o1, o2 = o("s.ax", "s.ay", "s.bx", "s.by_", "b.x1", "b.y1"), o("s.ax", "s.ay", "s.bx", "s.by_", "b.x2", "b.y2")
+    o3, o4 = o("b.x1", "b.y1", "b.x2", "b.y2", "s.ax", "s.ay"), o("b.x1", "b.y1", "b.x2", "b.y2", "s.bx", "s.by_")
+    meets = (f"(({o1}) <> ({o2}) AND ({o3}) <> ({o4})) "
+             f"OR (({o1}) = 0 AND {on('b.x1', 'b.y1', 's.ax', 's.ay', 's.bx', 's.by_')}) "
+             f"OR (({o2}) = 0 AND {on('b.x2', 'b.y2', 's.ax', 's.ay', 's.bx', 's.by_')}) "
+             f"OR (({o3}) = 0 AND {on('s.ax', 's.ay', 'b.x1', 'b.y1', 'b.x2', 'b.y2')}) "
+             f"OR (({o4}) = 0 AND {on('s.bx', 's.by_', 'b.x1', 'b.y1', 'b.x2', 'b.y2')})")
+    return f""",
+lines AS ({lines}),
+segs AS (SELECT id, path[i].lon AS ax, path[i].lat AS ay, path[i + 1].lon AS bx, path[i + 1].lat AS by_
+         FROM lines, LATERAL range(1, len(path)) t(i)),
+touch AS (SELECT DISTINCT s.id FROM segs s, boundary b WHERE {meets}),
+firsts AS (SELECT id, path[1].lon AS px, path[1].lat AS py FROM lines),
+inside AS (
+  SELECT f.id FROM firsts f, boundary b GROUP BY f.id
+  HAVING sum(CASE WHEN (y1 > py) <> (y2 > py) AND px < x1 + (py - y1) * (x2 - x1) / (y2 - y1) THEN 1 ELSE 0 END) % 2 = 1
+      OR bool_or((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) = 0 AND {on('px', 'py', 'x1', 'y1', 'x2', 'y2')})),
+hits AS (SELECT id FROM touch UNION SELECT id FROM inside)
+"""
+
+
+WAYS_INTERSECTING_CITY_SQL = CITY_EDGES_SQL + _lines_meeting_city_sql(
+    "SELECT way_id AS id, n_vertices, path FROM (" + ASSEMBLE_WAYS_SQL + ")") + """
+SELECT id AS way_id, n_vertices FROM lines WHERE id IN (SELECT id FROM hits)
+"""
+
+BRIDGES_IN_CITY_SQL = CITY_EDGES_SQL + _lines_meeting_city_sql(
+    "SELECT g AS id, [struct_pack(lon := c[1], lat := c[2]) FOR c IN "
+    "CAST(json_extract(g, '$.coordinates') AS DOUBLE[][])] AS path "
+    "FROM (SELECT DISTINCT geometry AS g FROM bridge_features WHERE geometry IS NOT NULL)") + """
+SELECT id AS bridge_geometry, id IN (SELECT id FROM hits) AS in_city FROM lines
+"""
+
 
 def _nodes(spark, folder):
     return tables.osm_nodes(spark, folder)
