@@ -108,6 +108,20 @@ SELECT l.g AS bridge_geometry, count(n.sid) AS samples,
 FROM lens l LEFT JOIN near n ON n.g = l.g GROUP BY l.g
 """
 
+RELATE_TO_LONGEST_BRIDGE_SQL = BRIDGE_SEGMENTS_SQL + f""",
+ends AS (
+  SELECT CAST(json_extract(g, '$.coordinates') AS DOUBLE[][]) AS c FROM longest),
+near AS (
+  SELECT p.sid, min({_seg_distance_sql('p.lon', 'p.lat')}) AS distance
+  FROM pts p, seg s JOIN longest l ON s.g = l.g
+  WHERE p.vehicle_x IS NOT NULL AND p.vehicle_y IS NOT NULL GROUP BY p.sid)
+SELECT p.timestep_time, p.vehicle_id, p.lane_id, n.distance, n.distance = 0 AS intersects,
+       CASE WHEN n.distance IS NOT NULL THEN n.distance = 0
+            AND NOT ((p.lon = ends.c[1][1] AND p.lat = ends.c[1][2])
+                     OR (p.lon = ends.c[len(ends.c)][1] AND p.lat = ends.c[len(ends.c)][2])) END AS contains
+FROM pts p LEFT JOIN near n USING (sid), ends
+"""
+
 
 def ingest_bridge_features(spark: SparkSession, folder: str) -> DataFrame:
     """Typed bridge features: geometry type, lon/lat vertices, tag map and a stable feature id."""

@@ -104,9 +104,9 @@ CITY_BOUNDARY_SQL = CITY_EDGES_SQL + """
 SELECT relation_id, way_id, CAST(seq AS INT) AS seq, role, x1, y1, x2, y2 FROM boundary
 """
 
-SAMPLES_IN_CITY_SQL = CITY_EDGES_SQL + """,
+SAMPLES_LOCATED_SQL = CITY_EDGES_SQL + """,
 pts AS (
-  SELECT row_number() OVER () AS sid, timestep_time, vehicle_id, lane_id,
+  SELECT row_number() OVER () AS sid, timestep_time, vehicle_id, lane_id, vehicle_CO2, vehicle_NOx, vehicle_PMx,
          21.1375e0 + degrees(vehicle_x / (6371008.8e0 * cos(radians(45.2625e0)))) AS px,
          45.2625e0 + degrees(vehicle_y / 6371008.8e0) AS py
   FROM emission_samples),
@@ -115,11 +115,22 @@ c AS (
          sum(CASE WHEN (y1 > py) <> (y2 > py) AND px < x1 + (py - y1) * (x2 - x1) / (y2 - y1) THEN 1 ELSE 0 END) AS n,
          bool_or((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) = 0 AND px BETWEEN least(x1, x2) AND greatest(x1, x2)
                  AND py BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge
-  FROM pts p, boundary b WHERE p.px IS NOT NULL AND p.py IS NOT NULL GROUP BY p.sid)
-SELECT timestep_time, vehicle_id, lane_id,
-       CASE WHEN px IS NULL OR py IS NULL THEN NULL ELSE coalesce(n % 2 = 1 AND NOT on_edge, false) END AS contains,
-       CASE WHEN px IS NULL OR py IS NULL THEN NULL ELSE coalesce(n % 2 = 1 OR on_edge, false) END AS intersects
-FROM pts LEFT JOIN c USING (sid)
+  FROM pts p, boundary b WHERE p.px IS NOT NULL AND p.py IS NOT NULL GROUP BY p.sid),
+located AS (
+  SELECT pts.*,
+         CASE WHEN px IS NULL OR py IS NULL THEN NULL ELSE coalesce(n % 2 = 1 AND NOT on_edge, false) END AS contains,
+         CASE WHEN px IS NULL OR py IS NULL THEN NULL ELSE coalesce(n % 2 = 1 OR on_edge, false) END AS intersects
+  FROM pts LEFT JOIN c USING (sid))
+"""
+
+SAMPLES_IN_CITY_SQL = SAMPLES_LOCATED_SQL + """
+SELECT timestep_time, vehicle_id, lane_id, contains, intersects FROM located
+"""
+
+CITY_EMISSION_TOTALS_SQL = SAMPLES_LOCATED_SQL + """
+SELECT intersects AS in_city, count(*) AS samples, count(DISTINCT vehicle_id) AS vehicles,
+       sum(vehicle_CO2) AS total_CO2, sum(vehicle_NOx) AS total_NOx, sum(vehicle_PMx) AS total_PMx
+FROM located GROUP BY 1
 """
 
 
@@ -165,6 +176,12 @@ BRIDGES_IN_CITY_SQL = CITY_EDGES_SQL + _lines_meeting_city_sql(
 SELECT id AS bridge_geometry, id IN (SELECT id FROM hits) AS in_city FROM lines
 """
 
+EXTRACT_BRIDGES_SQL = CITY_EDGES_SQL + _lines_meeting_city_sql(
+    "SELECT w.way_id AS id, w.n_vertices, w.path, b.highway FROM (" + ASSEMBLE_WAYS_SQL + ") w JOIN ("
+    + SELECT_BRIDGES_SQL + ") b USING (way_id)") + """
+SELECT id AS way_id, highway, n_vertices, id IN (SELECT id FROM hits) AS in_city FROM lines
+"""
+
 
 def _nodes(spark, folder):
     return tables.osm_nodes(spark, folder)
