@@ -32,8 +32,9 @@ def zone_polygons(lines: DataFrame, keys: list[str], path: str, radius: float,
                                                        radius, quarter_segments).alias("ring"))
 
 
-def _inside_interval(e, ring):
-    """Interval of t in [0, 1] where ``a + t (b - a)`` is strictly inside the convex ``ring``."""
+def _inside_interval(e, ring_edges):
+    """Interval of t in [0, 1] where ``a + t (b - a)`` is strictly inside the convex ring whose
+    edges (``ax, ay, bx, by`` structs, counter-clockwise) are given."""
     start = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"))
 
     def clip(acc, f):
@@ -49,7 +50,7 @@ def _inside_interval(e, ring):
         return F.struct(F.when(empty, F.lit(1.0)).otherwise(lo).alias("lo"),
                         F.when(empty, F.lit(0.0)).otherwise(hi).alias("hi"))
 
-    return F.aggregate(segments(ring), start, clip)
+    return F.aggregate(ring_edges, start, clip)
 
 
 def union_zone_areas(lines: DataFrame, keys: list[str], path: str, radius: float,
@@ -65,7 +66,8 @@ def union_zone_areas(lines: DataFrame, keys: list[str], path: str, radius: float
                         F.least("e.ay", "e.by"), F.greatest("e.ay", "e.by"), cell)
     xs = F.transform("ring", lambda p: p["x"])
     ys = F.transform("ring", lambda p: p["y"])
-    boxed = zones.select(*keys, F.col("zone").alias("other"), "ring", F.col("s").alias("os"),
+    boxed = zones.select(*keys, F.col("zone").alias("other"), segments(F.col("ring")).alias("redges"),
+                         F.col("s").alias("os"),
                          F.array_min(xs).alias("x0"), F.array_max(xs).alias("x1"),
                          F.array_min(ys).alias("y0"), F.array_max(ys).alias("y1"))
     zone_cells = _cells(boxed, F.col("x0"), F.col("x1"), F.col("y0"), F.col("y1"), cell).select(
@@ -87,8 +89,8 @@ def union_zone_areas(lines: DataFrame, keys: list[str], path: str, radius: float
     swallowed = paired.filter("whole").select(*keys, "zone", "edge").distinct()
     open_edges = edges.join(swallowed, keys + ["zone", "edge"], "left_anti")
     clipped = (paired.filter(~F.col("far")).join(swallowed, keys + ["zone", "edge"], "left_anti")
-               .join(boxed.select(*keys, "other", "ring"), keys + ["other"])
-               .withColumn("iv", _inside_interval(F.col("e"), F.col("ring")))
+               .join(boxed.select(*keys, "other", "redges"), keys + ["other"])
+               .withColumn("iv", _inside_interval(F.col("e"), F.col("redges")))
                .filter(F.col("iv.lo") < F.col("iv.hi"))
                .groupBy(*keys, "zone", "edge").agg(F.sort_array(F.collect_list("iv")).alias("covered")))
     per_edge = open_edges.join(clipped, keys + ["zone", "edge"], "left")
