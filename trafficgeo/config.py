@@ -51,7 +51,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+            base = sc.getCheckpointDir()
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables")
