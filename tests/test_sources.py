@@ -66,3 +66,12 @@ def test_osm_xml_round_trip(spark, data_dir, scratch):
     got = assemble_ways(ways, nodes).select("way_id", "path")
     want = assemble_ways(tables.osm_ways(spark, folder), tables.osm_nodes(spark, folder)).select("way_id", "path")
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_recommended_settings_scale_partitions():
+    from trafficgeo.config import recommended_settings
+    small = recommended_settings(8)
+    big = recommended_settings(8000, total_shuffle_gb=100_000)
+    assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 400_000

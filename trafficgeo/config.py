@@ -75,3 +75,25 @@ def _count():
 
 
 _counter = _count()
+
+
+def recommended_settings(cores: int, shuffle_partition_mb: int = 256, total_shuffle_gb: float | None = None) -> dict:
+    """Session settings the analyses are designed for.
+
+    Adaptive execution re-plans joins by measured size (broadcasting small cell and band
+    indexes) and splits skewed partitions, such as a lane or a grid cell holding a large share of
+    all samples. Shuffle partitions default to a few per core, or to the expected shuffle volume
+    divided by ``shuffle_partition_mb`` when ``total_shuffle_gb`` is known.
+    """
+    partitions = max(2 * cores, 8)
+    if total_shuffle_gb:
+        partitions = max(partitions, int(total_shuffle_gb * 1024 / shuffle_partition_mb))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{shuffle_partition_mb}m",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.session.timeZone": "UTC",
+    }

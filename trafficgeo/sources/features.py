@@ -17,7 +17,12 @@ GEOMETRY_JSON = "struct<type:string, coordinates:array<array<double>>>"
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """Read a GeoJSON feature array or JSON Lines file as ``type, geometry, properties`` text."""
+    """Read a GeoJSON feature array or JSON Lines file as ``type, geometry, properties`` text.
+
+    A feature array written on one line is read by a single task; for large files write JSON
+    Lines (one feature per line, as :func:`trafficgeo.sources.geojson.write_line_features` does)
+    so that the file splits across tasks.
+    """
     return spark.read.schema(FEATURE_SCHEMA).json(path)
 
 
