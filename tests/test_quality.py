@@ -68,9 +68,10 @@ def test_validation_splits_every_row_once(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "odd")
     counts = {r.rule: r.rows for r in quality.validate_emission_samples(spark, folder, scratch).collect()}
     assert set(counts) == {"bad_vehicle_id", "no_lane", "no_position", "no_emission", "negative_value", "bad_time"}
-    clean = spark.read.parquet(os.path.join(scratch, "clean"))
-    bad = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    clean = spark.read.parquet(os.path.join(scratch, "quality=clean"))
+    bad = spark.read.parquet(os.path.join(scratch, "quality=quarantine"))
+    assert clean.filter(F.size("broken_rules") > 0).count() == 0
     em = tables.emissions(spark, folder)
     assert clean.count() + bad.count() == em.count()
-    assert bag(clean.unionByName(bad.drop("broken_rules")).collect()) == bag(em.collect())
+    assert bag(clean.unionByName(bad).drop("broken_rules").collect()) == bag(em.collect())
     assert counts["bad_vehicle_id"] == em.filter(F.col("vehicle_id").isNull() | (F.col("vehicle_id") < 1)).count()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,8 +68,7 @@ DEDUPE_EMISSION_SAMPLES_SQL = "SELECT DISTINCT * FROM emission_samples"
 def validate_emission_samples(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Check every emission row against the rules; write clean and quarantined rows; count per rule."""
     base = out or work_dir(spark, "emission-quality")
-    return quality.split_by_rules(tables.emissions(spark, folder), emission_rules(),
-                                  os.path.join(base, "clean"), os.path.join(base, "quarantine"))
+    return quality.split_by_rules(tables.emissions(spark, folder), emission_rules(), base)
 
 
 def validate_lane_intervals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -97,7 +94,7 @@ def validate_lane_intervals(spark: SparkSession, folder: str, out: str | None =
         "repeated": F.col("copies") > 1,
         "conflict": F.col("variants") > 1,
     }
-    return quality.split_by_rules(joined, rules, os.path.join(base, "clean"), os.path.join(base, "quarantine"))
+    return quality.split_by_rules(joined, rules, base)
 
 
 def dedupe_emission_samples(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
