@@ -1,6 +1,5 @@
 import math
 
-from pyspark.sql.types import StructType
 
 from trafficgeo.schemas import EMISSION_SCHEMA, LANE_SCHEMA
 
