@@ -1,6 +1,5 @@
 import math
 
-
 from trafficgeo.schemas import EMISSION_SCHEMA, LANE_SCHEMA
 
 
