@@ -150,3 +150,30 @@ def test_city_totals_add_up(spark, data_dir):
     flags = maps.samples_in_city(spark, folder)
     assert sum(r.samples for r in totals.values()) == flags.count()
     assert totals[True].samples == flags.filter(F.col("intersects")).count()
+
+
+def test_bridge_tag_rule(spark):
+    from trafficgeo.operators.osm import select_bridges
+    cases = [("yes", "primary", True), ("yes", "primary_link", True), ("yes", "secondary", True),
+             ("yes", "secondary_link", False), ("yes", "motorway", False), ("yes", None, False),
+             ("viaduct", "primary", False), (None, "primary", False), ("Yes", "primary", False),
+             ("yes ", "primary", False)]
+    rows = []
+    for i, (b, h, _) in enumerate(cases):
+        tags = [t for t in (("bridge", b), ("highway", h)) if t[1] is not None]
+        rows.append((i, [10, 11], tags))
+    ways = spark.createDataFrame(rows, "way_id long, node_ids array<long>, tags array<struct<key:string,value:string>>")
+    kept = {r.way_id for r in select_bridges(ways).collect()}
+    assert kept == {i for i, c in enumerate(cases) if c[2]}
+
+
+def test_city_name_must_match_exactly(spark):
+    from trafficgeo.operators.osm import select_city
+    # made-up relations around the city name
+    rel = spark.createDataFrame([
+        (1, [("place", "city"), ("name", "Сребрноград")]),
+        (2, [("place", "town"), ("name", "Сребрноград")]),
+        (3, [("place", "city"), ("name", "Ново Сребрноград")]),
+        (4, [("place", "city"), ("name", "Сребрноград ")]),
+    ], "relation_id long, tags array<struct<key:string,value:string>>")
+    assert [r.relation_id for r in select_city(rel).collect()] == [1]
