@@ -22,8 +22,9 @@ def hotspot_lanes(emissions: DataFrame, k: int = 1) -> DataFrame:
     The top-k list has at most ``k`` rows, so it is broadcast to find those lanes' chords.
     """
     top = ranked_emission_lanes(lane_summary(emissions), k)
-    ends = chord_ends(emissions, F.broadcast(top))
-    return with_chord_columns(top.join(F.broadcast(ends), "lane_id"))
+    carry = [c for c in top.columns if c not in ("lane_id", "pmin", "pmax")]
+    ends = chord_ends(emissions, F.broadcast(top), carry)
+    return with_chord_columns(ends)
 
 
 def hotspot_chord(emissions: DataFrame) -> Column:
@@ -84,10 +85,11 @@ def in_zone(emissions: DataFrame, chord: Column, radius: float, min_id: int) ->
 
 def zone_vehicle_count(emissions: DataFrame, radius: float = HOTSPOT_RADIUS_M, min_id: int = 1) -> DataFrame:
     """One row: the hotspot lane and the distinct valid vehicles inside its zone; none without a hotspot."""
-    chord = hotspot_chord(emissions)
-    counted = in_zone(emissions, chord, radius, min_id).agg(F.count_distinct("vehicle_id").alias("vehicle_count"))
-    return (counted.select(chord["lane_id"].alias("lane_id"), F.col("vehicle_count"))
-            .filter(F.col("lane_id").isNotNull()))
+    bound = bind_chord(emissions.select("vehicle_id", "vehicle_x", "vehicle_y"), hotspot_chord(emissions))
+    inside = (F.col("vehicle_id") >= F.lit(min_id)) & (chord_distance(F.col("chord")) < F.lit(float(radius)))
+    counted = bound.agg(F.max(F.col("chord")["lane_id"]).alias("lane_id"),
+                        F.count_distinct(F.when(inside, F.col("vehicle_id"))).alias("vehicle_count"))
+    return counted.filter(F.col("lane_id").isNotNull())
 
 
 def zone_area(length: Column, radius: float = HOTSPOT_RADIUS_M) -> Column:

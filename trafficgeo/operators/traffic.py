@@ -35,18 +35,21 @@ def _offset_extremes():
     return [F.min(pos).alias("pmin"), F.max(pos).alias("pmax")]
 
 
-def chord_ends(emissions: DataFrame, extremes: DataFrame) -> DataFrame:
-    """``lane_id, start, end`` for the lanes of ``extremes`` (``lane_id, pmin, pmax``).
+def chord_ends(emissions: DataFrame, extremes: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """``lane_id, start, end`` for the lanes of ``extremes`` (``lane_id, pmin, pmax``), plus the
+    ``carry`` columns of ``extremes`` (one value per lane).
 
     Only samples at a lane's lowest or highest offset survive the join, so the final struct
     min/max (which Spark can only do with a sort-based aggregate) runs over a handful of rows.
     """
+    carry = carry or []
     pts = emissions.filter(F.col("lane_id").isNotNull() & _known_position()).select(
         "lane_id", "vehicle_pos", "vehicle_x", "vehicle_y")
-    at_ends = (pts.join(extremes.select("lane_id", "pmin", "pmax"), "lane_id")
+    at_ends = (pts.join(extremes.select("lane_id", "pmin", "pmax", *carry), "lane_id")
                .filter((F.col("vehicle_pos") == F.col("pmin")) | (F.col("vehicle_pos") == F.col("pmax"))))
     key = F.struct(F.col("vehicle_pos").alias("pos"), F.col("vehicle_x").alias("x"), F.col("vehicle_y").alias("y"))
     return at_ends.groupBy("lane_id").agg(
+        *[F.first(c).alias(c) for c in carry],
         F.min(F.when(F.col("vehicle_pos") == F.col("pmin"), key)).alias("start"),
         F.max(F.when(F.col("vehicle_pos") == F.col("pmax"), key)).alias("end"))
 
