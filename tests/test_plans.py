@@ -10,11 +10,12 @@ from trafficgeo.plans import bridges, hotspot, maps, traffic
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")
 
-JOBS = [hotspot.hotspot_zone_vehicle_count, hotspot.relate_to_hotspot, hotspot.hotspot_lane_samples,
-        hotspot.top_lane_zone_vehicle_counts, traffic.lane_vehicle_counts, traffic.vehicle_trip_lengths,
-        traffic.cell_traffic_heatmap, traffic.export_wkt, bridges.longest_bridge_vehicle_count,
-        bridges.within_distance_join, bridges.bridge_cell_traffic, bridges.bridge_zone_areas,
-        maps.samples_in_city, maps.ways_intersecting_city, maps.city_area, maps.assemble_ways]
+JOBS = [hotspot.hotspot_zone_vehicle_count, hotspot.hotspot_zone_lanes, hotspot.relate_to_hotspot,
+        hotspot.hotspot_lane_samples, hotspot.top_lane_zone_vehicle_counts, traffic.lane_vehicle_counts,
+        traffic.vehicle_trip_lengths, traffic.cell_traffic_heatmap, traffic.export_wkt,
+        bridges.longest_bridge_vehicle_count, bridges.within_distance_join, bridges.bridge_cell_traffic,
+        bridges.bridge_zone_areas, maps.samples_in_city, maps.ways_intersecting_city, maps.city_area,
+        maps.assemble_ways]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)

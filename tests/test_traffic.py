@@ -102,3 +102,32 @@ def test_within_distance_equals_brute_force(spark):
                 if best < 60.0:
                     want.append((t, x, y, lid, round(best, 9)))
         assert got == sorted(want)
+
+
+def test_zone_lane_shares_hand_case(spark, tmp_path):
+    from trafficgeo.plans.hotspot import hotspot_zone_lanes
+    # made-up samples: hotspot lane H along (0, 0)-(1000, 0), a crossing lane B and a lane-less sample
+    rows = [
+        sample("H", 1, 0.0, 0.0, 0.0, 10, 10, 10, 10, 10),
+        sample("H", 1, 1000.0, 1000.0, 0.0, 10, 10, 10, 10, 10),
+        sample("H", 2, 200.0, 200.0, 0.0, 10, 10, 10, 10, 10),
+        sample("B", 2, 0.0, 500.0, 100.0, 1, 1, 1, 1, 1),
+        sample("B", 2, 0.0, 500.0, 100.0, 1, 1, 1, 1, 1),
+        sample("B", 3, 10.0, 500.0, 300.0, 1, 1, 1, 1, 1),
+        sample("B", 0, 20.0, 400.0, 10.0, 1, 1, 1, 1, 1),
+        sample("B", 5, 30.0, 600.0, 175.0, 1, 1, 1, 1, 1),
+        sample(None, 4, 0.0, 300.0, 50.0),
+    ]
+    emission_rows(spark, rows).write.parquet(str(tmp_path / "emission_samples.parquet"))
+    got = {r.lane_id: (r.hotspot_lane, r.samples, r.vehicles, round(r.vehicle_share, 9))
+           for r in hotspot_zone_lanes(spark, str(tmp_path)).collect()}
+    # zone vehicles are 1, 2 and the lane-less 4; vehicle 0 is invalid and 5 sits on the boundary
+    assert got == {"H": ("H", 3, 2, round(2 / 3, 9)), "B": ("H", 2, 1, round(1 / 3, 9))}
+
+
+def test_hotspot_without_valid_vehicles_counts_zero(spark):
+    # made-up samples: the only lane's vehicles all have the invalid id 0 or no id
+    em = emission_rows(spark, [sample("A", 0, 0.0, 0.0, 0.0, 1, 1, 1, 1, 1),
+                               sample("A", None, 10.0, 10.0, 0.0, 1, 1, 1, 1, 1)])
+    assert [tuple(r) for r in hs.zone_vehicle_count(em, 175.0, 1).collect()] == [("A", 0)]
+    assert [tuple(r) for r in hs.zone_vehicle_count(em, 175.0, 0).collect()] == [("A", 1)]

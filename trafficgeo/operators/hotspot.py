@@ -85,8 +85,12 @@ def in_zone(emissions: DataFrame, chord: Column, radius: float, min_id: int) ->
 
 def zone_vehicle_count(emissions: DataFrame, radius: float = HOTSPOT_RADIUS_M, min_id: int = 1) -> DataFrame:
     """One row: the hotspot lane and the distinct valid vehicles inside its zone; none without a hotspot."""
-    bound = bind_chord(emissions.select("vehicle_id", "vehicle_x", "vehicle_y"), hotspot_chord(emissions))
-    inside = (F.col("vehicle_id") >= F.lit(min_id)) & (chord_distance(F.col("chord")) < F.lit(float(radius)))
+    valid = emissions.select("vehicle_id", "vehicle_x", "vehicle_y").filter(F.col("vehicle_id") >= F.lit(min_id))
+    # One row without a vehicle carries the hotspot's lane through when no valid vehicle exists.
+    placeholder = valid.sparkSession.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in valid.schema.fields])
+    bound = bind_chord(valid.unionByName(placeholder), hotspot_chord(emissions))
+    inside = chord_distance(F.col("chord")) < F.lit(float(radius))
     counted = bound.agg(F.max(F.col("chord")["lane_id"]).alias("lane_id"),
                         F.count_distinct(F.when(inside, F.col("vehicle_id"))).alias("vehicle_count"))
     return counted.filter(F.col("lane_id").isNotNull())

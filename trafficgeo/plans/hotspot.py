@@ -125,6 +125,14 @@ SELECT lane_id, avg(ll) AS avg_lane_length, sum(td) AS sum_total_distance_travel
 FROM m GROUP BY lane_id
 """
 
+HOTSPOT_ZONE_LANES_SQL = HOTSPOT_SQL + """, z AS (
+  SELECT lane_id, vehicle_id FROM related WHERE vehicle_id >= 1 AND distance < 175)
+SELECT (SELECT lane_id FROM chord) AS hotspot_lane, lane_id, count(*) AS samples,
+       count(DISTINCT vehicle_id) AS vehicles,
+       count(DISTINCT vehicle_id) / (SELECT count(DISTINCT vehicle_id) FROM z) AS vehicle_share
+FROM z WHERE lane_id IS NOT NULL GROUP BY lane_id
+"""
+
 TOP_LANE_ZONE_VEHICLE_COUNTS_SQL = """
 WITH sums AS (
   SELECT lane_id, sum(vehicle_CO) AS t_co, sum(vehicle_CO2) AS t_co2, sum(vehicle_HC) AS t_hc,
@@ -287,6 +295,32 @@ def zone_lane_traffic_summary(spark: SparkSession, folder: str, radius: float =
     return tr.lane_traffic_summary(reports, positive_only=False)
 
 
+def hotspot_zone_lanes(spark: SparkSession, folder: str, radius: float = HOTSPOT_RADIUS_M) -> DataFrame:
+    """Every lane with valid samples inside the hotspot zone and its share of the zone's vehicles.
+
+    Columns ``hotspot_lane, lane_id, samples, vehicles, vehicle_share``: in-zone samples and
+    distinct vehicles on the lane, and those vehicles over all distinct vehicles in the zone (the
+    zone vehicle count, which also counts samples without a lane). Shows whether the zone's
+    traffic runs along the hotspot lane itself or on crossing and parallel lanes.
+
+    The in-zone samples are reduced once to distinct ``(lane, vehicle)`` pairs (combined
+    map-side, so a lane holding a large share of the samples is one partial row per task); the
+    per-lane counts and the zone total (a scalar subquery) are both computed from those pairs.
+    """
+    em = tables.emissions(spark, folder)
+    cols = em.select("lane_id", "vehicle_id", "vehicle_x", "vehicle_y").filter(F.col("vehicle_id") >= VALID_MIN_ID)
+    bound = hs.bind_chord(cols, hs.hotspot_chord(em))
+    inside = bound.filter(hs.chord_distance(F.col("chord")) < F.lit(float(radius)))
+    pairs = inside.groupBy(F.col("chord")["lane_id"].alias("hotspot_lane"), "lane_id", "vehicle_id").agg(
+        F.count(F.lit(1)).alias("samples"))
+    zone_vehicles = pairs.agg(F.count_distinct("vehicle_id")).scalar()
+    lanes = (pairs.filter(F.col("lane_id").isNotNull())
+             .groupBy("hotspot_lane", "lane_id")
+             .agg(F.sum("samples").alias("samples"), F.count(F.lit(1)).alias("vehicles")))
+    return lanes.select("hotspot_lane", "lane_id", "samples", "vehicles",
+                        (F.col("vehicles") / zone_vehicles).alias("vehicle_share"))
+
+
 def top_lane_zone_vehicle_counts(spark: SparkSession, folder: str, k: int = 10,
                                  radius: float = HOTSPOT_RADIUS_M) -> DataFrame:
     """For each of the ``k`` most polluting lanes, distinct valid vehicles within ``radius`` of its chord.
