@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import math
-import os
-import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The network's local plane: point (0, 0) lies at this lon/lat, and metres map to degrees
 # with a mean Earth radius (equirectangular projection around the origin).
@@ -42,39 +41,34 @@ QUARTER_SEGMENTS = 8
 COS_ORIGIN_LAT = math.cos(math.radians(ORIGIN_LAT))
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for tables a job writes, under the session's checkpoint directory.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share for tables written between steps.
 
-    On a cluster ``spark.checkpoint.dir`` must name a shared folder; in local mode, when it is
-    unset, a fresh temporary folder is made and registered as the checkpoint directory.
+    It is the session's ``spark.checkpoint.dir``, else the context's checkpoint folder, else a folder
+    in the warehouse, which a cluster shares as well.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if not base:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-            base = sc.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables")
-        base = tempfile.mkdtemp(prefix="trafficgeo-")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir()
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    fresh = os.path.join(base, f"{name}-{next(_counter)}-{os.getpid()}")
-    return fresh
+    return base.rstrip("/")
 
 
-def _count():
-    i = 0
-    while True:
-        i += 1
-        yield i
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new folder name for a table that a job writes, under the shared folder."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-_counter = _count()
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a frame as Parquet under the shared folder and read it back.
+
+    It is computed once, whatever reads it later, and survives lost executors.
+    """
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def recommended_settings(cores: int, shuffle_partition_mb: int = 256, total_shuffle_gb: float | None = None) -> dict:
