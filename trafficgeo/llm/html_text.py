@@ -33,8 +33,8 @@ _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^
 _HINT_WORD = re.compile(r"[a-z]+")
 
 # Costs in hundredths of a logit: how strongly each sign speaks for content.
-_BIAS, _IN_MAIN, _IN_ASIDE, _PER_WORD, _MOST_WORDS, _SENTENCE, _ALL_LINKS, _HEADING = -120, 900, -1800, 12, 30, 60, -400, 150
-_NEXT_TO, _SAME_PARENT = 60, 40
+_BIAS, _IN_MAIN, _IN_ASIDE, _PER_WORD, _MOST_WORDS, _SENTENCE, _ALL_LINKS, _HEADING = -50, 900, -1800, 12, 30, 60, -400, 150
+_NEXT_TO, _SAME_PARENT, _BORDER = 40, 40, 10
 
 
 @dataclass
@@ -159,7 +159,7 @@ def main_text(html: str | None) -> str:
     edges, last = [], {}
     for k, block in enumerate(found):
         if k:
-            edges.append((k - 1, k, _NEXT_TO))
+            edges.append((k - 1, k, _NEXT_TO if block.aside == found[k - 1].aside else _BORDER))
         if block.parent in last:
             edges.append((last[block.parent], k, _SAME_PARENT))
         last[block.parent] = k

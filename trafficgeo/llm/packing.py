@@ -28,8 +28,8 @@ _SEARCH_NODES = 30_000
 _Pattern = tuple[int, ...]
 
 
-# A lower-case word of letters that have one code point each, and the marks that may follow it.
-_PLAIN_WORD = "^(?P<word>[a-zà-öø-ÿ]+)(?P<marks>[.,!?;:%&$#*]*)$"
+# A word of letters that have one code point each in either case, and the marks that may follow it.
+_PLAIN_WORD = "^(?P<word>[A-Za-zÀ-ÖØ-Þà-öø-ÿ]+)(?P<marks>[.,!?;:%&$#*]*)$"
 # Byte-level vocabularies write printable bytes as themselves and the others as code points from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_LETTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
@@ -43,9 +43,9 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 def _split_words(words: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
     """Each word as a plain lower-case part, marks that follow it, or a rest that is neither; the others are null."""
-    found = pc.extract_regex(pc.utf8_lower(words), _PLAIN_WORD)
+    found = pc.extract_regex(words, _PLAIN_WORD)
     rest = pc.if_else(pc.is_null(found), words, pa.scalar(None, words.type))
-    return pc.struct_field(found, "word"), pc.struct_field(found, "marks"), rest
+    return pc.utf8_lower(pc.struct_field(found, "word")), pc.struct_field(found, "marks"), rest
 
 
 def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -60,7 +60,7 @@ class FactorizationMachine:
 
         The terms that tell the labels apart best get weights; the rest are noise to the model.
         """
-        n, rate = len(labels), (labels.sum() + 1) / (len(labels) + 2)
+        n, rate = len(labels), (labels.sum() + 1) / (len(labels) + 20)  # one in twenty, where little is known
         count = np.bincount(term, minlength=1 << TERM_BITS)
         toxic = np.bincount(term, labels[doc], 1 << TERM_BITS)
         telling = np.where(count >= _MIN_DOCS, np.abs(toxic - rate * count) / np.sqrt(rate * (1 - rate) * np.maximum(count, 1)), 0)

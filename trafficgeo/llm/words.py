@@ -85,7 +85,7 @@ def shingles(words: np.ndarray, firsts: np.ndarray, n: int) -> tuple[np.ndarray,
     left = np.repeat(firsts[1:], np.diff(firsts)) - np.arange(len(words))  # words from here to the text's end
     sizes = np.repeat(np.diff(firsts), np.diff(firsts))
     full = np.zeros(len(words), np.uint64)
-    for k in range(n):
+    for k in range(min(n, len(words))):
         step = np.uint64(pow(_BASE, k + 1, 1 << 64))
         full[: len(words) - k] += np.where(left[: len(words) - k] > k, words[k:] * step, np.uint64(0))
     keep = (left >= n) | ((left == sizes) & (sizes < n))
