@@ -56,3 +56,12 @@ def test_bent_line_against_grid_count(spark):
             y += step
         x += step
     assert math.isclose(got, count * step * step, rel_tol=3e-3)
+
+
+def test_shared_zone_edges_count_once(spark):
+    straight = 2 * R * 400 + DISC
+    got = _areas(spark, [[(0.0, 0.0), (400.0, 0.0), (0.0, 0.0)], [(0.0, 0.0), (400.0, 0.0), (400.0, 0.0)],
+                         [(0.0, 0.0), (400.0, 0.0), (400.0, 300.0)]])
+    assert math.isclose(got[0], straight, rel_tol=1e-6) and math.isclose(got[1], straight, rel_tol=1e-6)
+    # an independent count over a fine grid of the two zones
+    assert math.isclose(got[2], 275290.6, rel_tol=1e-5)

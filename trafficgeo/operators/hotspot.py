@@ -21,7 +21,11 @@ def hotspot_lanes(emissions: DataFrame, k: int = 1) -> DataFrame:
 
     The top-k list has at most ``k`` rows, so it is broadcast to find those lanes' chords.
     """
-    top = ranked_emission_lanes(lane_summary(emissions), k)
+    return with_chords(emissions, ranked_emission_lanes(lane_summary(emissions), k))
+
+
+def with_chords(emissions: DataFrame, top: DataFrame) -> DataFrame:
+    """The few lanes of ``top`` that have positions, with their chords."""
     carry = [c for c in top.columns if c not in ("lane_id", "pmin", "pmax")]
     ends = chord_ends(emissions, F.broadcast(top), carry)
     return with_chord_columns(ends)
@@ -33,7 +37,11 @@ def hotspot_chord(emissions: DataFrame) -> Column:
     Null when no lane qualifies. Direction and squared length are computed once, on the single
     hotspot row, so the per-sample expression stays small.
     """
-    top = hotspot_lanes(emissions, 1)
+    return chord_of(hotspot_lanes(emissions, 1))
+
+
+def chord_of(top: DataFrame) -> Column:
+    """The scalar chord struct of a table of one lane with its chord; null if it has no row."""
     dx = F.col("end_x") - F.col("start_x")
     dy = F.col("end_y") - F.col("start_y")
     chord = top.select(F.struct(
@@ -83,13 +91,14 @@ def in_zone(emissions: DataFrame, chord: Column, radius: float, min_id: int) ->
             .filter(F.col("distance") < F.lit(float(radius))).drop("chord"))
 
 
-def zone_vehicle_count(emissions: DataFrame, radius: float = HOTSPOT_RADIUS_M, min_id: int = 1) -> DataFrame:
+def zone_vehicle_count(emissions: DataFrame, radius: float = HOTSPOT_RADIUS_M, min_id: int = 1,
+                       chord: Column | None = None) -> DataFrame:
     """One row: the hotspot lane and the distinct valid vehicles inside its zone; none without a hotspot."""
     valid = emissions.select("vehicle_id", "vehicle_x", "vehicle_y").filter(F.col("vehicle_id") >= F.lit(min_id))
     # One row without a vehicle carries the hotspot's lane through when no valid vehicle exists.
     placeholder = valid.sparkSession.range(1).select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in valid.schema.fields])
-    bound = bind_chord(valid.unionByName(placeholder), hotspot_chord(emissions))
+    bound = bind_chord(valid.unionByName(placeholder), hotspot_chord(emissions) if chord is None else chord)
     inside = chord_distance(F.col("chord")) < F.lit(float(radius))
     counted = bound.agg(F.max(F.col("chord")["lane_id"]).alias("lane_id"),
                         F.count_distinct(F.when(inside, F.col("vehicle_id"))).alias("vehicle_count"))

@@ -9,12 +9,13 @@ edges of its own bands.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficgeo.config import CITY_NAME
+from trafficgeo.config import CITY_NAME, materialize
 from trafficgeo.functions.geometry import crosses_ray_right, point_on_edge, segments, segments_meet
 from trafficgeo.functions.projection import lonlat_to_local
+from trafficgeo.operators.components import connected_components
 
 
 def tag(tags: Column, key: str) -> Column:
@@ -181,12 +182,58 @@ def lines_meeting_area(lines: DataFrame, key: str, path: str, edges: DataFrame,
     return touching.unionByName(inside).distinct()
 
 
+def split_at_crossings(edges: DataFrame, keys: list[str], band: float) -> DataFrame:
+    """The edges of each region cut where another of its edges crosses them or ends on them.
+
+    Returns ``keys, x1, y1, x2, y2``. Where edges overlap, their pieces get the same ends.
+    """
+    near = 1e-6  # metres
+    numbered = edges.select(*keys, "x1", "y1", "x2", "y2").withColumn("edge", F.struct("x1", "y1", "x2", "y2"))
+    b = float(band)
+    reach = F.sequence(F.floor(F.least("y1", "y2") / b), F.floor(F.greatest("y1", "y2") / b))
+    joined = numbered.withColumn("band", F.explode(reach)).join(edge_bands(edges, keys, band), keys + ["band"])
+    x1, y1 = F.col("x1"), F.col("y1")
+    dx, dy = F.col("x2") - x1, F.col("y2") - y1
+    len2 = dx * dx + dy * dy
+
+    def cut(t, x, y):
+        return F.struct(t.alias("t"), x.alias("x"), y.alias("y"))
+
+    def at_end(x, y):
+        # an end of the other edge that lies on this one keeps its own coordinates
+        t = (dx * (x - x1) + dy * (y - y1)) / len2
+        off = F.abs(dx * (y - y1) - dy * (x - x1)) / F.sqrt(len2)
+        return F.when((len2 > 0) & (off <= near) & (t > 0) & (t < 1), cut(t, x, y))
+
+    def crossing(e):
+        ex, ey = e.bx - e.ax, e.by - e.ay
+        across = dx * ey - dy * ex
+        t = ((e.ax - x1) * ey - (e.ay - y1) * ex) / F.when(across != 0, across)
+        u = ((e.ax - x1) * dy - (e.ay - y1) * dx) / F.when(across != 0, across)
+        return F.when((t > 0) & (t < 1) & (u > 0) & (u < 1), cut(t, x1 + t * dx, y1 + t * dy))
+
+    cuts = F.flatten(F.transform("edges", lambda e: F.array(crossing(e), at_end(e.ax, e.ay), at_end(e.bx, e.by))))
+    found = (joined.select(*keys, "edge", F.filter(cuts, lambda c: c.isNotNull()).alias("cuts"))
+             .filter(F.size("cuts") > 0).groupBy(*keys, "edge").agg(F.flatten(F.collect_set("cuts")).alias("cuts")))
+    start, end = F.col("edge"), F.col("edge")
+    points = F.concat(F.array(cut(F.lit(0.0), start["x1"], start["y1"])),
+                      F.array_sort(F.array_distinct(F.coalesce("cuts", F.array().cast("array<struct<t:double,x:double,y:double>>")))),
+                      F.array(cut(F.lit(1.0), end["x2"], end["y2"])))
+    pieces = numbered.select(*keys, "edge").join(found, keys + ["edge"], "left").select(*keys, points.alias("p"))
+    pairs = F.zip_with(F.slice("p", 1, F.size("p") - 1), F.slice("p", 2, F.size("p") - 1), lambda a, c: F.struct(
+        a["x"].alias("x1"), a["y"].alias("y1"), c["x"].alias("x2"), c["y"].alias("y2")))
+    return pieces.select(*keys, F.explode(pairs).alias("e")).select(*keys, "e.*").filter("x1 <> x2 OR y1 <> y2")
+
+
 def region_areas(edges: DataFrame, keys: list[str], band: float) -> DataFrame:
     """``keys, area``: the even-odd area of each region's edges (any direction, any order).
 
-    Identical edges cancel in pairs first. Each remaining edge adds ``x_mid * |dy|`` when the
+    Edges that cross are cut there first, and identical pieces cancel in pairs. Each remaining piece adds ``x_mid * |dy|`` when the
     area lies to its left and subtracts it when the area lies to its right.
     """
+    spark = edges.sparkSession
+    edges = materialize(spark, edges.select(*keys, "x1", "y1", "x2", "y2"), "outlines")
+    edges = materialize(spark, split_at_crossings(edges, keys, band), "outline-pieces")
     lo = F.when((F.col("x1") < F.col("x2")) | ((F.col("x1") == F.col("x2")) & (F.col("y1") <= F.col("y2"))), True)
     norm = edges.select(*keys,
                         F.when(lo, F.col("x1")).otherwise(F.col("x2")).alias("x1"),
@@ -213,28 +260,18 @@ def region_areas(edges: DataFrame, keys: list[str], band: float) -> DataFrame:
     return joined.groupBy(*keys).agg(F.sum(signed).alias("area"))
 
 
-def ring_labels(edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def ring_labels(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Chain member ways of one relation and role that share an end node into rings.
 
-    Label propagation over the member ways: each way takes the smallest member position among
-    the ways that share one of its end nodes, until nothing changes. Each round is two small
-    aggregations over member ways (not vertices); lineage is cut with ``checkpoint`` each round.
-    Returns ``relation_id, role, member, ring`` with ``ring`` the smallest member position of
-    the chain.
+    Returns ``relation_id, role, member, ring`` with ``ring`` the smallest member position of the chain.
     """
-    firsts = edges.groupBy("relation_id", "role", "member").agg(
-        F.min(F.struct("seq", "n1")).alias("f"), F.max(F.struct("seq", "n2")).alias("l"))
-    # the end nodes are read in every round: cut their lineage (way and node resolution) once
-    ends = firsts.select("relation_id", "role", "member",
-                         F.explode(F.array(F.col("f.n1"), F.col("l.n2"))).alias("node_id")).checkpoint()
     keys = ["relation_id", "role"]
-    labels = ends.select(*keys, "member").distinct().withColumn("ring", F.col("member")).checkpoint()
-    for _ in range(max_rounds):
-        per_node = ends.join(labels, keys + ["member"]).groupBy(*keys, "node_id").agg(F.min("ring").alias("ring"))
-        spread = ends.join(per_node, keys + ["node_id"]).groupBy(*keys, "member").agg(F.min("ring").alias("next"))
-        moved = labels.join(spread, keys + ["member"]).filter(F.col("next") < F.col("ring"))
-        if moved.isEmpty():
-            break
-        labels = (labels.join(spread, keys + ["member"])
-                  .select(*keys, "member", F.least("ring", "next").alias("ring")).checkpoint())
-    return labels
+    firsts = edges.groupBy(*keys, "member").agg(F.min(F.struct("seq", "n1")).alias("f"), F.max(F.struct("seq", "n2")).alias("l"))
+    ends = materialize(spark, firsts.select(*keys, "member", F.xxhash64(*keys, "member").alias("a"),
+                                            F.explode(F.array(F.col("f.n1"), F.col("l.n2"))).alias("node_id")), "ring-ends")
+    shared = ends.groupBy(*keys, "node_id").agg(F.min("a").alias("b"))
+    chains = connected_components(spark, ends.join(shared, keys + ["node_id"]).select("a", "b"))
+    members = (ends.select(*keys, "member", "a").distinct().join(chains.withColumnRenamed("node", "a"), "a", "left")
+               .withColumn("chain", F.coalesce("component", "a")))
+    rings = members.groupBy(*keys, "chain").agg(F.min("member").alias("ring"))
+    return members.join(rings, keys + ["chain"]).select(*keys, "member", "ring")

@@ -7,9 +7,9 @@ always lies in one of the segment's padded cells, so the result is exact. Each (
 pair appears once, because a point has one cell and a line one row per cell, so identical
 sample rows need no key to be told apart.
 
-The cell table grows with the lines (bridges, chords), not with the traffic. Adaptive query
-execution broadcasts it when its measured size is under the broadcast threshold and falls back
-to a sort-merge join (with skew splitting for crowded cells) otherwise.
+The cell table grows with the lines (bridges, chords), not with the traffic. It is written before
+the join, so Spark broadcasts it when its size is under the broadcast threshold and falls back to a
+sort-merge join (with skew splitting for crowded cells) otherwise.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficgeo.config import materialize
 from trafficgeo.functions.geometry import path_distance, segments
 from trafficgeo.operators.keys import KEY, with_compact_key
 
@@ -46,8 +47,10 @@ def within_distance(points: DataFrame, lines: DataFrame, keys: list[str], path:
     null coordinate never pair. ``strict`` keeps ``distance < radius``, otherwise ``<=``.
     """
     c = float(cell or radius)
-    named = with_compact_key(lines, keys)
-    index = segment_cells(named, [KEY], path, radius, c)
+    # both are written first: Spark then knows their sizes and leaves the points where they are if it can
+    spark = points.sparkSession
+    named = materialize(spark, with_compact_key(lines, keys), "lines")
+    index = materialize(spark, segment_cells(named, [KEY], path, radius, c), "line-cells")
     located = (points.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
                .withColumn("cx", F.floor(F.col(x) / c))
                .withColumn("cy", F.floor(F.col(y) / c)))

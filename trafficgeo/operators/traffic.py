@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficgeo.config import LANE_LENGTH_PERIOD, TRAFFIC_VOLUME_HORIZON, VALID_MIN_ID
+from trafficgeo.config import LANE_LENGTH_PERIOD, TRAFFIC_VOLUME_HORIZON, VALID_MIN_ID, materialize
 from trafficgeo.schemas import POLLUTANTS
 
 TOTALS = [f"total_{p}" for p in POLLUTANTS]
@@ -63,7 +63,8 @@ def chords_of(emissions: DataFrame) -> DataFrame:
     """
     ext = (emissions.filter(F.col("lane_id").isNotNull()).groupBy("lane_id").agg(*_offset_extremes())
            .filter(F.col("pmin").isNotNull()))
-    return chord_ends(emissions, ext)
+    # written first, so that a small table of lanes reaches the samples without a shuffle
+    return chord_ends(emissions, materialize(emissions.sparkSession, ext, "lane-extremes"))
 
 
 def lane_pollutant_totals(emissions: DataFrame) -> DataFrame:

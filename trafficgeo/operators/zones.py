@@ -27,21 +27,32 @@ def _cells(df: DataFrame, x0, x1, y0, y1, cell: float) -> DataFrame:
 def zone_polygons(lines: DataFrame, keys: list[str], path: str, radius: float,
                   quarter_segments: int = QUARTER_SEGMENTS) -> DataFrame:
     """``keys, zone, ring``: one faceted ring per segment (``zone`` is the segment's position)."""
-    segs = lines.select(*keys, F.posexplode(segments(F.col(path))).alias("zone", "s"))
+    # a stretch passed twice, or a repeated vertex, adds nothing to the union
+    parts = segments(F.col(path))
+    parts = F.transform(parts, lambda s: F.when((s.ax < s.bx) | (s.ax == s.bx) & (s.ay <= s.by), s).otherwise(F.struct(
+        s.bx.alias("ax"), s.by.alias("ay"), s.ax.alias("bx"), s.ay.alias("by"), (-s.dx).alias("dx"), (-s.dy).alias("dy"), s.len2.alias("len2"))))
+    moving = F.filter(parts, lambda s: s.len2 > 0)
+    parts = F.when(F.size(moving) > 0, F.array_distinct(moving)).otherwise(F.slice(parts, 1, 1))
+    segs = lines.select(*keys, F.posexplode(parts).alias("zone", "s"))
     return segs.select(*keys, "zone", "s", buffer_ring(F.col("s.ax"), F.col("s.ay"), F.col("s.bx"), F.col("s.by"),
                                                        radius, quarter_segments).alias("ring"))
 
 
-def _inside_interval(e, ring_edges):
-    """Interval of t in [0, 1] where ``a + t (b - a)`` is strictly inside the convex ring whose
-    edges (``ax, ay, bx, by`` structs, counter-clockwise) are given."""
+_SHARED_EDGE_M = 1e-8
+
+
+def _inside_interval(e, ring_edges, with_border):
+    """Interval of t in [0, 1] where ``a + t (b - a)`` is inside the convex ring whose edges
+    (``ax, ay, bx, by`` structs, counter-clockwise) are given; an edge on the ring's border counts as
+    inside where ``with_border`` holds, so that of two zones one keeps an edge that both have."""
     start = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"))
 
     def clip(acc, f):
         # inside of edge f: cross(f.b - f.a, p - f.a) > 0, linear in t as c0 + c1 t
         fx = f.bx - f.ax
         fy = f.by - f.ay
-        c0 = fx * (e.ay - f.ay) - fy * (e.ax - f.ax)
+        slack = _SHARED_EDGE_M * F.sqrt(fx * fx + fy * fy)
+        c0 = fx * (e.ay - f.ay) - fy * (e.ax - f.ax) + F.when(with_border, slack).otherwise(-slack)
         c1 = fx * (e.by - e.ay) - fy * (e.bx - e.ax)
         root = -c0 / F.when(c1 != 0, c1)
         lo = F.when(c1 > 0, F.greatest(acc.lo, root)).otherwise(acc.lo)
@@ -90,7 +101,7 @@ def union_zone_areas(lines: DataFrame, keys: list[str], path: str, radius: float
     open_edges = edges.join(swallowed, keys + ["zone", "edge"], "left_anti")
     clipped = (paired.filter(~F.col("far")).join(swallowed, keys + ["zone", "edge"], "left_anti")
                .join(boxed.select(*keys, "other", "redges"), keys + ["other"])
-               .withColumn("iv", _inside_interval(F.col("e"), F.col("redges")))
+               .withColumn("iv", _inside_interval(F.col("e"), F.col("redges"), F.col("other") < F.col("zone")))
                .filter(F.col("iv.lo") < F.col("iv.hi"))
                .groupBy(*keys, "zone", "edge").agg(F.sort_array(F.collect_list("iv")).alias("covered")))
     per_edge = open_edges.join(clipped, keys + ["zone", "edge"], "left")
@@ -111,6 +122,6 @@ def union_zone_areas(lines: DataFrame, keys: list[str], path: str, radius: float
             (acc.area + F.when(iv.lo > acc.t, piece(F.col("e"), acc.t, iv.lo)).otherwise(F.lit(0.0))).alias("area")),
         lambda acc: acc.area + F.when(acc.t < 1.0, piece(F.col("e"), acc.t, F.lit(1.0))).otherwise(F.lit(0.0)))
     areas = per_edge.withColumn("part", walk).groupBy(*keys).agg(F.sum("part").alias("zone_area"))
-    counts = zones.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_zones"))
+    counts = named.select(*keys, F.size(segments(F.col(path))).cast("long").alias("n_zones")).distinct()
     out = counts.join(areas, keys, "left").select(*keys, "n_zones", F.coalesce("zone_area", F.lit(0.0)).alias("zone_area"))
     return named.select(*original, KEY).distinct().join(out, keys).select(*original, "n_zones", "zone_area")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficgeo.config import BRIDGE_NEAR_DEG, BRIDGE_NEAR_M, BRIDGE_ZONE_RADIUS_M, VALID_MIN_ID
+from trafficgeo.config import BRIDGE_NEAR_DEG, BRIDGE_NEAR_M, BRIDGE_ZONE_RADIUS_M, VALID_MIN_ID, materialize
 from trafficgeo.functions.geometry import path_distance, path_length, segments
 from trafficgeo.functions.projection import local_to_lonlat
 from trafficgeo.operators import grid
@@ -253,7 +253,8 @@ def bridge_vehicle_counts(spark: SparkSession, folder: str, radius: float = BRID
 
 
 def _cover(spark: SparkSession, folder: str, radius: float) -> DataFrame:
-    return grid.cover_zones(_bridges(spark, folder), ["bridge_geometry"], "path", radius)
+    # written first, so that a small cover reaches the samples without a shuffle
+    return materialize(spark, grid.cover_zones(_bridges(spark, folder), ["bridge_geometry"], "path", radius), "zone-cells")
 
 
 def cover_bridge_zones(spark: SparkSession, folder: str, radius: float = BRIDGE_ZONE_RADIUS_M) -> DataFrame:

@@ -8,10 +8,10 @@ the samples' metres.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficgeo.config import HOTSPOT_RADIUS_M, QUARTER_SEGMENTS, SECOND_ZONE_RADIUS_M, VALID_MIN_ID
+from trafficgeo.config import HOTSPOT_RADIUS_M, QUARTER_SEGMENTS, SECOND_ZONE_RADIUS_M, VALID_MIN_ID, materialize
 from trafficgeo.functions.geometry import buffer_ring, ring_area
 from trafficgeo.operators import hotspot as hs
 from trafficgeo.operators import traffic as tr
@@ -189,13 +189,13 @@ FROM r
 
 
 def hotspot_zone_vehicle_count(spark: SparkSession, folder: str, radius: float = HOTSPOT_RADIUS_M,
-                               min_id: int = VALID_MIN_ID) -> DataFrame:
+                               min_id: int = VALID_MIN_ID, chord: Column | None = None) -> DataFrame:
     """How many distinct valid vehicles passed within ``radius`` of the hotspot lane's chord.
 
     Every sample row is tested, not only the hotspot's. One row ``lane_id, vehicle_count``;
-    no row when no lane has all five pollutant totals positive.
+    no row when no lane has all five pollutant totals positive. ``chord`` is the hotspot's, if known.
     """
-    return hs.zone_vehicle_count(tables.emissions(spark, folder), radius, min_id)
+    return hs.zone_vehicle_count(tables.emissions(spark, folder), radius, min_id, chord)
 
 
 def hotspot_zone_vehicle_count_r150(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,10 +210,10 @@ def relate_to_hotspot(spark: SparkSession, folder: str, radius: float = HOTSPOT_
     return rel.select("timestep_time", "vehicle_id", "lane_id", "distance", "contains", "intersects")
 
 
-def farthest_samples(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+def farthest_samples(spark: SparkSession, folder: str, k: int = 20, chord: Column | None = None) -> DataFrame:
     """The ``k`` valid-vehicle samples farthest from the hotspot chord, ranked."""
     em = tables.emissions(spark, folder)
-    rel = hs.relate_to_chord(em, hs.hotspot_chord(em))
+    rel = hs.relate_to_chord(em, hs.hotspot_chord(em) if chord is None else chord)
     rel = tr.valid_vehicles(rel).filter(F.col("distance").isNotNull())
     order = [F.desc("distance"), F.asc("timestep_time"), F.asc("vehicle_id"), F.asc("lane_id"),
              F.asc("vehicle_x"), F.asc("vehicle_y")]
@@ -251,11 +251,14 @@ def lane_zone_areas(spark: SparkSession, folder: str, radius: float = HOTSPOT_RA
     return chords.select("lane_id", "chord_length", hs.zone_area(F.col("chord_length"), radius).alias("zone_area"))
 
 
-def lane_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Offset and x/y of every sample on the hotspot lane."""
+def lane_positions(spark: SparkSession, folder: str, lane: str | None = None, offset: float | None = None) -> DataFrame:
+    """Offset and x/y of every sample on a lane, the hotspot if none is named, or only of those at ``offset``."""
     em = tables.emissions(spark, folder)
-    chord = hs.hotspot_chord(em)
-    return (em.filter(F.col("lane_id") == chord["lane_id"])
+    hotspot = tr.ranked_emission_lanes(tr.lane_summary(em), 1).select("lane_id")
+    on_lane = em.filter(F.col("lane_id") == (hotspot.scalar() if lane is None else F.lit(lane)))
+    if offset is not None:
+        on_lane = on_lane.filter(F.col("vehicle_pos") == F.lit(offset).cast("float"))
+    return (on_lane
             .select("lane_id", "vehicle_pos", "vehicle_x", "vehicle_y"))
 
 
@@ -267,18 +270,19 @@ def clip_points(spark: SparkSession, folder: str, radius: float = SECOND_ZONE_RA
     return rel.select("timestep_time", "vehicle_id", "lane_id", clipped.alias("clipped"))
 
 
-def _zone_lanes_input(em: DataFrame, radius: float) -> DataFrame:
-    return hs.in_zone(em, hs.hotspot_chord(em), radius, VALID_MIN_ID)
+def _zone_lanes_input(em: DataFrame, radius: float, chord: Column | None = None) -> DataFrame:
+    return hs.in_zone(em, hs.hotspot_chord(em) if chord is None else chord, radius, VALID_MIN_ID)
 
 
-def hotspot_lane_samples(spark: SparkSession, folder: str, radius: float = HOTSPOT_RADIUS_M) -> DataFrame:
+def hotspot_lane_samples(spark: SparkSession, folder: str, radius: float = HOTSPOT_RADIUS_M,
+                         chord: Column | None = None) -> DataFrame:
     """In-zone samples paired with every interval report of their lane, with the four lane metrics.
 
     The reports are first cut down to the zone's lanes (a semi-join on the few distinct lanes in
     the zone), so the many-to-many join that follows has a small side to broadcast.
     """
     em = tables.emissions(spark, folder)
-    inside = _zone_lanes_input(em, radius).select("lane_id", "timestep_time", "vehicle_id", "vehicle_x",
+    inside = _zone_lanes_input(em, radius, chord).select("lane_id", "timestep_time", "vehicle_id", "vehicle_x",
                                                   "vehicle_y", "distance")
     zone_lanes = inside.select("lane_id").filter(F.col("lane_id").isNotNull()).distinct()
     reports = tr.lane_metrics(tables.lanes(spark, folder)).join(zone_lanes, "lane_id", "left_semi")
@@ -329,15 +333,16 @@ def top_lane_zone_vehicle_counts(spark: SparkSession, folder: str, k: int = 10,
     cells contain it, instead of being measured against all of them.
     """
     em = tables.emissions(spark, folder)
-    top = hs.hotspot_lanes(em, k).select(
-        "rank", "lane_id",
+    ranked = materialize(spark, tr.ranked_emission_lanes(tr.lane_summary(em), k), "top-lanes")
+    top = hs.with_chords(em, ranked).select(
+        "rank",
         F.array(F.struct(F.col("start_x").alias("x"), F.col("start_y").alias("y")),
                 F.struct(F.col("end_x").alias("x"), F.col("end_y").alias("y"))).alias("path"))
     chords = top.select(F.col("rank").alias("zone_rank"), "path")
     near = within_distance(tr.valid_vehicles(em).select("vehicle_id", "vehicle_x", "vehicle_y"),
                            chords, ["zone_rank"], "path", radius)
     counts = near.groupBy("zone_rank").agg(F.count_distinct("vehicle_id").alias("vehicle_count"))
-    return (top.select("rank", "lane_id")
+    return (ranked.select("rank", "lane_id")
             .join(counts.withColumnRenamed("zone_rank", "rank"), "rank", "left")
             .select("rank", "lane_id", F.coalesce("vehicle_count", F.lit(0)).cast("long").alias("vehicle_count")))
 

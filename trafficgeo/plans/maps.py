@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficgeo.config import CITY_NAME, work_dir
+from trafficgeo.config import CITY_NAME, materialize, work_dir
 from trafficgeo.functions.geometry import path_length
 from trafficgeo.functions.projection import local_to_lonlat, lonlat_to_local, lonlat_to_mercator, project_path
 from trafficgeo.operators import osm
@@ -288,6 +288,7 @@ def extract_bridges(spark: SparkSession, folder: str, out: str | None = None, na
     lines = lines.join(ways.select("way_id", "highway", F.map_from_entries("tags").alias("properties")), "way_id")
     flagged = _with_in_city(lines, "way_id", _city_edges(spark, folder, name), band)
     target = out or work_dir(spark, "bridges-geojson")
+    flagged = materialize(spark, flagged, "city-bridges")
     write_line_features(flagged, target)
     return flagged.select("way_id", "highway", "n_vertices", "in_city")
 
@@ -312,9 +313,8 @@ def city_ring_assembly(spark: SparkSession, folder: str, name: str = CITY_NAME,
     One row per ring: ``relation_id, role, n_ways, n_vertices`` (distinct nodes) and its enclosed
     area in square metres. Rings that do not close leave their relation out.
     """
-    work_dir(spark, "rings")
-    edges = _city_edges(spark, folder, name).checkpoint()
-    labels = osm.ring_labels(edges)
+    edges = materialize(spark, _city_edges(spark, folder, name), "city-edges")
+    labels = osm.ring_labels(spark, edges)
     ringed = edges.join(labels, ["relation_id", "role", "member"])
     keys = ["relation_id", "role", "ring"]
     ends = ringed.select(*keys, F.explode(F.array("n1", "n2")).alias("node_id"))
@@ -322,8 +322,8 @@ def city_ring_assembly(spark: SparkSession, folder: str, name: str = CITY_NAME,
                 .select("relation_id").distinct())
     ringed = ringed.join(open_rel, "relation_id", "left_anti")
     stats = ringed.groupBy(*keys).agg(
-        F.count_distinct("member").cast("int").alias("n_ways"),
-        F.size(F.array_distinct(F.flatten(F.collect_list(F.array("n1", "n2"))))).cast("int").alias("n_vertices"))
+        F.count_distinct("member").cast("int").alias("n_ways"))
+    stats = stats.join(ends.groupBy(*keys).agg(F.count_distinct("node_id").cast("int").alias("n_vertices")), keys)
     areas = osm.region_areas(osm.projected(ringed), keys, band)
     return stats.join(areas, keys).select("relation_id", "role", "n_ways", "n_vertices",
                                            F.col("area").alias("area_m2"))
@@ -346,5 +346,6 @@ def samples_in_city_rows(spark: SparkSession, folder: str, name: str = CITY_NAME
     em = tables.emissions(spark, folder)
     lon, lat = local_to_lonlat(F.col("vehicle_x"), F.col("vehicle_y"))
     em = em.withColumn("lon", lon).withColumn("lat", lat)
-    bands = osm.edge_bands(_city_edges(spark, folder, name), [], band)
+    # written first, so that its size is known and a small index reaches the samples without a shuffle
+    bands = materialize(spark, osm.edge_bands(_city_edges(spark, folder, name), [], band), "city-bands")
     return osm.locate_points(em, bands, "lon", "lat", band)

@@ -141,7 +141,9 @@ def hotspot_vehicle_count(spark: SparkSession, source: str, state: str, table: s
                              F.lit(c.ax).alias("ax"), F.lit(c.ay).alias("ay"), F.lit(c.bx).alias("bx"),
                              F.lit(c.by).alias("by"), F.lit(c.dx).alias("dx"), F.lit(c.dy).alias("dy"),
                              F.lit(c.len2).alias("len2"))
-            if old_chord == new_chord and previous_zone is not None:
+            ends = ("lane_id", "ax", "ay", "bx", "by")
+            stays = bool(old_chord) and all(old_chord[0][n] == c[n] for n in ends)
+            if stays and previous_zone is not None:
                 fresh = hs.in_zone(batch, chord, radius, min_id).select("vehicle_id")
                 zone = previous_zone.unionByName(fresh).distinct()
             else:
