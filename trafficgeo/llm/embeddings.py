@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficgeo.config import materialize
-from trafficgeo.llm.components import connected_components, spanning_links
+from trafficgeo.llm.components import spanning_links
 from trafficgeo.llm.tiles import Tile, tile_pairs
+from trafficgeo.operators.components import connected_components
 from trafficgeo.sources.tables import read_table
 
 MIN_COSINE = 0.9
