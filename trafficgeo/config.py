@@ -26,11 +26,14 @@ SECOND_ZONE_RADIUS_M = 150.0
 BRIDGE_ZONE_RADIUS_M = 150.0
 BRIDGE_NEAR_M = 50.0
 BRIDGE_NEAR_DEG = 0.05
+ROAD_NEAR_M = 150.0
 VALID_MIN_ID = 1
 
 # Hexagon grid: edge length at resolution 10, in metres.
 HEX_EDGE_RES10_M = 76.1
 DEFAULT_RESOLUTION = 10
+# Resolution of the cells between which trips are counted (edges of about 1.4 km).
+TRIP_RESOLUTION = 7
 
 # Name of the city whose boundary the map analyses use.
 CITY_NAME = "Сребрноград"

@@ -145,6 +145,36 @@ def lane_vehicle_counts(emissions: DataFrame, lanes: DataFrame) -> DataFrame:
     return counted.unionByName(reported).groupBy("lane_id").agg(F.max("vehicle_count").alias("vehicle_count"))
 
 
+def lane_end_samples(emissions: DataFrame) -> DataFrame:
+    """The samples at exactly a lane's lowest (``start``) and highest offset (``end``), ties and repeats kept."""
+    on_lane = emissions.filter(F.col("lane_id").isNotNull()).select("lane_id", "vehicle_pos", "vehicle_x", "vehicle_y")
+    extremes = (on_lane.groupBy("lane_id").agg(F.min("vehicle_pos").alias("lowest"), F.max("vehicle_pos").alias("highest"))
+                .filter(F.col("lowest").isNotNull()))
+    # written first, so that a small table of lanes reaches the samples without a shuffle
+    extremes = materialize(emissions.sparkSession, extremes, "lane-offsets")
+    ends = F.array_compact(F.array(F.when(F.col("vehicle_pos") == F.col("lowest"), "start"),
+                                   F.when(F.col("vehicle_pos") == F.col("highest"), "end")))
+    return on_lane.join(extremes, "lane_id").select(
+        "lane_id", F.explode(ends).alias("lane_end"), "vehicle_pos", "vehicle_x", "vehicle_y")
+
+
+def compare_runs(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Samples, vehicles and emission of each lane in two runs, and the change of emission.
+
+    A lane that one run lacks has zeros there. Swapping the runs turns the sign of ``emission_change``.
+    """
+    def summary(run: DataFrame, name: str) -> DataFrame:
+        sums = [F.coalesce(s, F.lit(0.0)) for s in _pollutant_sums()]
+        return run.filter(F.col("lane_id").isNotNull()).groupBy("lane_id").agg(
+            F.count(F.lit(1)).alias(f"samples_{name}"),
+            F.count_distinct(F.when(F.col("vehicle_id") >= VALID_MIN_ID, F.col("vehicle_id"))).alias(f"vehicles_{name}"),
+            sum(sums[1:], sums[0]).alias(f"emission_{name}"))
+
+    names = [f"{c}_{run}" for c in ("samples", "vehicles", "emission") for run in ("before", "after")]
+    both = summary(before, "before").join(summary(after, "after"), "lane_id", "full").fillna(0, names)
+    return both.select("lane_id", *names, (F.col("emission_after") - F.col("emission_before")).alias("emission_change"))
+
+
 def lane_metrics(lanes: DataFrame, period: float = LANE_LENGTH_PERIOD,
                  horizon: int = TRAFFIC_VOLUME_HORIZON) -> DataFrame:
     """Adds ``lane_length``, ``total_distance_travelled`` and traffic volumes at begin and end.

@@ -417,18 +417,18 @@ def approx_cell_vehicle_counts(spark: SparkSession, folder: str, rsd: float = 0.
             .agg(F.approx_count_distinct("vehicle_id", rsd).alias("approx_vehicles")))
 
 
-def hex_cells_sql(source: str, axial: bool = False) -> str:
-    """DuckDB text adding the resolution-10 hexagon cell id ``ix`` of (vehicle_x, vehicle_y) to ``source``
+def hex_cells_sql(source: str, axial: bool = False, resolution: int = 10) -> str:
+    """DuckDB text adding the hexagon cell id ``ix`` of (vehicle_x, vehicle_y) to ``source``
     (and its axial ``hq``, ``hr`` when ``axial``)."""
     import math
-    e = 76.1
+    e = 76.1 * 7 ** ((10 - resolution) / 2)
     c1 = math.sqrt(3.0) / 3.0
     c2 = 2.0 / 3.0
     keep = " q AS hq, r AS hr," if axial else ""
     return f"""
 (SELECT * EXCLUDE (qf, rf, q0, r0, s0, dq, dr, ds, q, r),{keep}
         CASE WHEN vehicle_x IS NOT NULL AND vehicle_y IS NOT NULL
-             THEN 720575940379279360 + (q + 134217728) * 268435456 + (r + 134217728) END AS ix
+             THEN {resolution * 2**56} + (q + 134217728) * 268435456 + (r + 134217728) END AS ix
  FROM (SELECT *, CAST(CASE WHEN dq > dr AND dq > ds THEN -r0 - s0 ELSE q0 END AS BIGINT) AS q,
               CAST(CASE WHEN NOT (dq > dr AND dq > ds) AND dr > ds THEN -q0 - s0 ELSE r0 END AS BIGINT) AS r
        FROM (SELECT *, abs(q0 - qf) AS dq, abs(r0 - rf) AS dr, abs(s0 - (-qf - rf)) AS ds
