@@ -104,10 +104,13 @@ def number_text(x: Column) -> Column:
         out = _bind(parts, lambda p: F.concat(p["sign"], _strip_fraction(_place_point(p["digits"], p["pos"]))))
         return F.regexp_replace(out, "^-0$", "0")
 
-    texts = F.struct(plain(x.cast("string")).alias("a"), plain(F.format_string("%.15e", x)).alias("b"))
+    text = x.cast("string")
+    # most coordinates are already written in full with at most 16 digits
+    simple = ~text.contains("E") & (F.length(text) <= 17)
+    texts = F.struct(plain(text).alias("a"), plain(F.format_string("%.15e", x)).alias("b"))
     shorter = _bind(texts, lambda t: F.when((_significant(t["a"]) >= 17) & (t["b"].try_cast("double") == x), t["b"])
                     .otherwise(t["a"]))
-    return F.when(x.isNotNull(), shorter)
+    return F.when(x == 0, "0").when(simple, F.regexp_replace(text, r"\.0$", "")).when(x.isNotNull(), shorter)
 
 
 def _vertices_text(path: Column) -> Column:

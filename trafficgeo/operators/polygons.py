@@ -12,7 +12,10 @@ from trafficgeo.operators.keys import KEY, with_compact_key
 
 
 def polygon_cells(zones: DataFrame, key: str, rings: str, cell: float) -> DataFrame:
-    """``key, cx, cy, edges``: for each square cell that a polygon may reach, its edges in that row of cells."""
+    """``key, cx, cy, edges``: the square cells that a polygon covers or that its edges may pass through.
+
+    ``edges`` holds the polygon's edges in that row of cells, or null for a cell that lies wholly inside.
+    """
     c = float(cell)
     ring = zones.select(key, F.explode(rings).alias("r"))
     edges = ring.select(key, F.explode(segments(F.concat("r", F.slice("r", 1, 1)))).alias("e")).select(
@@ -20,23 +23,31 @@ def polygon_cells(zones: DataFrame, key: str, rings: str, cell: float) -> DataFr
     rows = edges.withColumn("cy", F.explode(F.sequence(F.floor(F.least("ay", "by") / c), F.floor(F.greatest("ay", "by") / c))))
     rows = rows.groupBy(key, "cy").agg(F.collect_list(F.struct("ax", "ay", "bx", "by")).alias("edges"),
                                        F.min(F.least("ax", "bx")).alias("x0"), F.max(F.greatest("ax", "bx")).alias("x1"))
-    return rows.select(key, F.explode(F.sequence(F.floor(F.col("x0") / c), F.floor(F.col("x1") / c))).alias("cx"), "cy", "edges")
+    cells = rows.withColumn("cx", F.explode(F.sequence(F.floor(F.col("x0") / c), F.floor(F.col("x1") / c))))
+    crossed = F.exists("edges", lambda e: (F.floor(F.least(e["ax"], e["bx"]) / c) <= F.col("cx"))
+                       & (F.floor(F.greatest(e["ax"], e["bx"]) / c) >= F.col("cx")))
+    centre_inside = _odd_crossings((F.col("cx") + 0.5) * c, (F.col("cy") + 0.5) * c)
+    return (cells.withColumn("crossed", crossed).filter(F.col("crossed") | centre_inside)
+            .select(key, "cx", "cy", F.when(F.col("crossed"), F.col("edges")).alias("edges")))
+
+
+def _odd_crossings(px, py):
+    return F.size(F.filter("edges", lambda e: crosses_ray_right(px, py, e))) % 2 == 1
 
 
 def in_polygons(points: DataFrame, zones: DataFrame, key: str, rings: str, x: str = "vehicle_x", y: str = "vehicle_y",
-                cell: float = 200.0) -> DataFrame:
+                cell: float = 50.0) -> DataFrame:
     """Point rows paired with the ``key`` of every polygon they lie strictly inside, holes left out.
 
     A point is inside when a ray from it crosses an odd number of edges and it lies on none, so the rings'
-    directions and first vertices do not matter.
+    directions and first vertices do not matter. Only points in cells that an edge may cross are tested.
     """
     # written first, so that a small index reaches the points without a shuffle
     index = materialize(points.sparkSession, polygon_cells(zones, key, rings, cell), "polygon-cells")
     px, py = F.col(x), F.col(y)
     located = (points.filter(px.isNotNull() & py.isNotNull())
                .withColumn("cx", F.floor(px / float(cell))).withColumn("cy", F.floor(py / float(cell))))
-    crossings = F.size(F.filter("edges", lambda e: crosses_ray_right(px, py, e)))
-    inside = (crossings % 2 == 1) & ~F.exists("edges", lambda e: point_on_edge(px, py, e))
+    inside = F.col("edges").isNull() | (_odd_crossings(px, py) & ~F.exists("edges", lambda e: point_on_edge(px, py, e)))
     return located.join(index, ["cx", "cy"]).filter(inside).drop("cx", "cy", "edges")
 
 
