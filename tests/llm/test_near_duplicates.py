@@ -97,3 +97,16 @@ def test_long_lists_in_parts_count_each_link_once(spark, monkeypatch):
     links = [found[i].n_links for i in range(50)]
     assert max(links) == 49 and sum(links) >= 0.9 * 50 * 49
     assert {found[i].component_id for i in range(50)} == {0}
+
+
+def test_rows_without_an_id_and_repeated_rows(spark):
+    words = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, words), (None, None), (None, words), (5, words), (5, words), (5, "other text"), (7, words), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, r.component_id) for r in simhash.near_duplicates(spark, docs).collect()]
+    assert sorted(found, key=str) == sorted([(None, None)] * 3 + [(5, 5)] * 3 + [(7, 5), (8, 8)], key=str)
+    kept = [tuple(r) for r in simhash.keep_one_per_group(spark, docs).collect()]
+    assert sorted(kept, key=str) == sorted(rows[:4] + [rows[5], rows[7]], key=str)
+    vectors = spark.createDataFrame([(None, [1.0, 2.0]), (3, [1.0, 2.0]), (3, [1.0, 2.0]), (4, [1.0, 2.01])], "vec_id long, embedding array<double>")
+    links = [tuple(r) for r in embeddings.near_duplicates(spark, vectors).collect()]
+    assert sorted(links, key=str) == sorted([(None, 0, None, True), (3, 2, 3, True), (3, 2, 3, True), (4, 2, 3, False)], key=str)

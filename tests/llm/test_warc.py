@@ -28,3 +28,14 @@ def test_pages_read_back_through_the_index(spark, scratch):
     assert warc.look_up(other, directory, f"{scratch}/index").count() == 0
     none = warc.write_index(warc.write_archives(pages.limit(0), f"{scratch}/none"), f"{scratch}/none-index")
     assert warc.look_up(pages, none, f"{scratch}/none-index").count() == 0
+
+
+def test_repeated_and_missing_page_ids(spark, scratch):
+    rows = [(None, None, None), (None, "http://a.org/", "<p>x"), (3, "http://a.org/", "<p>x"), (3, "http://a.org/", "<p>x"), (3, "http://a.org/", "<p>other"), (4, "http://a.org/", "<p>x")]
+    rows += [(3, "http://a.org/", f"<p>{k}") for k in range(9)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    directory = warc.write_index(warc.write_archives(pages, f"{scratch}/archives"), f"{scratch}/index", block_lines=2)
+    found = warc.read_records(warc.look_up(pages, directory, f"{scratch}/index"), f"{scratch}/archives").collect()
+    told = sorted(((r.page_id, r.refers_to, None if r.payload is None else bytes(r.payload).decode()) for r in found), key=str)
+    assert told == sorted([(None, None, ""), (None, 3, None), (4, 3, None), (3, None, "<p>other")]
+                          + [(3, None, "<p>x")] * 2 + [(3, None, f"<p>{k}") for k in range(9)], key=str)

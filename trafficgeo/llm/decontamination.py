@@ -18,6 +18,7 @@ MIN_SIMILARITY = 0.8
 MAX_BITS = 16
 _ITEMS_PER_PASS = 10_000
 _FILTER_BITS = 20
+_WINDOWS = 4096
 
 
 def simhashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -97,18 +98,18 @@ class PassageIndex:
                     if max(length, size if size < n else n) == length and size <= len(words):
                         spots.setdefault(size, set()).update(range(max(0, spot + length - size), min(spot, len(words) - size) + 1))
         for size, found in spots.items():
-            starts = np.array(sorted(found), np.int64)
-            if not len(starts):
-                continue
-            low = starts[0]
-            prints = simhashes(words[low : starts[-1] + size], starts - low, size)
+            every = np.array(sorted(found), np.int64)
             ids, _, counts = self.by_size[size]
-            for p, q in zip(*self.candidates(size, prints), strict=True):
-                start = int(starts[p])
-                own, _ = shingles(words[start : start + size], np.array([0, size]), n)
-                alike = similarity(Counter(own.tolist()), counts[q])
-                if alike >= min_similarity and alike > best.get(ids[q], (0.0,))[0]:
-                    best[ids[q]] = (alike, start, size)
+            # windows that start near each other share their sums; a long text never needs those of all its words
+            borders = np.flatnonzero(np.diff(every // _WINDOWS)) + 1
+            for starts in np.split(every, borders) if len(every) else ():
+                prints = simhashes(words[starts[0] : starts[-1] + size], starts - starts[0], size)
+                for p, q in zip(*self.candidates(size, prints), strict=True):
+                    start = int(starts[p])
+                    own, _ = shingles(words[start : start + size], np.array([0, size]), n)
+                    alike = similarity(Counter(own.tolist()), counts[q])
+                    if alike >= min_similarity and alike > best.get(ids[q], (0.0,))[0]:
+                        best[ids[q]] = (alike, start, size)
         return best
 
 
@@ -161,8 +162,13 @@ def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, mi
 
 
 def without_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with their columns."""
-    return docs.join(find_passages(spark, docs, benchmark, **options).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that hold no benchmark item, with their columns.
+
+    Texts are told apart by their hash, so rows without an id or with a repeated one are judged by their own.
+    """
+    text = F.col("text").cast("string")
+    found = find_passages(spark, docs.select(F.xxhash64(text).alias("doc_id"), "text"), benchmark, **options)
+    return docs.join(found.select(F.col("doc_id").alias("_hash")).distinct(), F.xxhash64(text) == F.col("_hash"), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,10 +64,11 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, min_cosine: float =
     lists are dealt to several tasks in parts, each with each. ``n_links`` counts the other rows with a
     found cosine of at least ``min_cosine``, and ``component_id`` is the smallest ``vec_id`` reachable.
 
-    Null and all-zero vectors, those with null or non-finite components and those of another length than
-    most have no links. An empty table gives no rows.
+    Null and all-zero vectors, those with null or non-finite components, those of another length than
+    most and those without an id have no links. An empty table gives no rows.
     """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
+                          F.when(F.col("vec_id").isNotNull(), F.col("embedding").cast("array<double>")).alias("embedding"))
     sound = rows.filter(
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0))
     common = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -109,7 +110,7 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, min_cosine: float =
     return (rows.join(known, "embedding", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
 def _verify(min_cosine: float, pivots: int):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -16,8 +16,11 @@ from trafficgeo.sources.tables import read_table
 
 # Elements whose content is never text of the page.
 _HIDDEN = "script|style|noscript|template|title|iframe|object|svg|math|canvas|select|textarea|button"
+# What follows a tag's name: only a quote after an equals sign opens a value, which may hold a ">". Each part is
+# matched once and for all, and a tag that never ends runs to the page's end, so broken markup costs no more time.
+_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+(?:>|\Z)"""
 _MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({_HIDDEN})\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.I | re.S)
+    rf"""<!--.*?(?:-->|\Z)|<({_HIDDEN})(?![^\s/>]){_REST}.*?(?:</\1\s*+>|\Z)|<(/?)([a-z][^\s/>]*+)({_REST})|<[!?][^>]*+(?:>|\Z)""", re.I | re.S)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label link mark meta nobr q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Opening one of the keys ends the open elements named beside it.
@@ -63,6 +66,7 @@ def blocks(html: str) -> list[Block]:
     """The page's text in blocks, in page order; unclosed and stray tags are borne with."""
     found: list[Block] = []
     open_tags: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    depth: Counter[str] = Counter()
     elements, links, at, current = 0, 0, 0, None
 
     def add(text: str) -> None:
@@ -90,17 +94,19 @@ def blocks(html: str) -> list[Block]:
             continue
         current = None
         if m[2]:
-            for k in range(len(open_tags) - 1, 0, -1):
-                if open_tags[k][0] == tag:
-                    del open_tags[k:]
+            for _ in range(len(open_tags) if depth[tag] else 0):
+                ended = open_tags.pop()[0]
+                depth[ended] -= 1
+                if ended == tag:
                     break
         elif tag not in _VOID:
             links = 0
             ended = _ENDS.get(tag, ("p",))
             while open_tags[-1][0] in ended:
-                open_tags.pop()
+                depth[open_tags.pop()[0]] -= 1
             _, _, main, aside = open_tags[-1]
             elements += 1
+            depth[tag] += 1
             open_tags.append((tag, elements, main or tag in _MAIN, aside or _is_aside(tag, m[4], main)))
     add(html[at:])
     for block in found:

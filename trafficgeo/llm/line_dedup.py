@@ -19,7 +19,7 @@ _VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
 
 
 def _line_keys(line: Column) -> Column:
-    """``path`` and ``keys`` of a line; null for lines of fewer than ``MIN_TOKENS`` tokens.
+    """``line`` (its hash), ``path`` and ``keys`` of a line; null for lines of fewer than ``MIN_TOKENS`` tokens.
 
     The path has the token count and the leading tokens, with variable tokens masked. Each key leaves out
     one segment of the other tokens, so lines of one template that differ in one field share a key.
@@ -32,7 +32,7 @@ def _line_keys(line: Column) -> Column:
         segments = [F.xxhash64(F.slice(tokens, _LEADING_TOKENS + 1 + a, b - a)) for a, b in zip(borders, borders[1:], strict=False)]
         free = [F.xxhash64(path, F.lit(k), *[s for i, s in enumerate(segments) if i != k]) for k in range(_SEGMENTS)]
         keys = F.when(n >= _FREE_SEGMENT_TOKENS, F.array(*free)).otherwise(F.array(F.xxhash64(path, *segments)))
-        return F.when(n >= MIN_TOKENS, F.struct(path.alias("path"), keys.alias("keys")))
+        return F.when(n >= MIN_TOKENS, F.struct(F.xxhash64(line).alias("line"), path.alias("path"), keys.alias("keys")))
 
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _VARIABLE, "<*>")).otherwise(line)
     tokens = F.split(F.trim(masked), " ")
@@ -40,41 +40,44 @@ def _line_keys(line: Column) -> Column:
 
 
 def recurring_lines(spark: SparkSession, docs: DataFrame, min_contexts: int = MIN_CONTEXTS, min_context_share: float = MIN_CONTEXT_SHARE) -> DataFrame:
-    """``doc_id, dropped``: the positions of each document's lines whose template recurs across documents.
+    """``doc_id, dropped``: the hashes of each document's lines whose template recurs across documents.
 
     Copies of one document are no recurrence: they share their other lines too. So a template counts the
     contexts it appears in, the first and the last of its document's other line paths in the order of
     their hashes. It recurs if it has at least ``min_contexts`` of them and at least ``min_context_share``
-    as many as documents. Documents without such lines are left out.
+    as many as documents. Documents without such lines, or without an id, are left out.
     """
     lines = F.transform(F.split("text", "\n"), _line_keys)
     keyed = docs.select("doc_id", F.col("text").cast("string").alias("text")).select("doc_id", lines.alias("lines"))
     paths = F.array_sort(F.array_distinct(F.filter("lines.path", lambda p: p.isNotNull())))
-    found = (keyed.withColumn("paths", paths).select("doc_id", "paths", F.posexplode("lines").alias("position", "line"))
+    found = (keyed.withColumn("paths", paths).select("doc_id", "paths", F.explode("lines").alias("line"))
              .filter("line is not null"))
     first = F.when(F.col("paths")[0] != F.col("line.path"), F.col("paths")[0]).otherwise(F.get("paths", F.lit(1)))
     final = F.element_at("paths", -1)
     final = F.when(final != F.col("line.path"), final).otherwise(F.get("paths", F.size("paths") - 2))
-    found = found.select("doc_id", "position", F.xxhash64(first, final).alias("context"), F.explode("line.keys").alias("key"))
+    found = found.select("doc_id", "line.line", F.xxhash64(first, final).alias("context"), F.explode("line.keys").alias("key"))
     found = materialize(spark, found, "line-keys")
     contexts = found.groupBy("key", "context").agg(F.count(F.lit(1)).alias("n"))
     recurring = (contexts.groupBy("key").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("n"))
                  .filter((F.col("contexts") >= min_contexts) & (F.col("contexts") >= min_context_share * F.col("n"))))
     # a document's own lines bound the list
-    return found.join(recurring.select("key"), "key", "left_semi").groupBy("doc_id").agg(F.collect_set("position").alias("dropped"))
+    return (found.filter("doc_id IS NOT NULL").join(recurring.select("key"), "key", "left_semi")
+            .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
     """All rows of ``docs`` with their texts less the lines that recur across documents, and ``n_dropped``.
 
-    Short lines stay. Null texts stay null. A text of recurring lines alone becomes empty.
+    Short lines and rows without an id stay as they are. Null texts stay null. A text of recurring lines alone
+    becomes empty.
     """
     dropped = recurring_lines(spark, docs, **options).select(F.col("doc_id").alias("_doc"), "dropped")
     joined = docs.join(dropped, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
-    kept = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("dropped", k))
+    lines = F.split("text", "\n")
+    kept = F.filter(lines, lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
     text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return joined.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-                         F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"))
+                         F.coalesce(F.when(F.col("dropped").isNotNull(), F.size(lines) - F.size(kept)), F.lit(0)).alias("n_dropped"))
 
 
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:

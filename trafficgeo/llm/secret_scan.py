@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,9 +59,11 @@ def pattern_spans(text: str) -> list[Span]:
 def entropy_spans(text: str, known: list[Span]) -> list[Span]:
     """Candidate strings outside the known spans with a window of high entropy for their character class."""
     found = []
+    known = sorted(known)
+    starts, ends = [a for a, _, _ in known], [0, *accumulate((b for _, b, _ in known), max)]
     for m in _CANDIDATE.finditer(text):
         own = m[0]
-        if _ALLOWED.fullmatch(own) or any(a < m.end() and m.start() < b for a, b, _ in known):
+        if _ALLOWED.fullmatch(own) or ends[bisect_left(starts, m.end())] > m.start():
             continue
         least = next(bits for pattern, bits in _CLASSES if pattern.fullmatch(own))
         if highest_entropy(own) >= least:

@@ -45,14 +45,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` (a signed long with the 64 bits) of every row."""
+    """``doc_id, text_hash, fingerprint`` (a signed long with the 64 bits) of every row."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(x.as_py(), shingle_words) for x in batch["text"]], np.uint64)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": pa.array(bits.view(np.int64))})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "fingerprint": pa.array(bits.view(np.int64))})
 
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, "doc_id long, fingerprint long")
+    text = F.col("text").cast("string")
+    return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash")).mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def block_masks(max_bits: int, shared: int = 2) -> list[int]:
@@ -89,28 +90,38 @@ def _links_in_tiles(max_bits: int):
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` of every row: the smallest ``doc_id`` reachable over links.
+    """``doc_id, text_hash, fingerprint, component_id`` of every row: the smallest ``doc_id`` reachable over links.
 
     Two texts link if their fingerprints differ in at most ``max_bits`` bits. Rows with the same
     fingerprint become one first, so copies cost no comparison. The others are dealt to groups that agree on
     two blocks of bits, sorted by population count, and compared exactly, tile against tile; pairs of tiles
     whose population counts differ by more than ``max_bits`` are skipped. No pair within the distance is
-    missed. Null and empty texts have fingerprint 0 and link like any other; an empty table gives no rows.
+    missed. Null and empty texts have fingerprint 0 and link like any other; rows without an id link with
+    nothing and have no ``component_id``. An empty table gives no rows.
     """
     found = materialize(spark, fingerprints(docs, shingle_words), "fingerprints")
-    nodes = materialize(spark, found.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
+    nodes = materialize(spark, found.filter("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
     groups = F.explode(F.array(*[F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(mask))) for k, mask in enumerate(block_masks(max_bits))]))
     dealt = nodes.select("fingerprint", "node", F.bit_count("fingerprint").alias("ones"), groups.alias("key"))
     links = dealt.repartition("key").sortWithinPartitions("key", "ones").mapInArrow(_links_in_tiles(max_bits), "a long, b long")
     parts = connected_components(spark, links)
     known = nodes.join(parts, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return found.join(known, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return found.join(known, "fingerprint", "left").select(
+        "doc_id", "text_hash", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` with the smallest ``doc_id`` of their group of near-duplicates, with their columns."""
-    groups = near_duplicates(spark, docs, shingle_words, max_bits)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """The rows of ``docs`` with the smallest ``doc_id`` of their group of near-duplicates, with their columns.
+
+    Rows without an id stay. Of rows that repeat both an id and its text one stays.
+    """
+    groups = near_duplicates(spark, docs, shingle_words, max_bits).filter("doc_id IS NOT NULL")
+    texts = groups.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(
+        (F.min("component_id") == F.col("doc_id")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    others = materialize(spark, texts.filter("NOT _first OR _n > 1"), "copies")
+    same = (F.col("doc_id") == F.col("_doc")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_hash"))
+    repeated = docs.join(others.filter("_first"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(others, same, "left_anti").union(repeated)
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

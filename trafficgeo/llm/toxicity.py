@@ -125,28 +125,40 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS)
     return FactorizationMachine.fit(doc, term, np.asarray(found["label"].to_pylist(), float))
 
 
+def text_scores(texts: pa.Array, model: FactorizationMachine) -> np.ndarray:
+    """The model's probability for each text; texts without words get its bias alone."""
+    found = np.full(len(texts), _probability(np.array(model.bias)))
+    for at, doc, term in document_terms(texts):
+        n = int(doc.max()) + 1 if len(doc) else 0
+        found[at : at + n] = model.scores(doc, term, n)
+    return found
+
+
 def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """``doc_id, held_out, score, predicted`` of every row; ``predicted`` is 1 from a score of 0.5."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.full(batch.num_rows, _probability(np.array(shared.value.bias)))
-            starts = []
-            for at, doc, term in document_terms(batch["text"]):
-                n = int(doc.max()) + 1 if len(doc) else 0
-                found[at : at + n] = shared.value.scores(doc, term, n)
-                starts.append(at)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(found)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(text_scores(batch["text"], shared.value))})
 
     scored = docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, "doc_id long, score double")
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that a model learned from ``labels`` finds harmless, with their columns."""
-    toxic = score(docs, train(docs, labels)).filter("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that a model learned from ``labels`` finds harmless, with their columns.
+
+    Each row is judged by its own text, so rows without an id or with a repeated one are no exception, and
+    no row is shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(text_scores(batch["text"], shared.value) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,13 @@ import gzip
 import hashlib
 import uuid
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficgeo.config import materialize, work_dir
@@ -22,6 +22,7 @@ from trafficgeo.sources.tables import read_table
 ARCHIVE_BYTES = 64 << 20
 BLOCK_LINES = 1000
 MIN_REVISIT_BYTES = 0
+NO_PAGE_ID = (1 << 63) - 1  # stands in archives for a page without an id
 CAPTURED_AT = "1970-01-01T00:00:00Z"
 _COMPRESSION = 4
 _CAPTURE = "url_key string, page_id long, archive string, offset long, length long"
@@ -76,21 +77,26 @@ def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return warc, fields(http), payload
 
 
+def _page_id() -> Column:
+    return F.coalesce(F.col("page_id").cast("long"), F.lit(NO_PAGE_ID)).alias("page_id")
+
+
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """Write a record per row of ``page_id, url, html`` to archives in ``folder``; returns where each lies.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a
-    response and the others revisit it. Null pages are empty. A task that runs again writes new
+    response and the others revisit it. Null pages are empty. Rows without an id come last. A task that runs again writes new
     files, and only files of tasks that ended are in the result.
     """
     spark = pages.sparkSession
     payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
-    digests = materialize(spark, pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size")), "page-digests")
+    digests = materialize(spark, pages.select(_page_id(), F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size")), "page-digests")
     first = (digests.filter(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
              .filter("n > 1").select("digest", "first"))
-    revisits = digests.join(first, "digest").filter("page_id > first").select(F.col("page_id").alias("_page"), F.col("first").alias("refers_to"))
-    rows = (pages.select("page_id", F.col("url").cast("string").alias("url"), payload.alias("payload"))
-            .join(revisits, F.col("page_id") == F.col("_page"), "left").drop("_page"))
+    revisits = (digests.join(first, "digest").filter("page_id > first")
+                .select(F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), F.col("first").alias("refers_to")).distinct())
+    rows = (pages.select(_page_id(), F.col("url").cast("string").alias("url"), payload.alias("payload"))
+            .join(revisits, (F.col("page_id") == F.col("_page")) & (F.sha1("payload") == F.col("_digest")), "left").drop("_page", "_digest"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = _files(folder)
@@ -168,7 +174,7 @@ def _directories(directory: DataFrame, folder: str) -> list[tuple[str, int, str]
 
 
 def look_up(wanted: DataFrame, directory: DataFrame, folder: str) -> DataFrame:
-    """Where the wanted ``page_id, url`` rows were captured, found in the index alone.
+    """Every capture of the wanted ``page_id, url`` rows once, found in the index alone.
 
     Index files, then blocks, are found by binary search over their first keys; one block is then read by
     its range and searched in turn. Wanted rows come in key order, so each block is read once a task.
@@ -177,38 +183,37 @@ def look_up(wanted: DataFrame, directory: DataFrame, folder: str) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = _files(folder)
-        file = block = None
+        file = block = before = None
         blocks: list = []
         lines: list = []
         for batch in batches:
             found = []
             for key, page_id in zip(batch["url_key"].to_pylist(), batch["page_id"].to_pylist(), strict=True):
-                at = bisect_right(tops.value, (key, page_id), key=lambda r: r[:2]) - 1
-                if at < 0:
+                own = (key, page_id)
+                at = bisect_right(tops.value, own, key=lambda r: r[:2]) - 1
+                if at < 0 or own == before:
                     continue
+                before = own
                 if file != tops.value[at][2]:
                     file, block = tops.value[at][2], None
                     with files.open_input_file(f"{path}/{file}.directory") as source:
                         blocks = [(k, int(p), int(a), int(n)) for k, p, _, a, n in (r.split("\t") for r in source.read().decode().split("\n"))]
-                at = bisect_right(blocks, (key, page_id), key=lambda r: r[:2]) - 1
-                if at < 0:
-                    continue
-                if block != at:
-                    block = at
-                    with files.open_input_file(f"{path}/{file}") as source:
-                        source.seek(blocks[at][2])
-                        rows = zlib.decompress(source.read(blocks[at][3])).decode().split("\n")
-                    lines = [(k, int(p), name, int(a), int(n)) for k, p, name, a, n in (r.split("\t") for r in rows)]
-                at = bisect_right(lines, (key, page_id), key=lambda r: r[:2]) - 1
-                if at >= 0 and lines[at][:2] == (key, page_id):
-                    found.append(lines[at])
+                # captures of one key may begin at the end of the block before the first that starts with it
+                for at in range(max(0, bisect_left(blocks, own, key=lambda r: r[:2]) - 1), bisect_right(blocks, own, key=lambda r: r[:2])):
+                    if block != at:
+                        block = at
+                        with files.open_input_file(f"{path}/{file}") as source:
+                            source.seek(blocks[at][2])
+                            rows = zlib.decompress(source.read(blocks[at][3])).decode().split("\n")
+                        lines = [(k, int(p), name, int(a), int(n)) for k, p, name, a, n in (r.split("\t") for r in rows)]
+                    found += lines[bisect_left(lines, own, key=lambda r: r[:2]) : bisect_right(lines, own, key=lambda r: r[:2])]
             yield _rows(found, _CAPTURE)
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"url_key": pa.array(map(url_key, batch["url"].to_pylist()), pa.string()), "page_id": batch["page_id"]})
 
-    keyed = wanted.select("page_id", F.col("url").cast("string").alias("url")).mapInArrow(keys, "url_key string, page_id long")
+    keyed = wanted.select(_page_id(), F.col("url").cast("string").alias("url")).mapInArrow(keys, "url_key string, page_id long")
     return keyed.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id").mapInArrow(run, _CAPTURE)
 
 
@@ -228,7 +233,8 @@ def read_records(captures: DataFrame, folder: str, with_payload: bool = True) ->
                 source.seek(offset)
                 warc, http, payload = parse_record(source.read(length))
                 of = warc.get("warc-refers-to")
-                found.append((int(warc["warc-record-id"][10:-1]), int(http["content-length"]), warc["warc-payload-digest"].removeprefix("sha1:"), warc["warc-type"], int(of[10:-1]) if of else None))
+                page_id = int(warc["warc-record-id"][10:-1])
+                found.append((None if page_id == NO_PAGE_ID else page_id, int(http["content-length"]), warc["warc-payload-digest"].removeprefix("sha1:"), warc["warc-type"], int(of[10:-1]) if of else None))
                 payloads.append(None if of else payload)
             rows = _rows(found, schema)
             yield rows.append_column("payload", pa.array(payloads, pa.binary())) if with_payload else rows
