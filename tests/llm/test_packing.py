@@ -54,6 +54,18 @@ def test_branching_beats_the_first_descent():
     assert sum(t for _, t in packing.plan_bins({6: 2, 5: 2, 4: 2}, 10)) == 3
 
 
+def test_many_short_documents_share_bins():
+    for lengths in ({1: 10_000}, {n: 3000 + n for n in range(1, 11)}, {1: 50_000, **{n: 2 for n in range(20, 3000, 7)}}):
+        plan = packing.plan_bins(lengths, 4096)
+        used: dict[int, int] = {}
+        for pattern, times in plan:
+            assert sum(pattern) <= 4096
+            for n in pattern:
+                used[n] = used.get(n, 0) + times
+        assert used == lengths
+        assert sum(times for _, times in plan) == -(-sum(n * c for n, c in lengths.items()) // 4096)
+
+
 def test_pieces_lie_gapless_and_hold_the_ids(spark, path):
     tokenizer = Tokenizer.from_file(path)
     texts = {1: "one two three", 2: None, 3: "", 4: "word " * 100, 5: "one two three", 6: "1 2 3 4 5 6 7 8 9 0 1 2 3 4 5"}

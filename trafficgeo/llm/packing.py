@@ -26,6 +26,7 @@ _BATCH_DOCS = 4000
 _FILLING_NODES = 300
 _SEARCH_NODES = 30_000
 _Pattern = tuple[int, ...]
+_Runs = tuple[tuple[int, int], ...]  # lengths, and how many documents of each
 
 
 # A word of letters that have one code point each in either case, and the marks that may follow it.
@@ -111,26 +112,33 @@ _PIECE_NAMES = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"
 _PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
 
 
-def _fillings(counts: list[int], present: int, room: int, keep: int) -> list[_Pattern]:
+def _fillings(counts: list[int], present: int, room: int, keep: int) -> list[_Runs]:
     """The best fillings of ``room`` with the lengths at hand, least waste first, larger lengths first.
 
-    Only fillings into which no further length fits count: the others are dominated.
+    Only fillings into which no further length fits count: the others are dominated. Each length is taken as
+    often as it fits at once, so the way to a filling is as long as its different lengths, not its documents.
+    The first filling is the greedy one, which is always found.
     """
-    best: list[tuple[int, int, _Pattern]] = []
-    stack: list[tuple[int, int, _Pattern]] = [(room, room, ())]
-    for node in range(_FILLING_NODES):
-        if not stack or len(best) >= keep and best[keep - 1][0] == 0:
-            break
-        left, most, items = stack.pop()
-        length = (present & ((2 << min(left, most)) - 1)).bit_length() - 1
+    best: list[tuple[int, int, _Runs]] = []
+    stack: list[tuple[int, int, int, _Runs]] = [(room, room, room, ())]
+    node = 0
+    while stack and (node < _FILLING_NODES or not best) and not (len(best) >= keep and best[keep - 1][0] == 0):
+        node += 1
+        left, longest, most, runs = stack.pop()
+        length = (present & ((2 << min(left, longest)) - 1)).bit_length() - 1
         if length <= 0:
-            if not (present & ((2 << left) - 1)) >> 1 or all(items.count(x) >= counts[x] for x in set(items) if x <= left):
-                best = sorted([*best, (left, node, items)])[:keep]
+            spare = present & ((2 << left) - 1)
+            for n, times in runs:
+                if times == counts[n]:
+                    spare &= ~(1 << n)
+            if not spare >> 1:
+                best = sorted([*best, (left, node, runs)])[:keep]
             continue
-        stack.append((left, length - 1, items))
-        if items.count(length) < counts[length]:
-            stack.append((left - length, length, (*items, length)))
-    return [items for _, _, items in best] or [()]
+        times = min(counts[length], left // length, most)
+        if present & ((1 << length) - 1):  # only shorter lengths can use the room of one document less
+            stack.append((left, length, times - 1, runs) if times > 1 else (left, length - 1, room, runs))
+        stack.append((left - times * length, length - 1, room, (*runs, (length, times))))
+    return [runs for _, _, runs in best]
 
 
 def plan_bins(lengths: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[_Pattern, int]]:
@@ -139,8 +147,8 @@ def plan_bins(lengths: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[
     Bin completion: the largest remaining length opens a bin, and its undominated fillings are tried, the
     best fit first, each for as many bins as the lengths allow. The first descent gives the first
     incumbent; a branch is left as soon as its waste rules out fewer bins than the incumbent has. The search
-    ends at the lower bound or after a fixed number of steps. Its input has at most ``capacity`` entries,
-    whatever the number of documents.
+    ends at the lower bound or after a fixed number of steps, but not before the first incumbent. Its input has
+    at most ``capacity`` entries, whatever the number of documents.
     """
     total = sum(n * c for n, c in lengths.items())
     least = max(-(-total // capacity), sum(c for n, c in lengths.items() if 2 * n > capacity))
@@ -148,11 +156,13 @@ def plan_bins(lengths: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[
     for n, c in lengths.items():
         counts[n] += c
         present |= (c > 0) << n
-    incumbent: list[tuple[_Pattern, int]] = []
+    incumbent: list[tuple[_Runs, int]] = []
     fewest, bins, waste = float("inf"), 0, 0
-    chosen: list[tuple[_Pattern, int, list[_Pattern]]] = []
-    untried: list[_Pattern] | None = None
-    for _ in range(max(_SEARCH_NODES, 4 * capacity)):
+    chosen: list[tuple[_Runs, int, list[_Runs]]] = []
+    untried: list[_Runs] | None = None
+    step = 0
+    while step < max(_SEARCH_NODES, 4 * capacity) or fewest == float("inf"):
+        step += 1
         if not present:
             if bins < fewest:
                 fewest, incumbent = bins, [(p, t) for p, t, _ in chosen]
@@ -163,24 +173,25 @@ def plan_bins(lengths: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[
             top = present.bit_length() - 1
             counts[top] -= 1
             rest = present if counts[top] else present & ~(1 << top)
-            untried = [(top, *f) for f in _fillings(counts, rest, capacity - top, 3)]
+            fillings = _fillings(counts, rest, capacity - top, 3)
+            untried = [((top, f[0][1] + 1), *f[1:]) if f and f[0][0] == top else ((top, 1), *f) for f in fillings]
             counts[top] += 1
         if open_branch and untried:
-            pattern = untried.pop(0)
-            times = min(counts[n] // pattern.count(n) for n in set(pattern))
-            chosen.append((pattern, times, untried))
+            runs = untried.pop(0)
+            times = min(counts[n] // k for n, k in runs)
+            chosen.append((runs, times, untried))
             sign, untried = -1, None
         elif chosen:
-            pattern, times, untried = chosen.pop()
+            runs, times, untried = chosen.pop()
             sign = 1
         else:
             break
         bins -= sign * times
-        waste -= sign * times * (capacity - sum(pattern))
-        for n in pattern:
-            counts[n] += sign * times
+        waste -= sign * times * (capacity - sum(n * k for n, k in runs))
+        for n, k in runs:
+            counts[n] += sign * times * k
             present = present | (1 << n) if counts[n] else present & ~(1 << n)
-    return incumbent
+    return [(tuple(n for n, k in runs for _ in range(k)), times) for runs, times in incumbent]
 
 
 def pack(spark: SparkSession, docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
