@@ -39,3 +39,15 @@ def test_repeated_and_missing_page_ids(spark, scratch):
     told = sorted(((r.page_id, r.refers_to, None if r.payload is None else bytes(r.payload).decode()) for r in found), key=str)
     assert told == sorted([(None, None, ""), (None, 3, None), (4, 3, None), (3, None, "<p>other")]
                           + [(3, None, "<p>x")] * 2 + [(3, None, f"<p>{k}") for k in range(9)], key=str)
+
+
+def test_directory_longer_than_a_batch(spark, scratch):
+    pages = spark.createDataFrame([(k, f"http://a.org/{k}", f"<p>{k}") for k in range(40)], "page_id long, url string, html string")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        directory = warc.write_index(warc.write_archives(pages, f"{scratch}/archives"), f"{scratch}/index", block_lines=1)
+        found = warc.look_up(pages, directory, f"{scratch}/index").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted(r.page_id for r in found) == list(range(40))

@@ -161,12 +161,22 @@ def _directories(directory: DataFrame, folder: str) -> list[tuple[str, int, str]
     """Write each index file's part of the directory beside it; returns the files in key order, one row each."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = _files(folder)
+        name = out = None
         for batch in batches:
-            for name in set(batch["file"].to_pylist()):
-                own = [r for r in zip(*(c.to_pylist() for c in batch.columns), strict=True) if r[2] == name]
-                with files.open_output_stream(f"{path}/{name}.directory", compression=None) as out:
-                    out.write("\n".join("\t".join(map(str, r)) for r in own).encode())
-                yield _rows([own[0]], _BLOCK)
+            firsts = []
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if row[2] == name:  # a file's rows may go on in the next batch
+                    out.write(b"\n")
+                else:
+                    if out is not None:
+                        out.close()
+                    name = row[2]
+                    out = files.open_output_stream(f"{path}/{name}.directory", compression=None)
+                    firsts.append(row)
+                out.write("\t".join(map(str, row)).encode())
+            yield _rows(firsts, _BLOCK)
+        if out is not None:
+            out.close()
 
     ordered = directory.repartition("file").sortWithinPartitions("file", "offset")
     found = ordered.mapInArrow(run, _BLOCK).groupBy("file").agg(F.min(F.struct("first_key", "first_page")).alias("k")).collect()
