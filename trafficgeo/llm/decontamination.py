@@ -95,21 +95,23 @@ class PassageIndex:
             for gram, spot in zip(grams[hits], at[hits], strict=True):
                 a, b = np.searchsorted(self.grams, gram, "left"), np.searchsorted(self.grams, gram, "right")
                 for size in set(self.sizes[a:b].tolist()):
-                    if max(length, size if size < n else n) == length and size <= len(words):
-                        spots.setdefault(size, set()).update(range(max(0, spot + length - size), min(spot, len(words) - size) + 1))
+                    window = min(size, len(words))
+                    if min(size, n) <= length and (window == size or (window - n + 1) / (size - n + 1) >= min_similarity):
+                        spots.setdefault(size, set()).update(range(max(0, spot + length - window), min(spot, len(words) - window) + 1))
         for size, found in spots.items():
             every = np.array(sorted(found), np.int64)
             ids, _, counts = self.by_size[size]
+            window = min(size, len(words))
             # windows that start near each other share their sums; a long text never needs those of all its words
             borders = np.flatnonzero(np.diff(every // _WINDOWS)) + 1
             for starts in np.split(every, borders) if len(every) else ():
-                prints = simhashes(words[starts[0] : starts[-1] + size], starts - starts[0], size)
+                prints = simhashes(words[starts[0] : starts[-1] + window], starts - starts[0], window)
                 for p, q in zip(*self.candidates(size, prints), strict=True):
                     start = int(starts[p])
-                    own, _ = shingles(words[start : start + size], np.array([0, size]), n)
+                    own, _ = shingles(words[start : start + window], np.array([0, window]), n)
                     alike = similarity(Counter(own.tolist()), counts[q])
                     if alike >= min_similarity and alike > best.get(ids[q], (0.0,))[0]:
-                        best[ids[q]] = (alike, start, size)
+                        best[ids[q]] = (alike, start, window)
         return best
 
 
@@ -140,7 +142,7 @@ def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, mi
                   shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Benchmark items that documents hold: ``doc_id, item_id, similarity, first_word, n_words``.
 
-    Windows of each item's number of words move over every document. Those whose SimHash lies within
+    Windows of each item's number of words move over every document; a document with fewer words is one window. Those whose SimHash lies within
     ``max_bits`` of the item's are compared exactly by their weighted word shingles. A window that shares
     no shingle with any item cannot be similar enough, so it gets no fingerprint. Words are lower-case
     runs of letters and digits; items with fewer than ``shingle_words`` words must match whole.
