@@ -45,19 +45,20 @@ def recurring_lines(spark: SparkSession, docs: DataFrame, min_contexts: int = MI
     Copies of one document are no recurrence: they share their other lines too. So a template counts the
     contexts it appears in, the first and the last of its document's other line paths in the order of
     their hashes. It recurs if it has at least ``min_contexts`` of them and at least ``min_context_share``
-    as many as documents. Documents without such lines, or without an id, are left out.
+    as many as different texts: equal texts, and repeats within one, count once. Documents without such lines,
+    or without an id, are left out.
     """
     lines = F.transform(F.split("text", "\n"), _line_keys)
-    keyed = docs.select("doc_id", F.col("text").cast("string").alias("text")).select("doc_id", lines.alias("lines"))
+    keyed = docs.select("doc_id", F.col("text").cast("string").alias("text")).select("doc_id", F.xxhash64("text").alias("text"), lines.alias("lines"))
     paths = F.array_sort(F.array_distinct(F.filter("lines.path", lambda p: p.isNotNull())))
-    found = (keyed.withColumn("paths", paths).select("doc_id", "paths", F.explode("lines").alias("line"))
+    found = (keyed.withColumn("paths", paths).select("doc_id", "text", "paths", F.explode("lines").alias("line"))
              .filter("line is not null"))
     first = F.when(F.col("paths")[0] != F.col("line.path"), F.col("paths")[0]).otherwise(F.get("paths", F.lit(1)))
     final = F.element_at("paths", -1)
     final = F.when(final != F.col("line.path"), final).otherwise(F.get("paths", F.size("paths") - 2))
-    found = found.select("doc_id", "line.line", F.xxhash64(first, final).alias("context"), F.explode("line.keys").alias("key"))
+    found = found.select("doc_id", "text", "line.line", F.xxhash64(first, final).alias("context"), F.explode("line.keys").alias("key"))
     found = materialize(spark, found, "line-keys")
-    contexts = found.groupBy("key", "context").agg(F.count(F.lit(1)).alias("n"))
+    contexts = found.select("key", "context", "text").distinct().groupBy("key", "context").agg(F.count(F.lit(1)).alias("n"))
     recurring = (contexts.groupBy("key").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("n"))
                  .filter((F.col("contexts") >= min_contexts) & (F.col("contexts") >= min_context_share * F.col("n"))))
     # a document's own lines bound the list
