@@ -24,12 +24,15 @@ SENTENCES = {
     "apache-header": ['Licensed under the Apache License, Version 2.0 (the "License");'],
     "apache-terms": ["you may not use this file except in compliance with the License."],
     "apache-name": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0."],
-    "gpl-grant": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
-    "gpl-hope": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;"],
-    "gpl-name": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License, version 3."],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc0": ["Licensed under CC0 1.0.", "This work is licensed under CC0 1.0 Universal.", "You should have received a copy of the CC0 Public Domain Dedication along with this software."],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v.", "Licensed under the Mozilla Public License, version 2.0.", "Licensed under the Mozilla Public License 2.0."],
+    "epl": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0",
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at http://www.eclipse.org/legal/epl-2.0",
+            "Licensed under the Eclipse Public License 2.0.", "Licensed under the Eclipse Public License, version 2.0."],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
     "reserved": ["All rights reserved."],
 }
 
@@ -40,16 +43,35 @@ RULES = {
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
     "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]],
     "Apache-2.0": [["apache-name"], ["apache-header", "apache-terms"]],
-    "GPL-3.0": [["gpl-name"], ["gpl-grant", "gpl-hope"]],
     "CC-BY-4.0": [["cc-by"]],
     "CC-BY-SA-4.0": [["cc-by-sa"]],
     "CC-BY-NC-4.0": [["cc-by-nc"]],
+    "CC0-1.0": [["cc0"]],
+    "MPL-2.0": [["mpl"]],
+    "EPL-2.0": [["epl"]],
+    "Unlicense": [["unlicense"]],
     "proprietary": [["reserved"]],
 }
+
+# The GNU licences share their notices but for the name and the version.
+for _key, _name, _versions in (("GPL", "GNU General Public License", ("2.0", "3.0")), ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")), ("AGPL", "GNU Affero General Public License", ("3.0",))):
+    _terms = f"you can redistribute it and/or modify it under the terms of the {_name} as published by the Free Software Foundation"
+    SENTENCES[f"{_key.lower()}-terms"] = [_terms]
+    for _version in _versions:
+        _v, _id = _version.removesuffix(".0"), f"{_key}-{_version}".lower().replace(".", "-")
+        _either = [f"either version {_v} of the License, or (at your option) any later version.", f"either version {_v} of the License, or any later version."]
+        SENTENCES[f"gnu-{_v}".replace(".", "-")] = [*_either, f"version {_v} of the License.", f"version {_v}."]
+        SENTENCES[f"{_id}-grant"] = [*[f"{_terms}, {e}" for e in _either], f"{_terms}, version {_v} of the License.", f"{_terms}, version {_v}.",
+                                     _terms.replace(" as published", f" version {_v} as published")]
+        SENTENCES[f"{_id}-name"] = [f"{start} under the {_name}{mark} {_v}." for start in ("Licensed", "Released", "This work is licensed", "This project is licensed") for mark in (", version", " v")]
+        RULES[f"{_key}-{_version}"] = [[f"{_id}-name"], [f"{_id}-grant"], [f"{_key.lower()}-terms", f"gnu-{_v}".replace(".", "-")]]
+
+# The licences of an SPDX line; exceptions to them are left out.
+_SPDX = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
 # A rule that holds only where the longer one does not.
 _UNLESS = {"BSD-2-Clause": "BSD-3-Clause"}
 # Every known sentence has one of these in it.
-_TELLING = r"(?i)licen|permi|redistribut|copyright|warrant|reserved"
+_TELLING = r"(?i)licen|permi|redistribut|copyright|reserved|public domain|free software foundation|version [23]"
 _SENTENCE_END = r"(?<=[.;:!?])\s+"
 
 
@@ -65,6 +87,14 @@ def _identifiers(sentences: Column) -> Column:
     return F.filter(F.transform(plain, lambda s: known[s]), lambda name: name.isNotNull())
 
 
+def _spdx(text: Column) -> Column:
+    """Licences that SPDX lines name, without the marks for later versions."""
+    stated = F.array_join(F.regexp_extract_all(text, F.lit(_SPDX), F.lit(1)), " OR ")
+    names = F.split(F.regexp_replace(stated, r"[ \t]+WITH[ \t]+[\w.+-]+|[()]", ""), r"[ \t]+(?:AND|OR)[ \t]+")
+    plain = F.transform(names, lambda name: F.regexp_replace(name, r"(?:-only|-or-later|\+)?\.?$", ""))
+    return F.when(text.contains("SPDX-License-Identifier:"), F.filter(plain, lambda name: name != "")).otherwise(F.array().cast("array<string>"))
+
+
 def _matches(identifiers: Column, rule: list[str]) -> Column:
     return F.concat(F.lit("|"), F.array_join(identifiers, "|"), F.lit("|")).rlike(r"\|(?:[^|]+\|)*".join(["", *rule]) + r"\|")
 
@@ -75,19 +105,22 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     Sentences end at punctuation and white space. As notices are wrapped or stand on lines of their own,
     a text is read both ways: with line ends as spaces, and line by line. Null and empty texts have no licences.
+
+    Notices are known of MIT, ISC, BSD (2 and 3 clauses), Apache 2.0, GPL 2 and 3, LGPL 2.1 and 3, AGPL 3, MPL 2.0,
+    EPL 2.0, CC BY, CC BY-SA and CC BY-NC 4.0, CC0, the Unlicense and reserved rights. SPDX lines may name any licence.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     told = F.when(text.rlike(_TELLING), text).otherwise("")
     wrapped = _identifiers(F.split(told, _SENTENCE_END + r"|\n\s*\n"))
     by_line = _identifiers(F.split(told, _SENTENCE_END + r"|\n"))
-    read = docs.select("doc_id", wrapped.alias("wrapped"), by_line.alias("by_line"))
+    read = docs.select("doc_id", wrapped.alias("wrapped"), by_line.alias("by_line"), _spdx(told).alias("spdx"))
     holds = {name: F.lit(False) for name in RULES}
     for name, rules in RULES.items():
         for rule in rules:
             holds[name] = holds[name] | _matches(F.col("wrapped"), rule) | _matches(F.col("by_line"), rule)
     stated = [F.when(holds[name] & ~holds[_UNLESS[name]] if name in _UNLESS else holds[name], F.lit(name)) for name in sorted(RULES)]
     more = F.when(F.size("wrapped") > F.size("by_line"), F.col("wrapped")).otherwise(F.col("by_line"))
-    return read.select("doc_id", F.array_compact(F.array(*stated)).alias("licenses"), more.alias("sentences"))
+    return read.select("doc_id", F.array_sort(F.array_union(F.array_compact(F.array(*stated)), "spdx")).alias("licenses"), more.alias("sentences"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
