@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
@@ -25,11 +25,16 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 WINDOW = 20
-# Character classes of candidate strings, with the least bits a character that a window must have.
-_CLASSES = ((re.compile(r"[0-9A-Fa-f]+"), 3.0), (re.compile(r"[0-9A-Za-z]+"), 3.7), (re.compile(r"[0-9A-Za-z+/_=-]+"), 3.9))
-_CANDIDATE = re.compile(r"[0-9A-Za-z+/_=-]{20,}")
-# Long strings that are no secrets: words without digits, digits alone, and dashed or underscored lower-case names.
-_ALLOWED = re.compile(r"[A-Za-z+/_=-]+|[0-9+/_=-]+|[a-z]+[0-9]{0,4}(?:[_/-][a-z]*[0-9]{0,4})*|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+# Character classes of candidate strings, with the least bits a character that their best window must have, for
+# strings of at least each of _LENGTHS. About 99 of 100 random strings of that class and length have more.
+_LENGTHS = (16, 18, 20, 24, 32, 40)
+_CLASSES = ((re.compile(r"[0-9A-Fa-f]+"), (2.68, 2.78, 2.88, 3.02, 3.14, 3.26)), (re.compile(r"[0-9A-Za-z]+"), (3.32, 3.5, 3.6, 3.76, 3.86, 3.9)),
+            (re.compile(r"[0-9A-Za-z+/_=-]+"), (3.32, 3.5, 3.62, 3.76, 3.86, 3.96)))
+_CANDIDATE = re.compile(r"[0-9A-Za-z+/_=-]{16,}")
+# Long strings that are no secrets: words without digits, digits alone, names and numbers joined by dashes, underscores
+# or slashes, words and numbers run together, and UUIDs.
+_ALLOWED = re.compile(r"[A-Za-z+/_=-]+|[0-9+/_=-]+|[A-Za-z][a-z]*[0-9]{0,4}(?:[_/-][A-Za-z]?[a-z]*[0-9]{0,4})*|[A-Za-z][a-z]{2,}(?:[A-Z][a-z]{2,}|[0-9]{1,4}(?![0-9]))*|"
+                      r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 _COUNT_BITS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
@@ -66,7 +71,7 @@ def entropy_spans(text: str, known: list[Span]) -> list[Span]:
         if _ALLOWED.fullmatch(own) or ends[bisect_left(starts, m.end())] > m.start():
             continue
         least = next(bits for pattern, bits in _CLASSES if pattern.fullmatch(own))
-        if highest_entropy(own) >= least:
+        if highest_entropy(own, min(WINDOW, len(own))) >= least[bisect_right(_LENGTHS, len(own)) - 1]:
             found.append((m.start(), m.end(), "entropy"))
     return found
 
