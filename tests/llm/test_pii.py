@@ -1,5 +1,6 @@
 """All addresses, card, phone and account numbers here are made up for the tests."""
 
+import hashlib
 import random
 import re
 import time
@@ -61,3 +62,15 @@ def test_rows_of_any_kind(spark):
     got = [(r.doc_id, [tuple(s)[:3] for s in r.found]) for r in pii.find_personal_data(docs).collect()]
     assert got == [(1, [("email", 2, 11)])] * 2 + [(None, [("ip", 0, 8)]), (2, []), (3, [])]
     assert pii.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_digests_of_all_documents(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    rows = pii.document_personal_data(spark, folder).collect()
+    assert {r.doc_id for r in rows} == set(texts) and sum(r.n_card for r in rows) > 0
+    for r in rows:
+        want = plain_search(texts[r.doc_id])
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(k == kind for k, _, _ in want) for kind in PATTERNS)
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in want).encode()).hexdigest()
+        assert len(r.scores) == len([s for s in r.spans.split(",") if s])

@@ -154,7 +154,10 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    base = F.filter("found", lambda s: s["kind"].isin(*PATTERN_KINDS))
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS]
+    def of(*kinds):
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
+    base = of(*PATTERN_KINDS)
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS]
     return find_personal_data(read_table(spark, folder, "documents")).select(
         "doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"), F.col("found.score").alias("scores"))
