@@ -9,6 +9,7 @@ from trafficgeo.config import HOTSPOT_RADIUS_M, QUARTER_SEGMENTS
 from trafficgeo.functions.geometry import buffer_ring
 from trafficgeo.functions.wkt import line_wkt, polygon_wkt
 from trafficgeo.operators import traffic as tr
+from trafficgeo.operators.interval_join import covering_intervals
 from trafficgeo.sources import tables
 
 LANE_END_SAMPLES_SQL = """
@@ -21,6 +22,13 @@ SELECT lane_id, 'end', vehicle_pos, vehicle_x, vehicle_y
 FROM emission_samples JOIN e USING (lane_id) WHERE vehicle_pos = highest
 """
 
+TIME_ALIGNED_LANE_SAMPLES_SQL = """
+SELECT e.lane_id, timestep_time, vehicle_id, vehicle_speed, vehicle_CO2, interval_id, interval_begin, interval_end, lane_speed, lane_density
+FROM emission_samples e JOIN lane_intervals l
+  ON e.lane_id = l.lane_id AND interval_begin <= timestep_time AND timestep_time < interval_end
+WHERE vehicle_id >= 1
+"""
+
 
 def lane_end_samples(spark: SparkSession, folder: str, lane: str | None = None, offset: float | None = None) -> DataFrame:
     """The samples at exactly each lane's lowest and highest offset, from which lane lines are drawn.
@@ -46,3 +54,13 @@ def export_lane_shapes(spark: SparkSession, folder: str, radius: float = HOTSPOT
     ring = F.transform(buffer_ring("start.x", "start.y", "end.x", "end.y", radius, QUARTER_SEGMENTS),
                        lambda p: F.struct(F.round(p["x"], 4).alias("x"), F.round(p["y"], 4).alias("y")))
     return chords.select("lane_id", line_wkt(F.array(*ends)).alias("line_wkt"), polygon_wkt(F.array(ring)).alias("zone_wkt"))
+
+
+def time_aligned_lane_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The lane conditions that each vehicle met: its samples with the reports of their lane that cover their moment.
+
+    Reports may have any length, overlap or leave gaps. Repeated samples and re-issued reports pair each time.
+    """
+    samples = tr.valid_vehicles(tables.emissions(spark, folder)).select("lane_id", "timestep_time", "vehicle_id", "vehicle_speed", "vehicle_CO2")
+    reports = tables.lanes(spark, folder).select("lane_id", "interval_id", "interval_begin", "interval_end", "lane_speed", "lane_density")
+    return covering_intervals(samples, reports, ["lane_id"], "timestep_time", "interval_begin", "interval_end")
