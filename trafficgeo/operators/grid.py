@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficgeo.config import DEFAULT_RESOLUTION
+from trafficgeo.config import DEFAULT_RESOLUTION, materialize
 from trafficgeo.functions.geometry import segment_distance, segments
-from trafficgeo.functions.hexgrid import cell_id, cell_id_of, centre, edge_length
+from trafficgeo.functions.hexgrid import axial, cell_id, cell_id_of, centre, edge_length
 
 SQRT3 = math.sqrt(3.0)
 
@@ -52,3 +52,29 @@ def _cover(lines: DataFrame, keys: list[str], path: str, radius: float, resoluti
     cx, cy = centre(F.col("cq"), F.col("cr"), resolution)
     near = qs.filter(segment_distance(cx, cy, F.col("s.ax"), F.col("s.ay"), F.col("s.bx"), F.col("s.by")) < r)
     return near.select(*keys, cell_id_of(F.col("cq"), F.col("cr"), resolution).alias("ix")).distinct()
+
+
+# Steps in axial coordinates from a cell to itself and to the six cells that touch it.
+NEIGHBOURHOOD = [(0, 0), (1, 0), (-1, 0), (0, 1), (0, -1), (1, -1), (-1, 1)]
+
+
+def neighbourhood_scores(points: DataFrame, value: Column, x: str = "vehicle_x", y: str = "vehicle_y",
+                         resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """``ix, total, cells, z_score`` of every cell that holds points: how unusual its neighbourhood's total is.
+
+    The score is the Getis-Ord statistic: the summed totals of the cell and its neighbours, against what as many
+    cells drawn at random would have, in standard deviations. It is null where that is undefined. Points are first
+    added up by cell; each cell then passes its total to its neighbours.
+    """
+    q, r = axial(x, y, resolution)
+    located = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+    cells = materialize(points.sparkSession, located.groupBy(q.alias("q"), r.alias("r")).agg(F.sum(value).alias("total")), "cell-totals")
+    passed = F.explode(F.array(*[F.struct((F.col("q") + dq).alias("q"), (F.col("r") + dr).alias("r"), F.lit(dq == dr == 0).alias("own"))
+                                 for dq, dr in NEIGHBOURHOOD]))
+    around = cells.select("total", passed.alias("to")).groupBy("to.q", "to.r").agg(
+        F.sum("total").alias("t"), F.count(F.lit(1)).alias("k"), F.max(F.when(F.col("to.own"), F.col("total"))).alias("total"))
+    whole = cells.agg(F.struct(F.count(F.lit(1)).alias("n"), F.avg("total").alias("m"), F.stddev_pop("total").alias("s")).alias("w")).scalar()
+    n, m, s, k = F.col("w.n"), F.col("w.m"), F.col("w.s"), F.col("k")
+    spread = s * F.sqrt(F.try_divide((n * k - k * k).cast("double"), n - 1))
+    return around.filter(F.col("total").isNotNull()).withColumn("w", whole).select(
+        cell_id_of(F.col("q"), F.col("r"), resolution).alias("ix"), "total", k.cast("int").alias("cells"), F.try_divide(F.col("t") - k * m, spread).alias("z_score"))

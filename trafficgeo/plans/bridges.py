@@ -16,6 +16,7 @@ from trafficgeo.functions.geometry import path_distance, path_length, segments
 from trafficgeo.functions.projection import local_to_lonlat
 from trafficgeo.operators import grid
 from trafficgeo.operators import traffic as tr
+from trafficgeo.operators.nearest import nearest_lines
 from trafficgeo.operators.spatial_join import within_distance
 from trafficgeo.sources import tables
 from trafficgeo.sources.features import bridges as distinct_bridges
@@ -240,6 +241,12 @@ def within_distance_join(spark: SparkSession, folder: str, radius: float = BRIDG
                                                        "distance")
 
 
+def nearest_bridges(spark: SparkSession, folder: str, count: int = 3) -> DataFrame:
+    """The ``count`` bridges nearest to every vehicle position, however far away, with their distances in metres."""
+    samples = tables.emissions(spark, folder).select("timestep_time", "vehicle_id", "lane_id", "vehicle_x", "vehicle_y")
+    return nearest_lines(samples, _bridges(spark, folder), "bridge_geometry", "path", count).drop("vehicle_x", "vehicle_y")
+
+
 def bridge_vehicle_counts(spark: SparkSession, folder: str, radius: float = BRIDGE_NEAR_M) -> DataFrame:
     """Per bridge: samples (any vehicle) and distinct valid vehicles within ``radius`` metres."""
     near = _near_bridges(spark, folder, radius)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trafficgeo.config import TRIP_RESOLUTION
 from trafficgeo.functions.hexgrid import cell_id
+from trafficgeo.operators import tracks
 from trafficgeo.operators.traffic import valid_vehicles
 from trafficgeo.plans.traffic import hex_cells_sql
 from trafficgeo.sources import tables
@@ -69,3 +70,13 @@ def origin_destination_flows(spark: SparkSession, folder: str, resolution: int =
                          cell_id(F.col("d.x"), F.col("d.y"), resolution).alias("destination_ix")).agg(
         F.count(F.lit(1)).alias("trips"), F.avg(F.col("d.t").cast("double") - F.col("o.t")).alias("mean_duration"),
         F.coalesce(F.sum("co2"), F.lit(0.0)).alias("total_CO2"))
+
+
+def simplify_trajectories(spark: SparkSession, folder: str, tolerance: float = 5.0) -> DataFrame:
+    """Every vehicle's track reduced to the few points that keep its shape within ``tolerance`` metres."""
+    return tracks.simplified_tracks(tables.emissions(spark, folder), tolerance)
+
+
+def frequent_routes(spark: SparkSession, folder: str, min_vehicles: int = 3) -> DataFrame:
+    """The stretches of lanes that at least ``min_vehicles`` vehicles drove in the same order, of every length."""
+    return tracks.frequent_routes(spark, tracks.lane_sequences(tables.emissions(spark, folder)), min_vehicles)

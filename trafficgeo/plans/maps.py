@@ -14,6 +14,7 @@ from trafficgeo.config import CITY_NAME, materialize, work_dir
 from trafficgeo.functions.geometry import path_length
 from trafficgeo.functions.projection import local_to_lonlat, lonlat_to_local, lonlat_to_mercator, project_path
 from trafficgeo.operators import osm
+from trafficgeo.operators.outlines import outlines
 from trafficgeo.sources import tables
 from trafficgeo.sources.features import bridges as distinct_bridges
 from trafficgeo.sources.geojson import write_line_features
@@ -349,3 +350,8 @@ def samples_in_city_rows(spark: SparkSession, folder: str, name: str = CITY_NAME
     # written first, so that its size is known and a small index reaches the samples without a shuffle
     bands = materialize(spark, osm.edge_bands(_city_edges(spark, folder, name), [], band), "city-bands")
     return osm.locate_points(em, bands, "lon", "lat", band)
+
+
+def city_outline(spark: SparkSession, folder: str, name: str = CITY_NAME) -> DataFrame:
+    """The named city's outline as one multi-polygon in well-known text, with ordered rings and holes."""
+    return outlines(osm.city_edges(tables.osm_relations(spark, folder), tables.osm_ways(spark, folder), tables.osm_nodes(spark, folder), name))

@@ -9,7 +9,7 @@ from trafficgeo.config import VALID_MIN_ID
 from trafficgeo.functions.geometry import point
 from trafficgeo.functions.hexgrid import cell_area_km2
 from trafficgeo.functions.wkt import with_point_wkt
-from trafficgeo.operators import grid
+from trafficgeo.operators import grid, jams
 from trafficgeo.operators import traffic as tr
 from trafficgeo.schemas import POLLUTANTS
 from trafficgeo.sources import tables
@@ -508,3 +508,27 @@ SELECT vehicle_id, CAST(count(*) AS INT) AS n_points,
        min(timestep_time) AS first_time, max(timestep_time) AS last_time
 FROM d GROUP BY vehicle_id
 """
+
+
+SIGNIFICANT_EMISSION_CELLS_SQL = f"""
+WITH c AS (SELECT hq, hr, ix, sum(coalesce(vehicle_CO, 0e0) + coalesce(vehicle_CO2, 0e0) + coalesce(vehicle_HC, 0e0)
+                                  + coalesce(vehicle_NOx, 0e0) + coalesce(vehicle_PMx, 0e0)) AS emission
+           FROM {hex_cells_sql('emission_samples', axial=True)} WHERE ix IS NOT NULL GROUP BY hq, hr, ix),
+w AS (SELECT count(*) AS n, avg(emission) AS m, stddev_pop(emission) AS s FROM c),
+a AS (SELECT c.ix, c.emission, count(*) AS k, sum(o.emission) AS t
+      FROM c JOIN c o ON abs(c.hq - o.hq) <= 1 AND abs(c.hr - o.hr) <= 1 AND abs(c.hq - o.hq + c.hr - o.hr) <= 1 GROUP BY c.ix, c.emission)
+SELECT ix, emission, CAST(k AS INT) AS cells,
+       (t - k * m) / nullif(s * sqrt((n * k - k * k) / nullif(CAST(n - 1 AS DOUBLE), 0)), 0) AS z_score
+FROM a, w
+"""
+
+
+def significant_emission_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Emission per grid cell, and whether its neighbourhood emits more or less than chance would explain."""
+    emission = sum((F.coalesce(F.col(f"vehicle_{p}").cast("double"), F.lit(0.0)) for p in POLLUTANTS), F.lit(0.0))
+    return grid.neighbourhood_scores(tables.emissions(spark, folder), emission).withColumnRenamed("total", "emission")
+
+
+def traffic_jams(spark: SparkSession, folder: str, radius: float = 50.0, seconds: float = 60.0, min_vehicles: int = 3) -> DataFrame:
+    """Where and when traffic stood still: groups of vehicles standing close together in space and time."""
+    return jams.traffic_jams(tables.emissions(spark, folder), radius, seconds, min_vehicles)

@@ -85,6 +85,29 @@ def windowed_lane_emissions(spark: SparkSession, source: str, table: str, checkp
     _run(out.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
+def vehicle_trips(spark: SparkSession, source: str, table: str, checkpoint: str, gap_seconds: int = 60,
+                  max_files_per_trigger: int | None = None) -> None:
+    """Keep each vehicle's trips: a trip ends when more than ``gap_seconds`` pass before the vehicle's next row.
+
+    Trips are session windows over ``timestep_time``, kept in the stream's state store. Rows that arrive late still
+    count in their own trip, and one that closes the gap between two trips joins them. After each batch, the
+    complete trips replace the table, as a new version named by the batch id.
+    """
+    rows = file_stream(spark, source, EMISSION_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    rows = rows.filter(F.col("vehicle_id") >= VALID_MIN_ID).withColumn(
+        "event_time", F.timestamp_seconds(F.col("timestep_time").cast("double")))
+    # sessions end before their gap is over, so one microsecond more keeps rows exactly the gap apart together
+    session = F.session_window("event_time", f"{gap_seconds} seconds 1 microsecond")
+    trips = rows.groupBy("vehicle_id", session.alias("w")).agg(
+        F.min("timestep_time").alias("start_time"), F.max("timestep_time").alias("end_time"), F.count(F.lit(1)).alias("samples"),
+        F.sum("vehicle_CO2").alias("total_CO2"), F.sum("vehicle_fuel").alias("total_fuel")).drop("w")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        upsert.replace_with(batch.sparkSession, table, batch, version=batch_id + 1)
+
+    _run(trips.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+
+
 def lane_interval_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> None:
     """Merge arriving lane reports into the keyed table: new keys inserted, matched keys replaced."""
