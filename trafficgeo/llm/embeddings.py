@@ -64,17 +64,31 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, min_cosine: float =
     lists are dealt to several tasks in parts, each with each. ``n_links`` counts the other rows with a
     found cosine of at least ``min_cosine``, and ``component_id`` is the smallest ``vec_id`` reachable.
 
-    Null and all-zero vectors, those with null or non-finite components, those of another length than
-    most and those without an id have no links. An empty table gives no rows.
+    Vectors of different lengths are never linked; each length has an index of its own. Null and all-zero vectors,
+    those with null or non-finite components and those without an id have no links. An empty table gives no rows.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
                           F.when(F.col("vec_id").isNotNull(), F.col("embedding").cast("array<double>")).alias("embedding"))
     sound = rows.filter(
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0))
-    common = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    sound = sound.filter(F.size("embedding") == (common.n if common else 0))
     nodes = sound.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
     nodes = materialize(spark, nodes, "vectors")
+    counted = spark.createDataFrame([], "a long, b long, links long")
+    for row in nodes.select(F.size("embedding").alias("n")).distinct().collect():  # as a rule, one
+        counted = counted.unionByName(_links(spark, nodes.filter(F.size("embedding") == row.n), min_cosine, pivots, nearest))
+    parts = connected_components(spark, counted.select("a", "b"))
+    links = counted.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    known = (nodes.join(links, "node", "left").join(parts, "node", "left")
+             .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                     F.coalesce("component", "node").alias("component_id")))
+    return (rows.join(known, "embedding", "left")
+            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                    F.coalesce("component_id", "vec_id").alias("component_id"))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+
+
+def _links(spark: SparkSession, nodes: DataFrame, min_cosine: float, pivots: int, nearest: int) -> DataFrame:
+    """``a, b, links`` of different vectors of one length, found through an index with pivots of their own."""
     found = choose_pivots(nodes, pivots)
     nearest = min(nearest, len(found))
     pivot_table = spark.sparkContext.broadcast(found)
@@ -101,16 +115,7 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, min_cosine: float =
     counted = (dealt.select("key", "posting", "own", (F.col("own") == F.col("other")).alias("inner"), "node", "copies", "embedding", "pivots")
                .repartition("key").sortWithinPartitions("key")
                .mapInArrow(_verify(min_cosine, len(found)), "a long, b long, links long"))
-    counted = materialize(spark, counted, "vector-links")
-    parts = connected_components(spark, counted.select("a", "b"))
-    links = counted.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    known = (nodes.join(links, "node", "left").join(parts, "node", "left")
-             .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "node").alias("component_id")))
-    return (rows.join(known, "embedding", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+    return materialize(spark, counted, "vector-links")
 
 
 def _verify(min_cosine: float, pivots: int):

@@ -20,7 +20,12 @@ SENTENCES = {
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."],
-    "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
+    "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+                  # what is left of the sentence where the holder's name ends in a full stop
+                  "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
+    "apache-title": ["Apache License"],
+    "apache-date": ["Version 2.0, January 2004"],
+    "apache-full": ["Apache License, Version 2.0, January 2004"],
     "apache-header": ['Licensed under the Apache License, Version 2.0 (the "License");'],
     "apache-terms": ["you may not use this file except in compliance with the License."],
     "apache-name": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0."],
@@ -42,7 +47,7 @@ RULES = {
     "ISC": [["isc-grant"]],
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
     "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]],
-    "Apache-2.0": [["apache-name"], ["apache-header", "apache-terms"]],
+    "Apache-2.0": [["apache-name"], ["apache-full"], ["apache-title", "apache-date"], ["apache-header", "apache-terms"]],
     "CC-BY-4.0": [["cc-by"]],
     "CC-BY-SA-4.0": [["cc-by-sa"]],
     "CC-BY-NC-4.0": [["cc-by-nc"]],
@@ -53,10 +58,13 @@ RULES = {
     "proprietary": [["reserved"]],
 }
 
+# Dates under the titles of the GNU licences' full texts.
+_DATES = {"GPL-2.0": "June 1991", "GPL-3.0": "29 June 2007", "LGPL-2.1": "February 1999", "LGPL-3.0": "29 June 2007", "AGPL-3.0": "19 November 2007"}
 # The GNU licences share their notices but for the name and the version.
 for _key, _name, _versions in (("GPL", "GNU General Public License", ("2.0", "3.0")), ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")), ("AGPL", "GNU Affero General Public License", ("3.0",))):
     _terms = f"you can redistribute it and/or modify it under the terms of the {_name} as published by the Free Software Foundation"
     SENTENCES[f"{_key.lower()}-terms"] = [_terms]
+    SENTENCES[f"{_key.lower()}-title"] = [_name]
     for _version in _versions:
         _v, _id = _version.removesuffix(".0"), f"{_key}-{_version}".lower().replace(".", "-")
         _either = [f"either version {_v} of the License, or (at your option) any later version.", f"either version {_v} of the License, or any later version."]
@@ -64,12 +72,20 @@ for _key, _name, _versions in (("GPL", "GNU General Public License", ("2.0", "3.
         SENTENCES[f"{_id}-grant"] = [*[f"{_terms}, {e}" for e in _either], f"{_terms}, version {_v} of the License.", f"{_terms}, version {_v}.",
                                      _terms.replace(" as published", f" version {_v} as published")]
         SENTENCES[f"{_id}-name"] = [f"{start} under the {_name}{mark} {_v}." for start in ("Licensed", "Released", "This work is licensed", "This project is licensed") for mark in (", version", " v")]
-        RULES[f"{_key}-{_version}"] = [[f"{_id}-name"], [f"{_id}-grant"], [f"{_key.lower()}-terms", f"gnu-{_v}".replace(".", "-")]]
+        _date = f"version-{_DATES[f'{_key}-{_version}']}".lower().replace(" ", "-")
+        SENTENCES[_date] = [f"Version {_v}, {_DATES[f'{_key}-{_version}']}"]
+        SENTENCES[f"{_id}-full"] = [f"{_name}, Version {_v}, {_DATES[f'{_key}-{_version}']}"]
+        RULES[f"{_key}-{_version}"] = [[f"{_id}-name"], [f"{_id}-full"], [f"{_key.lower()}-title", _date], [f"{_id}-grant"], [f"{_key.lower()}-terms", f"gnu-{_v}".replace(".", "-")]]
 
 # The licences of an SPDX line; exceptions to them are left out.
 _SPDX = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
+# Stated where no licence is.
+_RESERVED = "proprietary"
 # A rule that holds only where the longer one does not.
 _UNLESS = {"BSD-2-Clause": "BSD-3-Clause"}
+# The holder that the third clause of the BSD licence names is free.
+_HOLDER = r"^neither the name of .+ nor the names of (?:its|their|the) contributors may"
+_ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors may"
 # Every known sentence has one of these in it.
 _TELLING = r"(?i)licen|permi|redistribut|copyright|reserved|public domain|free software foundation|version [23]"
 _SENTENCE_END = r"(?<=[.;:!?])\s+"
@@ -84,7 +100,7 @@ def _identifiers(sentences: Column) -> Column:
     known = F.create_map(*[F.lit(x) for x in chain.from_iterable((_normal(s), name) for name, same in SENTENCES.items() for s in same)])
     telling = F.filter(sentences, lambda s: s.rlike(_TELLING))
     plain = F.transform(telling, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    return F.filter(F.transform(plain, lambda s: known[s]), lambda name: name.isNotNull())
+    return F.filter(F.transform(plain, lambda s: known[F.regexp_replace(s, _HOLDER, _ANY_HOLDER)]), lambda name: name.isNotNull())
 
 
 def _spdx(text: Column) -> Column:
@@ -96,7 +112,11 @@ def _spdx(text: Column) -> Column:
 
 
 def _matches(identifiers: Column, rule: list[str]) -> Column:
-    return F.concat(F.lit("|"), F.array_join(identifiers, "|"), F.lit("|")).rlike(r"\|(?:[^|]+\|)*".join(["", *rule]) + r"\|")
+    """The identifiers hold the rule's in its order: one pass counts how many of them have been met."""
+    if len(rule) == 1:
+        return F.array_contains(identifiers, rule[0])
+    wanted = F.array(*map(F.lit, rule))
+    return F.aggregate(identifiers, F.lit(0), lambda met, name: F.when(name == F.get(wanted, met), met + 1).otherwise(met)) == len(rule)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -107,7 +127,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     a text is read both ways: with line ends as spaces, and line by line. Null and empty texts have no licences.
 
     Notices are known of MIT, ISC, BSD (2 and 3 clauses), Apache 2.0, GPL 2 and 3, LGPL 2.1 and 3, AGPL 3, MPL 2.0,
-    EPL 2.0, CC BY, CC BY-SA and CC BY-NC 4.0, CC0, the Unlicense and reserved rights. SPDX lines may name any licence.
+    EPL 2.0, CC BY, CC BY-SA and CC BY-NC 4.0, CC0, the Unlicense and reserved rights, which count where no licence is
+    stated. The full texts of Apache and the GNU licences are known by their titles. SPDX lines may name any licence.
+    Repeated rows are read each, and an empty table gives no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     told = F.when(text.rlike(_TELLING), text).otherwise("")
@@ -118,9 +140,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     for name, rules in RULES.items():
         for rule in rules:
             holds[name] = holds[name] | _matches(F.col("wrapped"), rule) | _matches(F.col("by_line"), rule)
-    stated = [F.when(holds[name] & ~holds[_UNLESS[name]] if name in _UNLESS else holds[name], F.lit(name)) for name in sorted(RULES)]
+    stated = [F.when(holds[name] & ~holds[_UNLESS[name]] if name in _UNLESS else holds[name], F.lit(name)) for name in sorted(RULES) if name != _RESERVED]
     more = F.when(F.size("wrapped") > F.size("by_line"), F.col("wrapped")).otherwise(F.col("by_line"))
-    return read.select("doc_id", F.array_sort(F.array_union(F.array_compact(F.array(*stated)), "spdx")).alias("licenses"), more.alias("sentences"))
+    read = read.select("doc_id", F.array_sort(F.array_union(F.array_compact(F.array(*stated)), "spdx")).alias("licenses"), more.alias("sentences"), holds[_RESERVED].alias("reserved"))
+    # licences, too, begin with reserved rights
+    only_reserved = F.col("reserved") & (F.size("licenses") == 0)
+    return read.select("doc_id", F.when(only_reserved, F.array(F.lit(_RESERVED))).otherwise(F.col("licenses")).alias("licenses"), "sentences")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ _CLASSES = ((re.compile(r"[0-9A-Fa-f]+"), (2.68, 2.78, 2.88, 3.02, 3.14, 3.26)),
 _CANDIDATE = re.compile(r"[0-9A-Za-z+/_=-]{16,}")
 # Long strings that are no secrets: words without digits, digits alone, names and numbers joined by dashes, underscores
 # or slashes, words and numbers run together, and UUIDs.
-_ALLOWED = re.compile(r"[A-Za-z+/_=-]+|[0-9+/_=-]+|[A-Za-z][a-z]*[0-9]{0,4}(?:[_/-][A-Za-z]?[a-z]*[0-9]{0,4})*|[A-Za-z][a-z]{2,}(?:[A-Z][a-z]{2,}|[0-9]{1,4}(?![0-9]))*|"
+_ALLOWED = re.compile(r"[A-Za-z+/_=-]+|[0-9+/_=-]+|[A-Za-z][a-z]*[0-9]{0,4}(?:[_/-][A-Z]?[a-z]*[0-9]{0,4})*|[A-Za-z][a-z]{2,}(?:[A-Z][a-z]{2,}|[0-9]{1,4}(?![0-9]))*|"
                       r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 _COUNT_BITS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
