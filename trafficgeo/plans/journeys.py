@@ -43,11 +43,10 @@ GROUP BY o.ix, d.ix
 def lane_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle's visits to lanes in order, with times, samples, CO2 and the longest wait on each.
 
-    A visit is an unbroken run of a vehicle's samples on one lane; repeated rows count once. The samples
-    are shuffled by vehicle once: removing repeats, ordering and grouping all keep that partitioning.
+    A visit is an unbroken run of a vehicle's samples on one lane; repeated rows count once. They are removed before
+    the samples are dealt out by vehicle, so that many copies of a row are no one task's job.
     """
-    rows = valid_vehicles(tables.emissions(spark, folder)).filter(F.col("lane_id").isNotNull())
-    rows = rows.repartition("vehicle_id").distinct()
+    rows = valid_vehicles(tables.emissions(spark, folder)).filter(F.col("lane_id").isNotNull()).distinct()
     in_order = Window.partitionBy("vehicle_id").orderBy("timestep_time", "lane_id")
     starts = F.when(F.lag("lane_id").over(in_order) == F.col("lane_id"), 0).otherwise(1)
     visits = rows.withColumn("starts", starts).withColumn("visit", F.sum("starts").over(in_order).cast("int"))
