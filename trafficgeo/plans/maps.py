@@ -14,6 +14,7 @@ from trafficgeo.config import CITY_NAME, materialize, work_dir
 from trafficgeo.functions.geometry import path_length
 from trafficgeo.functions.projection import local_to_lonlat, lonlat_to_local, lonlat_to_mercator, project_path
 from trafficgeo.operators import osm
+from trafficgeo.operators.exposure import emissions_near
 from trafficgeo.operators.outlines import outlines
 from trafficgeo.sources import tables
 from trafficgeo.sources.features import bridges as distinct_bridges
@@ -355,3 +356,38 @@ def samples_in_city_rows(spark: SparkSession, folder: str, name: str = CITY_NAME
 def city_outline(spark: SparkSession, folder: str, name: str = CITY_NAME) -> DataFrame:
     """The named city's outline as one multi-polygon in well-known text, with ordered rings and holes."""
     return outlines(osm.city_edges(tables.osm_relations(spark, folder), tables.osm_ways(spark, folder), tables.osm_nodes(spark, folder), name))
+
+
+BUILDING_EXPOSURE_SQL = """
+WITH b AS (SELECT way_id, node_ids, list_filter(tags, lambda t: t.key = 'building')[1].value AS building FROM osm_ways
+           WHERE len(node_ids) >= 4 AND node_ids[1] = node_ids[-1] AND len(list_filter(tags, lambda t: t.key = 'building')) > 0),
+e AS (SELECT way_id, building, unnest(node_ids) AS node_id, generate_subscripts(node_ids, 1) AS spot FROM b),
+v AS (SELECT way_id, building, spot, radians(lon - 21.1375e0) * 6371008.8e0 * cos(radians(45.2625e0)) AS x,
+             radians(lat - 45.2625e0) * 6371008.8e0 AS y FROM e LEFT JOIN osm_nodes USING (node_id)),
+w AS (SELECT * FROM v WHERE way_id NOT IN (SELECT way_id FROM v WHERE x IS NULL)),
+s AS (SELECT way_id, x AS ax, y AS ay, lead(x) OVER o - x AS dx, lead(y) OVER o - y AS dy FROM w WINDOW o AS (PARTITION BY way_id ORDER BY spot) QUALIFY dx IS NOT NULL),
+m AS (SELECT row_number() OVER () AS n, vehicle_id, vehicle_x AS px, vehicle_y AS py, vehicle_NOx, vehicle_PMx, vehicle_noise FROM emission_samples),
+d AS (SELECT way_id, n, coalesce(greatest(0, least(1, ((px - ax) * dx + (py - ay) * dy) / nullif(dx * dx + dy * dy, 0))), 0) AS t, px, py, ax, ay, dx, dy
+      FROM m JOIN s ON px BETWEEN least(ax, ax + dx) - 100 AND greatest(ax, ax + dx) + 100 AND py BETWEEN least(ay, ay + dy) - 100 AND greatest(ay, ay + dy) + 100),
+near AS (SELECT DISTINCT way_id, n FROM d WHERE sqrt((px - ax - t * dx) ** 2 + (py - ay - t * dy) ** 2) < 100)
+SELECT k.way_id, k.building, count(m.n) AS samples, count(DISTINCT vehicle_id) FILTER (WHERE vehicle_id >= 1) AS vehicles,
+       coalesce(sum(vehicle_NOx), 0) AS total_NOx, coalesce(sum(vehicle_PMx), 0) AS total_PMx,
+       10 * log10(avg(10e0 ** (vehicle_noise / 10e0))) AS noise_db
+FROM (SELECT DISTINCT way_id, building FROM w) k LEFT JOIN near USING (way_id) LEFT JOIN m USING (n) GROUP BY k.way_id, k.building
+"""
+
+
+def building_exposure(spark: SparkSession, folder: str, radius: float = 100.0) -> DataFrame:
+    """Which buildings stand in polluted and noisy air: what vehicles emit less than ``radius`` metres from each outline.
+
+    A building is a closed way with a ``building`` tag, of at least four entries with all their nodes. Those without
+    traffic nearby are listed too.
+    """
+    ways = tables.osm_ways(spark, folder).withColumn("building", osm.tag(F.col("tags"), "building"))
+    ways = ways.filter(F.col("building").isNotNull() & (F.size("node_ids") >= 4) & (F.col("node_ids")[0] == F.element_at("node_ids", -1)))
+    lines = osm.assemble_ways(ways, tables.osm_nodes(spark, folder)).select("way_id", project_path(F.col("path")).alias("path"))
+    lines = materialize(spark, lines.join(ways.select("way_id", "building"), "way_id"), "buildings")
+    near = emissions_near(tables.emissions(spark, folder), lines.select("way_id", "path"), radius)
+    return lines.join(near, "way_id", "left").select(
+        "way_id", "building", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("samples", "vehicles")],
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("total_NOx", "total_PMx")], "noise_db")
