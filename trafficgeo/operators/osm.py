@@ -163,6 +163,38 @@ def locate_points(points: DataFrame, bands: DataFrame, x: str, y: str, band: flo
             .drop("_band", "edges", "_on", "_in"))
 
 
+def area_cells(edges: DataFrame, cell: float) -> DataFrame:
+    """``cx, cy, edges``: the square cells that the area of ``edges`` covers or that an edge may pass through.
+
+    ``edges`` is null for a cell that lies wholly inside, and else holds what a ray to the right of it may cross.
+    """
+    c = float(cell)
+    spread = edges.select(_edge_struct(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")).alias("e"),
+                          F.explode(F.sequence(F.floor(F.least("y1", "y2") / c), F.floor(F.greatest("y1", "y2") / c))).alias("cy"))
+    rows = spread.groupBy("cy").agg(F.collect_list("e").alias("row"), F.min(F.least("e.ax", "e.bx")).alias("x0"), F.max(F.greatest("e.ax", "e.bx")).alias("x1"))
+    cells = rows.withColumn("cx", F.explode(F.sequence(F.floor(F.col("x0") / c), F.floor(F.col("x1") / c))))
+    ahead = cells.withColumn("edges", F.filter("row", lambda e: F.floor(F.greatest(e["ax"], e["bx"]) / c) >= F.col("cx")))
+    crossed = F.exists("edges", lambda e: F.floor(F.least(e["ax"], e["bx"]) / c) <= F.col("cx"))
+    x, y = (F.col("cx") + 0.5) * c, (F.col("cy") + 0.5) * c
+    inside = F.size(F.filter("edges", lambda e: crosses_ray_right(x, y, e))) % 2 == 1
+    return (ahead.withColumn("crossed", crossed).filter(F.col("crossed") | inside)
+            .select("cx", "cy", F.when(F.col("crossed"), F.col("edges")).alias("edges")))
+
+
+def locate_in_cells(points: DataFrame, cells: DataFrame, x: str, y: str, cell: float) -> DataFrame:
+    """Like :func:`locate_points`, by the cells of :func:`area_cells`: only points near an edge are tested against any."""
+    c, px, py = float(cell), F.col(x), F.col(y)
+    placed = points.withColumn("_cx", F.floor(px / c)).withColumn("_cy", F.floor(py / c))
+    index = cells.select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), F.col("edges").alias("_edges"), F.lit(True).alias("_met"))
+    joined = placed.join(index, ["_cx", "_cy"], "left")
+    known, whole = px.isNotNull() & py.isNotNull(), F.col("_met") & F.col("_edges").isNull()
+    near = F.coalesce("_edges", F.array())
+    inside = F.size(F.filter(near, lambda e: crosses_ray_right(px, py, e))) % 2 == 1
+    tested = joined.withColumn("_on", F.exists(near, lambda e: point_on_edge(px, py, e))).withColumn("_in", F.coalesce(whole, F.lit(False)) | inside)
+    return (tested.withColumn("contains", F.when(known, F.col("_in") & ~F.col("_on")))
+            .withColumn("intersects", F.when(known, F.col("_in") | F.col("_on"))).drop("_cx", "_cy", "_edges", "_met", "_on", "_in"))
+
+
 def lines_meeting_area(lines: DataFrame, key: str, path: str, edges: DataFrame, band: float) -> DataFrame:
     """Keys of lines (``struct<lon, lat>`` paths) that touch, cross or lie inside the area of ``edges``.
 

@@ -349,8 +349,8 @@ def samples_in_city_rows(spark: SparkSession, folder: str, name: str = CITY_NAME
     lon, lat = local_to_lonlat(F.col("vehicle_x"), F.col("vehicle_y"))
     em = em.withColumn("lon", lon).withColumn("lat", lat)
     # written first, so that its size is known and a small index reaches the samples without a shuffle
-    bands = materialize(spark, osm.edge_bands(_city_edges(spark, folder, name), [], band), "city-bands")
-    return osm.locate_points(em, bands, "lon", "lat", band)
+    cells = materialize(spark, osm.area_cells(_city_edges(spark, folder, name), band), "city-cells")
+    return osm.locate_in_cells(em, cells, "lon", "lat", band)
 
 
 def city_outline(spark: SparkSession, folder: str, name: str = CITY_NAME) -> DataFrame:
