@@ -58,7 +58,7 @@ class FactorizationMachine:
     def fit(cls, doc: np.ndarray, term: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
         """Learn from distinct pairs of text and term and a label of 0 or 1 for each text.
 
-        The terms that tell the labels apart best get weights; the rest are noise to the model.
+        At most ``MAX_TERMS`` terms, those that tell the labels apart best, get weights; the rest are noise to the model.
         """
         n, rate = len(labels), (labels.sum() + 1) / (len(labels) + 20)  # one in twenty, where little is known
         count = np.bincount(term, minlength=1 << TERM_BITS)
