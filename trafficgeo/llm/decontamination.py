@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ MAX_BITS = 16
 _ITEMS_PER_PASS = 10_000
 _FILTER_BITS = 20
 _WINDOWS = 4096
+_PAIRS = 1 << 22
 
 
 def simhashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -35,9 +37,10 @@ def similarity(a: Counter, b: Counter) -> float:
 
 
 class PassageIndex:
-    """Benchmark items by number of words, with their fingerprints cut into blocks of bits.
+    """Benchmark items by number of words, with an index of the blocks of bits of their fingerprints.
 
-    With one block more than ``max_bits``, fingerprints within that distance agree on at least one block.
+    With one block more than ``max_bits``, fingerprints within that distance agree on at least one block. For each
+    value of a block, the index holds the set of items that have it, one bit an item.
     """
 
     def __init__(self, items: list[tuple[object, str]], shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS):
@@ -45,6 +48,7 @@ class PassageIndex:
         edges = np.linspace(0, 64, max_bits + 2).round().astype(int).tolist()
         self.blocks = [(np.uint64(a), np.uint64((1 << (b - a)) - 1)) for a, b in zip(edges, edges[1:], strict=False)]
         self.by_size: dict[int, tuple[list[object], np.ndarray, list[Counter]]] = {}
+        self.holders: dict[int, list[np.ndarray]] = {}
         sized: dict[int, list] = {}
         known: list[np.ndarray] = []
         sizes: list[np.ndarray] = []
@@ -60,12 +64,20 @@ class PassageIndex:
         for size, rows in sized.items():
             ids, prints, grams = zip(*rows, strict=True)
             self.by_size[size] = (list(ids), np.array(prints, np.uint64), list(grams))
+            self.holders[size] = [self._sets(self.by_size[size][1], *block) for block in self.blocks]
         grams = np.concatenate(known) if known else np.zeros(0, np.uint64)
         order = np.argsort(grams, kind="stable")
         self.grams, self.sizes = grams[order], (np.concatenate(sizes) if sizes else np.zeros(0, np.int64))[order]
         self.seen = np.zeros(1 << _FILTER_BITS, bool)
         self.seen[grams >> np.uint64(64 - _FILTER_BITS)] = True
 
+    @staticmethod
+    def _sets(prints: np.ndarray, shift: np.uint64, mask: np.uint64) -> np.ndarray:
+        """For each value of a block, the items that have it, as a row of bits."""
+        found = np.zeros((int(mask) + 1, len(prints)), bool)
+        found[(prints >> shift) & mask, np.arange(len(prints))] = True
+        return np.packbits(found, axis=1)
+
     def known(self, grams: np.ndarray) -> np.ndarray:
         """Positions of the shingles that some item has."""
         maybe = np.flatnonzero(self.seen[grams >> np.uint64(64 - _FILTER_BITS)])
@@ -75,12 +87,17 @@ class PassageIndex:
     def candidates(self, size: int, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Windows and items of one size whose fingerprints share a block and lie within the distance."""
         items = self.by_size[size][1]
-        mates = np.zeros((len(prints), len(items)), bool)
-        for shift, mask in self.blocks:
-            mates |= ((prints >> shift) & mask)[:, None] == ((items >> shift) & mask)[None, :]
-        p, q = np.nonzero(mates)
-        near = np.bitwise_count(prints[p] ^ items[q]) <= self.max_bits
-        return p[near], q[near]
+        found = []
+        step = max(1, _PAIRS // len(items))
+        for at in range(0, len(prints), step):
+            own = prints[at : at + step]
+            mates = np.zeros((len(own), -(-len(items) // 8)), np.uint8)
+            for (shift, mask), sets in zip(self.blocks, self.holders[size], strict=True):
+                mates |= sets[(own >> shift) & mask]
+            p, q = np.nonzero(np.unpackbits(mates, axis=1, count=len(items)))
+            near = np.bitwise_count(own[p] ^ items[q]) <= self.max_bits
+            found.append((at + p[near], q[near]))
+        return np.concatenate([p for p, _ in found]), np.concatenate([q for _, q in found])
 
     def passages(self, words: np.ndarray, min_similarity: float) -> dict[object, tuple[float, int, int]]:
         """Items found in one document's words, each with its best similarity, first word and size."""
@@ -115,21 +132,32 @@ class PassageIndex:
         return best
 
 
-def _search(index, min_similarity: float, item_type: pa.DataType):
+def _held(items: PassageIndex, texts: pa.Array, min_similarity: float) -> Iterator[tuple[int, dict[object, tuple[float, int, int]]]]:
+    """Positions of the texts that hold items, each with its items."""
+    for at, words, _, firsts in hashed_words(texts):
+        hit = np.zeros(len(firsts) - 1, bool)
+        for length in {items.shingle_words, *(s for s in items.by_size if s < items.shingle_words)}:
+            grams, spots = shingles(words, firsts, length)
+            hit[np.searchsorted(firsts, spots[items.known(grams)], "right") - 1] = True
+        for k in np.flatnonzero(hit):
+            found = items.passages(words[firsts[k] : firsts[k + 1]], min_similarity)
+            if found:
+                yield at + int(k), found
+
+
+def _indexes(spark: SparkSession, benchmark: DataFrame, shingle_words: int, max_bits: int) -> Iterator[Broadcast]:
+    """The benchmark's items in broadcast indexes of a bounded number of items each."""
+    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).filter("text is not null").distinct()
+    passes = -(-items.count() // _ITEMS_PER_PASS)
+    for k in range(passes):
+        chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
+        yield spark.sparkContext.broadcast(PassageIndex([tuple(r) for r in chosen.collect()], shingle_words, max_bits))
+
+
+def _search(index: Broadcast, min_similarity: float, item_type: pa.DataType):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = index.value
-        short = [s for s in items.by_size if s < items.shingle_words]
         for batch in batches:
-            found = []
-            for at, words, _, firsts in hashed_words(batch["text"]):
-                hit = np.zeros(len(firsts) - 1, bool)
-                for length in {items.shingle_words, *short}:
-                    grams, spots = shingles(words, firsts, length)
-                    hit[np.searchsorted(firsts, spots[items.known(grams)], "right") - 1] = True
-                for k in np.flatnonzero(hit):
-                    own = words[firsts[k] : firsts[k + 1]]
-                    doc_id = batch["doc_id"][at + int(k)].as_py()
-                    found += [(doc_id, item, *best) for item, best in items.passages(own, min_similarity).items()]
+            found = [(batch["doc_id"][k].as_py(), item, *best) for k, held in _held(index.value, batch["text"], min_similarity) for item, best in held.items()]
             if found:
                 ids, item, alike, start, size = zip(*found, strict=True)
                 yield pa.record_batch({"doc_id": pa.array(ids, pa.int64()), "item_id": pa.array(item, item_type), "similarity": pa.array(alike, pa.float64()),
@@ -138,6 +166,16 @@ def _search(index, min_similarity: float, item_type: pa.DataType):
     return run
 
 
+def _clean_rows(index: Broadcast, min_similarity: float):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(batch.num_rows, bool)
+            clean[[k for k, _ in _held(index.value, batch["text"].cast(pa.string()), min_similarity)]] = False
+            yield batch.filter(pa.array(clean))
+
+    return run
+
+
 def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY,
                   shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Benchmark items that documents hold: ``doc_id, item_id, similarity, first_word, n_words``.
@@ -150,27 +188,26 @@ def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, mi
     The benchmark is read in passes of a bounded number of items, and each pass goes over all documents.
     Null and empty texts hold nothing, and null or empty items are found nowhere.
     """
-    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).filter("text is not null").distinct()
-    schema = f"doc_id long, item_id {items.schema['item_id'].dataType.simpleString()}, similarity double, first_word long, n_words long"
-    item_type = items.select("item_id").limit(0).toArrow().schema.field(0).type
-    passes = -(-items.count() // _ITEMS_PER_PASS)
+    ids = benchmark.select("item_id")
+    schema = f"doc_id long, item_id {ids.schema['item_id'].dataType.simpleString()}, similarity double, first_word long, n_words long"
+    item_type = ids.limit(0).toArrow().schema.field(0).type
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     found = spark.createDataFrame([], schema)
-    for k in range(passes):
-        chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
-        index = PassageIndex([tuple(r) for r in chosen.collect()], shingle_words, max_bits)
-        found = found.unionByName(texts.mapInArrow(_search(spark.sparkContext.broadcast(index), min_similarity, item_type), schema))
+    for index in _indexes(spark, benchmark, shingle_words, max_bits):
+        found = found.unionByName(texts.mapInArrow(_search(index, min_similarity, item_type), schema))
     return found
 
 
-def without_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def without_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY,
+                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with their columns.
 
-    Texts are told apart by their hash, so rows without an id or with a repeated one are judged by their own.
+    Each row is judged by its own text, so rows without an id or with a repeated one are no exception, and
+    no row is shuffled.
     """
-    text = F.col("text").cast("string")
-    found = find_passages(spark, docs.select(F.xxhash64(text).alias("doc_id"), "text"), benchmark, **options)
-    return docs.join(found.select(F.col("doc_id").alias("_hash")).distinct(), F.xxhash64(text) == F.col("_hash"), "left_anti")
+    for index in _indexes(spark, benchmark, shingle_words, max_bits):
+        docs = docs.mapInArrow(_clean_rows(index, min_similarity), docs.schema)
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from trafficgeo.sources.tables import read_table
 MIN_TOKENS = 5
 MIN_CONTEXTS = 3
 MIN_CONTEXT_SHARE = 0.5
+_MORE_FREQUENT = 2  # a context with this many times the texts of another may be that of the original
 _LEADING_TOKENS = 3
 _SEGMENTS = 3
 _FREE_SEGMENT_TOKENS = 8  # shorter lines of a template must agree in every word
@@ -39,14 +40,34 @@ def _line_keys(line: Column) -> Column:
     return F.transform(F.array(tokens), keyed)[0]
 
 
+def _contexts(found: DataFrame) -> DataFrame:
+    """The contexts of each template, with the number of different texts in each."""
+    return found.select("key", "first", "final", "text").distinct().groupBy("key", "first", "final").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _recurring_beside_copies(spark: SparkSession, contexts: DataFrame, min_contexts: int, min_share: float) -> DataFrame:
+    """The ``key`` of templates that recur once the contexts of near copies are taken away."""
+    contexts = marked = materialize(spark, contexts, "template-contexts")
+    for side in ("first", "final"):
+        most = contexts.groupBy(F.col("key").alias("_key"), F.col(side).alias("_side")).agg(F.max("n").alias(f"most_{side}"))
+        marked = marked.join(most, (F.col("key") == F.col("_key")) & F.col(side).eqNullSafe(F.col("_side"))).drop("_key", "_side")
+    copied = F.greatest("most_first", "most_final") >= _MORE_FREQUENT * F.col("n")
+    left = marked.groupBy("key").agg(F.count_if(~copied).alias("others"), F.count_if(copied).alias("copied"))
+    return left.filter((F.col("others") >= min_contexts) & (F.col("others") >= min_share * F.col("copied"))).select("key")
+
+
 def recurring_lines(spark: SparkSession, docs: DataFrame, min_contexts: int = MIN_CONTEXTS, min_context_share: float = MIN_CONTEXT_SHARE) -> DataFrame:
     """``doc_id, dropped``: the hashes of each document's lines whose template recurs across documents.
 
     Copies of one document are no recurrence: they share their other lines too. So a template counts the
     contexts it appears in, the first and the last of its document's other line paths in the order of
     their hashes. It recurs if it has at least ``min_contexts`` of them and at least ``min_context_share``
-    as many as different texts: equal texts, and repeats within one, count once. Documents without such lines,
-    or without an id, are left out.
+    as many as different texts: equal texts, and repeats within one, count once.
+
+    A large group of near copies adds many texts but few contexts. Where that keeps a template below the share,
+    contexts that have the first or the last path of a much more frequent one are taken for near copies of it.
+    The template recurs if at least ``min_contexts`` others are left, and at least ``min_context_share`` as many
+    as were taken away. Documents without recurring lines, or without an id, are left out.
     """
     lines = F.transform(F.split("text", "\n"), _line_keys)
     keyed = docs.select("doc_id", F.col("text").cast("string").alias("text")).select("doc_id", F.xxhash64("text").alias("text"), lines.alias("lines"))
@@ -56,13 +77,17 @@ def recurring_lines(spark: SparkSession, docs: DataFrame, min_contexts: int = MI
     first = F.when(F.col("paths")[0] != F.col("line.path"), F.col("paths")[0]).otherwise(F.get("paths", F.lit(1)))
     final = F.element_at("paths", -1)
     final = F.when(final != F.col("line.path"), final).otherwise(F.get("paths", F.size("paths") - 2))
-    found = found.select("doc_id", "text", "line.line", F.xxhash64(first, final).alias("context"), F.explode("line.keys").alias("key"))
+    found = found.select("doc_id", "text", "line.line", first.alias("first"), final.alias("final"), F.explode("line.keys").alias("key"))
     found = materialize(spark, found, "line-keys")
-    contexts = found.select("key", "context", "text").distinct().groupBy("key", "context").agg(F.count(F.lit(1)).alias("n"))
-    recurring = (contexts.groupBy("key").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("n"))
-                 .filter((F.col("contexts") >= min_contexts) & (F.col("contexts") >= min_context_share * F.col("n"))))
+    counted = (_contexts(found).groupBy("key").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("n"))
+               .filter(F.col("contexts") >= min_contexts))
+    counted = materialize(spark, counted.select("key", (F.col("contexts") >= min_context_share * F.col("n")).alias("recurs")), "line-templates")
+    # the few templates in question are a table of their own, which Spark can broadcast by its size
+    copied = materialize(spark, counted.filter("NOT recurs").select("key"), "copied-templates")
+    beside_copies = _recurring_beside_copies(spark, _contexts(found.join(copied, "key", "left_semi")), min_contexts, min_context_share)
+    recurring = counted.filter("recurs").select("key").unionByName(beside_copies)
     # a document's own lines bound the list
-    return (found.filter("doc_id IS NOT NULL").join(recurring.select("key"), "key", "left_semi")
+    return (found.filter("doc_id IS NOT NULL").join(recurring, "key", "left_semi")
             .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
 
 
