@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficgeo.config import materialize
+from trafficgeo.config import materialize, remove_tables, written_tables
 from trafficgeo.llm import decontamination, line_dedup, packing, simhash, toxicity
 from trafficgeo.sources.tables import read_table
 
@@ -52,8 +52,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to ``documents``; each stage's result is written and read back by the next."""
-    docs = read_table(spark, folder, "documents")
+    """Apply all stages to ``documents``; each stage's result is written and read back by the next.
+
+    Once a stage's result is written, the tables that led to it are removed.
+    """
+    docs, previous = read_table(spark, folder, "documents"), []
     for name, stage in STAGES:
-        docs = materialize(spark, stage(spark, docs, folder), f"stage-{name}")
+        with written_tables() as written:
+            docs = materialize(spark, stage(spark, docs, folder), f"stage-{name}")
+        *finished, result = written
+        remove_tables(spark, previous + finished)
+        previous = [result]
     return docs

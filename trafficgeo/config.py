@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,15 +48,20 @@ QUARTER_SEGMENTS = 8
 COS_ORIGIN_LAT = math.cos(math.radians(ORIGIN_LAT))
 
 
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the driver and all executors share for tables written between steps.
 
-    It is the session's ``spark.checkpoint.dir``, else the context's checkpoint folder, else a folder
-    in the warehouse, which a cluster shares as well.
+    It is the session's ``spark.checkpoint.dir``, else the context's checkpoint folder. Only a session without
+    other machines falls back to a folder in its warehouse; on a cluster, one of the two must be set.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
@@ -71,9 +80,29 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(spark, name)
     df.write.parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def written_tables() -> Iterator[list[str]]:
+    """The folders that ``materialize`` writes inside the block, in their order."""
+    token = _written.set([])
+    try:
+        yield _written.get()
+    finally:
+        _written.reset(token)
+
+
+def remove_tables(spark: SparkSession, written: Iterable[str]) -> None:
+    """Delete tables listed by ``written_tables``, once nothing reads them any more."""
+    sc = spark.sparkContext
+    for folder in written:
+        path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def recommended_settings(cores: int, shuffle_partition_mb: int = 256, total_shuffle_gb: float | None = None) -> dict:
     """Session settings the analyses are designed for.
 
