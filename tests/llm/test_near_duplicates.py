@@ -110,3 +110,29 @@ def test_rows_without_an_id_and_repeated_rows(spark):
     vectors = spark.createDataFrame([(None, [1.0, 2.0]), (3, [1.0, 2.0]), (3, [1.0, 2.0]), (4, [1.0, 2.01])], "vec_id long, embedding array<double>")
     links = [tuple(r) for r in embeddings.near_duplicates(spark, vectors).collect()]
     assert sorted(links, key=str) == sorted([(None, 0, None, True), (3, 2, 3, True), (3, 2, 3, True), (4, 2, 3, False)], key=str)
+
+
+def test_large_groups_of_fingerprints_in_parts_miss_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "_PART_ROWS", 5)
+    base = [f"w{i}" for i in range(300)]
+    texts = [" ".join(base[:k] + ["changed"] + base[k + 1:]) for k in range(0, 300, 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in simhash.near_duplicates(spark, docs).collect()}
+    prints = {k: r.fingerprint & (1 << 64) - 1 for k, r in found.items()}
+    assert len(set(prints.values())) > 30
+    links = [(a, b) for a in prints for b in prints if a < b and (prints[a] ^ prints[b]).bit_count() <= 4]
+    assert {k: r.component_id for k, r in found.items()} == smallest_reachable(prints, links)
+
+
+def test_more_vectors_get_more_pivots_and_keep_their_links(spark):
+    counts = [embeddings.pivot_count(n) for n in (0, 10**6, 10**8, 10**12)]
+    assert counts == sorted(counts) and counts[0] == embeddings.MIN_PIVOTS < counts[2] < counts[3] == embeddings.MAX_PIVOTS
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(1500, 48))
+    rows = np.concatenate((base, base[:500] + rng.normal(size=(500, 48)) * 0.4))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    alike = int((unit @ unit.T >= 0.9).sum()) - len(rows)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    for pivots in (embeddings.MIN_PIVOTS, 1024):
+        links = embeddings.near_duplicates(spark, vectors, pivots=pivots).agg({"n_links": "sum"}).first()[0]
+        assert 0.9 * alike <= links <= alike

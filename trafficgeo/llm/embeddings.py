@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import combinations
 
@@ -12,13 +13,12 @@ from pyspark.sql import functions as F
 
 from trafficgeo.config import materialize
 from trafficgeo.llm.components import spanning_links
-from trafficgeo.llm.tiles import Tile, tile_pairs
+from trafficgeo.llm.tiles import Tile, in_parts, tile_pairs
 from trafficgeo.operators.components import connected_components
 from trafficgeo.sources.tables import read_table
 
 MIN_COSINE = 0.9
-PIVOTS = 256
-PIVOT_SAMPLE = 4096
+MIN_PIVOTS, MAX_PIVOTS = 256, 4096
 NEAREST = 7
 _PIVOT_COSINE = 0.5
 _TILE = 256
@@ -32,12 +32,20 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def choose_pivots(vectors: DataFrame, count: int = PIVOTS, sample: int = PIVOT_SAMPLE) -> np.ndarray:
-    """At most ``count`` unit vectors from a fixed sample of ``sample`` rows, no two of them alike.
+def pivot_count(rows: int, nearest: int = NEAREST) -> int:
+    """As many pivots as keep the average inverted list within one part, between ``MIN_PIVOTS`` and ``MAX_PIVOTS``.
+
+    There is a list for every two pivots, so lists stay short while pivots grow with the root of the rows.
+    """
+    return min(max(MIN_PIVOTS, math.isqrt(rows * nearest * (nearest - 1) // _PART_ROWS)), MAX_PIVOTS)
+
+
+def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
+    """At most ``count`` unit vectors from a fixed sample of ``max(4096, 4 * count)`` rows, no two of them alike.
 
     Near copies as pivots would order their neighbours by chance, so each pivot keeps a distance.
     """
-    rows = vectors.orderBy(F.xxhash64("node"), "node").limit(sample).select("embedding").toArrow()["embedding"]
+    rows = vectors.orderBy(F.xxhash64("node"), "node").limit(max(4096, 4 * count)).select("embedding").toArrow()["embedding"]
     if not len(rows):
         return np.zeros((0, 1))
     found = _matrix(rows.combine_chunks())
@@ -55,13 +63,13 @@ def _posting_keys(order: np.ndarray, pivots: int) -> np.ndarray:
     return np.stack([order[:, a] * pivots + order[:, b] for a, b in pairs], axis=1)
 
 
-def near_duplicates(spark: SparkSession, vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int = PIVOTS, nearest: int = NEAREST) -> DataFrame:
+def near_duplicates(spark: SparkSession, vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int | None = None, nearest: int = NEAREST) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of every row of ``vec_id, embedding``.
 
     Each vector is described by its ``nearest`` pivots. Inverted lists hold the vectors that share two
     pivots; within each list all pairs are verified by their cosine in double precision, and a pair found in
     several lists counts in the one of its first two common pivots. Equal vectors become one first. Long
-    lists are dealt to several tasks in parts, each with each. ``n_links`` counts the other rows with a
+    lists are dealt to several tasks in parts, each with each. Unless given, the number of ``pivots`` follows the rows. ``n_links`` counts the other rows with a
     found cosine of at least ``min_cosine``, and ``component_id`` is the smallest ``vec_id`` reachable.
 
     Vectors of different lengths are never linked; each length has an index of its own. Null and all-zero vectors,
@@ -87,9 +95,9 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, min_cosine: float =
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
-def _links(spark: SparkSession, nodes: DataFrame, min_cosine: float, pivots: int, nearest: int) -> DataFrame:
+def _links(spark: SparkSession, nodes: DataFrame, min_cosine: float, pivots: int | None, nearest: int) -> DataFrame:
     """``a, b, links`` of different vectors of one length, found through an index with pivots of their own."""
-    found = choose_pivots(nodes, pivots)
+    found = choose_pivots(nodes, pivots or pivot_count(nodes.count(), nearest))
     nearest = min(nearest, len(found))
     pivot_table = spark.sparkContext.broadcast(found)
 
@@ -106,13 +114,8 @@ def _links(spark: SparkSession, nodes: DataFrame, min_cosine: float, pivots: int
     indexed = materialize(spark, nodes.select("node", "copies", "embedding").mapInArrow(
         index, "node long, copies long, embedding array<double>, pivots array<int>, postings array<long>"), "vector-index")
     postings = indexed.select("node", "copies", "embedding", "pivots", F.explode("postings").alias("posting"))
-    # at most one row for every two pivots
-    sizes = postings.groupBy("posting").agg(F.ceil(F.count(F.lit(1)) / _PART_ROWS).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    dealt = (postings.join(F.broadcast(sizes), "posting").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .withColumn("key", F.xxhash64("posting", F.least("own", "other"), F.greatest("own", "other"))))
-    counted = (dealt.select("key", "posting", "own", (F.col("own") == F.col("other")).alias("inner"), "node", "copies", "embedding", "pivots")
+    counted = (in_parts(spark, postings, "posting", "node", _PART_ROWS)
+               .select("key", "posting", "own", "inner", "node", "copies", "embedding", "pivots")
                .repartition("key").sortWithinPartitions("key")
                .mapInArrow(_verify(min_cosine, len(found)), "a long, b long, links long"))
     return materialize(spark, counted, "vector-links")

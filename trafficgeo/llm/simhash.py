@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from trafficgeo.config import materialize
 from trafficgeo.llm.components import spanning_links
-from trafficgeo.llm.tiles import Tile, tile_pairs
+from trafficgeo.llm.tiles import Tile, in_parts, tile_pairs
 from trafficgeo.operators.components import connected_components
 from trafficgeo.sources.tables import read_table
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 _TILE = 128
+_PART_ROWS = 16384
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -95,14 +96,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = S
     Two texts link if their fingerprints differ in at most ``max_bits`` bits. Rows with the same
     fingerprint become one first, so copies cost no comparison. The others are dealt to groups that agree on
     two blocks of bits, sorted by population count, and compared exactly, tile against tile; pairs of tiles
-    whose population counts differ by more than ``max_bits`` are skipped. No pair within the distance is
-    missed. Null and empty texts have fingerprint 0 and link like any other; rows without an id link with
+    whose population counts differ by more than ``max_bits`` are skipped. Large groups are dealt to several tasks
+    in parts, each with each. No pair within the distance is missed. Null and empty texts have fingerprint 0 and link like any other; rows without an id link with
     nothing and have no ``component_id``. An empty table gives no rows.
     """
     found = materialize(spark, fingerprints(docs, shingle_words), "fingerprints")
     nodes = materialize(spark, found.filter("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
     groups = F.explode(F.array(*[F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(mask))) for k, mask in enumerate(block_masks(max_bits))]))
-    dealt = nodes.select("fingerprint", "node", F.bit_count("fingerprint").alias("ones"), groups.alias("key"))
+    dealt = nodes.select("fingerprint", "node", F.bit_count("fingerprint").alias("ones"), groups.alias("blocks"))
+    dealt = in_parts(spark, dealt, "blocks", "fingerprint", _PART_ROWS).select("key", "ones", "fingerprint", "node")
     links = dealt.repartition("key").sortWithinPartitions("key", "ones").mapInArrow(_links_in_tiles(max_bits), "a long, b long")
     parts = connected_components(spark, links)
     known = nodes.join(parts, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))

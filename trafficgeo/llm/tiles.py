@@ -5,10 +5,31 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trafficgeo.config import materialize
 
 Tile = dict[str, np.ndarray]
 
 
+def in_parts(spark: SparkSession, rows: DataFrame, group: str, member: str, part_rows: int) -> DataFrame:
+    """``rows`` with the columns ``key``, ``own`` and ``inner``, ready to be compared within each ``key``.
+
+    Groups of over ``part_rows`` rows are dealt in parts by ``member``, and every two parts meet under a key of
+    their own. So no task holds much more than two parts, and no pair of a group is missed. ``own`` is the part
+    of a row; ``inner`` marks the key under which a part meets only itself.
+    """
+    sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias("parts"))
+    # a written table has a known size, by which Spark chooses the join
+    long_groups = materialize(spark, sizes.filter("parts > 1"), "long-groups")
+    return (rows.join(long_groups, group, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+            .withColumn("own", F.pmod(F.xxhash64(member), F.col("parts")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("key", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
+            .withColumn("inner", F.col("own") == F.col("other")).drop("parts", "other"))
+
+
 def tile_pairs(columns: Iterable[Tile], size: int, near: Callable[[Tile, Tile], bool] = lambda a, b: True) -> Iterator[tuple[Tile, Tile]]:
     """Pairs of tiles that together hold every pair of rows with the same ``key``.
 
