@@ -65,3 +65,14 @@ def test_shared_zone_edges_count_once(spark):
     assert math.isclose(got[0], straight, rel_tol=1e-6) and math.isclose(got[1], straight, rel_tol=1e-6)
     # an independent count over a fine grid of the two zones
     assert math.isclose(got[2], 275290.6, rel_tol=1e-5)
+
+
+def test_odd_paths_and_long_lines(spark):
+    rng = random.Random(3)
+    winding = [(0.0, 0.0)]
+    for _ in range(1500):
+        winding.append((winding[-1][0] + rng.uniform(0.1, 2.0), winding[-1][1] + rng.uniform(-1.0, 1.0)))
+    got = _areas(spark, [None, [], [(1.0, 2.0)], [(0.0, 0.0), None, (400.0, 0.0)], winding])
+    assert [got[k] for k in range(4)] == [0.0] * 4
+    length = math.dist(winding[0], winding[-1])
+    assert 2 * R * length + 0.99 * DISC < got[4] < 2 * (R + 40) * (length + 80) + 2 * DISC

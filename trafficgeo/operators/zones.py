@@ -3,125 +3,110 @@
 Each segment's zone is a convex counter-clockwise polygon. The boundary of the union is made of
 the pieces of zone edges that lie inside no other zone of the same line; by Green's theorem the
 union's area is half the sum of ``x1*y2 - x2*y1`` over those oriented pieces, so the pieces never
-need to be joined into rings. An edge is clipped only against the zones that share a square cell
-with it (Cyrus-Beck clipping against the zone's edges gives one interval per zone).
+need to be joined into rings. A line is one row and needs no other, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from trafficgeo.config import QUARTER_SEGMENTS
-import math
 
-from trafficgeo.functions.geometry import buffer_ring, directed_segment_distance, segments
-from trafficgeo.operators.keys import KEY, with_compact_key
+_SHARED_EDGE_M = 1e-8
+_ZONES_AT_ONCE = 512
 
 
-def _cells(df: DataFrame, x0, x1, y0, y1, cell: float) -> DataFrame:
-    return (df.withColumn("cx", F.explode(F.sequence(F.floor(x0 / cell), F.floor(x1 / cell))))
-            .withColumn("cy", F.explode(F.sequence(F.floor(y0 / cell), F.floor(y1 / cell)))))
+def _rings(a: np.ndarray, b: np.ndarray, radius: float, quarter_segments: int) -> np.ndarray:
+    """The zones' vertices (zone, vertex, x and y): half a turn around ``b``, then half a turn around ``a``."""
+    turn = np.arange(2 * quarter_segments + 1) * (math.pi / (2 * quarter_segments))
+    alpha = np.arctan2(b[:, 1] - a[:, 1], b[:, 0] - a[:, 0])[:, None]
 
+    def arc(centre, angle):
+        return centre[:, None, :] + radius * np.stack((np.cos(angle), np.sin(angle)), axis=2)
 
-def zone_polygons(lines: DataFrame, keys: list[str], path: str, radius: float,
-                  quarter_segments: int = QUARTER_SEGMENTS) -> DataFrame:
-    """``keys, zone, ring``: one faceted ring per segment (``zone`` is the segment's position)."""
-    # a stretch passed twice, or a repeated vertex, adds nothing to the union
-    parts = segments(F.col(path))
-    parts = F.transform(parts, lambda s: F.when((s.ax < s.bx) | (s.ax == s.bx) & (s.ay <= s.by), s).otherwise(F.struct(
-        s.bx.alias("ax"), s.by.alias("ay"), s.ax.alias("bx"), s.ay.alias("by"), (-s.dx).alias("dx"), (-s.dy).alias("dy"), s.len2.alias("len2"))))
-    moving = F.filter(parts, lambda s: s.len2 > 0)
-    parts = F.when(F.size(moving) > 0, F.array_distinct(moving)).otherwise(F.slice(parts, 1, 1))
-    segs = lines.select(*keys, F.posexplode(parts).alias("zone", "s"))
-    return segs.select(*keys, "zone", "s", buffer_ring(F.col("s.ax"), F.col("s.ay"), F.col("s.bx"), F.col("s.by"),
-                                                       radius, quarter_segments).alias("ring"))
+    return np.concatenate((arc(b, alpha - math.pi / 2 + turn), arc(a, alpha + math.pi / 2 + turn)), axis=1)
 
 
-_SHARED_EDGE_M = 1e-8
+def _covered(start: np.ndarray, along: np.ndarray, corner: np.ndarray, side: np.ndarray, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each edge and each convex zone, the stretch of the edge (0 to 1) inside the zone; 1 to 1 if none is."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        # inside a zone's side the cross product is positive; it is c0 + c1 t at the edge's point t
+        c0 = (side[None, :, :, 0] * (start[:, None, None, 1] - corner[None, :, :, 1])
+              - side[None, :, :, 1] * (start[:, None, None, 0] - corner[None, :, :, 0]) + slack)
+        c1 = side[None, :, :, 0] * along[:, None, None, 1] - side[None, :, :, 1] * along[:, None, None, 0]
+        root = -c0 / c1
+    lo = np.where(c1 > 0, root, 0.0).max(axis=2).clip(min=0.0)
+    hi = np.where(c1 < 0, root, 1.0).min(axis=2).clip(max=1.0)
+    none = ((c1 == 0) & (c0 <= 0)).any(axis=2) | (lo >= hi)
+    return np.where(none, 1.0, lo), np.where(none, 1.0, hi)
 
 
-def _inside_interval(e, ring_edges, with_border):
-    """Interval of t in [0, 1] where ``a + t (b - a)`` is inside the convex ring whose edges
-    (``ax, ay, bx, by`` structs, counter-clockwise) are given; an edge on the ring's border counts as
-    inside where ``with_border`` holds, so that of two zones one keeps an edge that both have."""
-    start = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"))
-
-    def clip(acc, f):
-        # inside of edge f: cross(f.b - f.a, p - f.a) > 0, linear in t as c0 + c1 t
-        fx = f.bx - f.ax
-        fy = f.by - f.ay
-        slack = _SHARED_EDGE_M * F.sqrt(fx * fx + fy * fy)
-        c0 = fx * (e.ay - f.ay) - fy * (e.ax - f.ax) + F.when(with_border, slack).otherwise(-slack)
-        c1 = fx * (e.by - e.ay) - fy * (e.bx - e.ax)
-        root = -c0 / F.when(c1 != 0, c1)
-        lo = F.when(c1 > 0, F.greatest(acc.lo, root)).otherwise(acc.lo)
-        hi = F.when(c1 < 0, F.least(acc.hi, root)).otherwise(acc.hi)
-        empty = (c1 == 0) & (c0 <= 0)
-        return F.struct(F.when(empty, F.lit(1.0)).otherwise(lo).alias("lo"),
-                        F.when(empty, F.lit(0.0)).otherwise(hi).alias("hi"))
-
-    return F.aggregate(ring_edges, start, clip)
-
-
-def union_zone_areas(lines: DataFrame, keys: list[str], path: str, radius: float,
-                     quarter_segments: int = QUARTER_SEGMENTS) -> DataFrame:
-    """``keys, n_zones, zone_area``: the area covered by the union of the line's segment zones."""
-    named = with_compact_key(lines, keys)
-    original = keys
-    keys = [KEY]
-    zones = zone_polygons(named, keys, path, radius, quarter_segments)
-    cell = 2.0 * float(radius)
-    edges = zones.select(*keys, "zone", F.posexplode(segments(F.col("ring"))).alias("edge", "e"))
-    edge_cells = _cells(edges, F.least("e.ax", "e.bx"), F.greatest("e.ax", "e.bx"),
-                        F.least("e.ay", "e.by"), F.greatest("e.ay", "e.by"), cell)
-    xs = F.transform("ring", lambda p: p["x"])
-    ys = F.transform("ring", lambda p: p["y"])
-    boxed = zones.select(*keys, F.col("zone").alias("other"), segments(F.col("ring")).alias("redges"),
-                         F.col("s").alias("os"),
-                         F.array_min(xs).alias("x0"), F.array_max(xs).alias("x1"),
-                         F.array_min(ys).alias("y0"), F.array_max(ys).alias("y1"))
-    zone_cells = _cells(boxed, F.col("x0"), F.col("x1"), F.col("y0"), F.col("y1"), cell).select(
-        *keys, "other", "cx", "cy")
-    candidates = (edge_cells.join(zone_cells, keys + ["cx", "cy"])
-                  .filter(F.col("zone") != F.col("other"))
-                  .select(*keys, "zone", "edge", "other").distinct())
-    # Exact shortcut: the zone contains every point closer than its inscribed radius to its
-    # segment, and it is convex, so an edge with both ends that close lies wholly inside it.
-    inner = float(radius) * math.cos(math.pi / (4 * quarter_segments))
-    paired = (candidates.join(boxed.select(*keys, "other", "os"), keys + ["other"])
-              .join(edges, keys + ["zone", "edge"]))
-    os_ = F.col("os")
-    d_a = directed_segment_distance(F.col("e.ax"), F.col("e.ay"), os_.ax, os_.ay, os_.dx, os_.dy, os_.len2)
-    d_b = directed_segment_distance(F.col("e.bx"), F.col("e.by"), os_.ax, os_.ay, os_.dx, os_.dy, os_.len2)
-    # and an edge whose ends are both farther than radius + half its length cannot meet the zone
-    far = (F.least(d_a, d_b) - F.sqrt(F.col("e.len2")) / 2.0) > float(radius)
-    paired = paired.withColumn("whole", (d_a < inner) & (d_b < inner)).withColumn("far", far)
-    swallowed = paired.filter("whole").select(*keys, "zone", "edge").distinct()
-    open_edges = edges.join(swallowed, keys + ["zone", "edge"], "left_anti")
-    clipped = (paired.filter(~F.col("far")).join(swallowed, keys + ["zone", "edge"], "left_anti")
-               .join(boxed.select(*keys, "other", "redges"), keys + ["other"])
-               .withColumn("iv", _inside_interval(F.col("e"), F.col("redges"), F.col("other") < F.col("zone")))
-               .filter(F.col("iv.lo") < F.col("iv.hi"))
-               .groupBy(*keys, "zone", "edge").agg(F.sort_array(F.collect_list("iv")).alias("covered")))
-    per_edge = open_edges.join(clipped, keys + ["zone", "edge"], "left")
-
-    def piece(e, t0, t1):
-        x0 = e.ax + t0 * (e.bx - e.ax)
-        y0 = e.ay + t0 * (e.by - e.ay)
-        x1 = e.ax + t1 * (e.bx - e.ax)
-        y1 = e.ay + t1 * (e.by - e.ay)
-        return (x0 * y1 - x1 * y0) / 2.0
-
-    # walk the sorted covered intervals, adding the uncovered pieces between them
-    walk = F.aggregate(
-        F.coalesce(F.col("covered"), F.array().cast("array<struct<lo:double,hi:double>>")),
-        F.struct(F.lit(0.0).alias("t"), F.lit(0.0).alias("area")),
-        lambda acc, iv: F.struct(
-            F.greatest(acc.t, iv.hi).alias("t"),
-            (acc.area + F.when(iv.lo > acc.t, piece(F.col("e"), acc.t, iv.lo)).otherwise(F.lit(0.0))).alias("area")),
-        lambda acc: acc.area + F.when(acc.t < 1.0, piece(F.col("e"), acc.t, F.lit(1.0))).otherwise(F.lit(0.0)))
-    areas = per_edge.withColumn("part", walk).groupBy(*keys).agg(F.sum("part").alias("zone_area"))
-    counts = named.select(*keys, F.size(segments(F.col(path))).cast("long").alias("n_zones")).distinct()
-    out = counts.join(areas, keys, "left").select(*keys, "n_zones", F.coalesce("zone_area", F.lit(0.0)).alias("zone_area"))
-    return named.select(*original, KEY).distinct().join(out, keys).select(*original, "n_zones", "zone_area")
+def union_area(path: np.ndarray, radius: float, quarter_segments: int = QUARTER_SEGMENTS) -> float:
+    """The area within the zones of all segments of ``path``, an array of x and y; 0 without a segment."""
+    ends = np.concatenate((path[:-1], path[1:]), axis=1)
+    ends = ends[np.isfinite(ends).all(axis=1)]
+    if not len(ends):
+        return 0.0
+    ends = ends - np.tile(ends[0, :2], 2)
+    # a stretch passed twice, or a repeated vertex, adds nothing to the union
+    back = (ends[:, 0] > ends[:, 2]) | ((ends[:, 0] == ends[:, 2]) & (ends[:, 1] > ends[:, 3]))
+    ends[back] = ends[back][:, [2, 3, 0, 1]]
+    ends = np.unique(ends[(ends[:, :2] != ends[:, 2:]).any(axis=1)], axis=0)
+    if not len(ends):
+        return 2 * quarter_segments * radius * radius * math.sin(math.pi / (2 * quarter_segments))
+    rings = _rings(ends[:, :2], ends[:, 2:], radius, quarter_segments)
+    sides = np.roll(rings, -1, axis=1) - rings
+    # of two zones with a common edge, the first keeps it
+    slack = _SHARED_EDGE_M * np.linalg.norm(sides, axis=2)
+    low, high = rings.min(axis=1), rings.max(axis=1)
+    area = 0.0
+    for k in range(len(rings)):
+        near = np.flatnonzero((low <= high[k]).all(axis=1) & (high >= low[k]).all(axis=1))
+        near = near[near != k]
+        near = near[np.argsort(np.abs(near - k), kind="stable")]
+        start, along = rings[k], sides[k]
+        lo = hi = np.ones((len(start), 1))
+        at, size = 0, 4
+        while at < len(near) and len(start):
+            some = near[at : at + size]
+            enter, leave = _covered(start, along, rings[some], sides[some], np.where(some < k, 1.0, -1.0)[:, None] * slack[some])
+            # edges inside one of the nearest zones need no other
+            left = ~((enter <= 0.0) & (leave >= 1.0)).any(axis=1)
+            start, along = start[left], along[left]
+            lo, hi = np.concatenate((lo, enter), axis=1)[left], np.concatenate((hi, leave), axis=1)[left]
+            at, size = at + size, min(2 * size, _ZONES_AT_ONCE)
+        order = np.argsort(lo, axis=1, kind="stable")
+        lo, hi = np.take_along_axis(lo, order, axis=1), np.take_along_axis(hi, order, axis=1)
+        reached = np.concatenate((np.zeros((len(lo), 1)), np.maximum.accumulate(hi, axis=1)[:, :-1]), axis=1)
+        free = np.maximum(lo - reached, 0.0).sum(axis=1)
+        area += float(free @ (start[:, 0] * along[:, 1] - start[:, 1] * along[:, 0])) / 2.0
+    return area
+
+
+def union_zone_areas(lines: DataFrame, keys: list[str], path: str, radius: float, quarter_segments: int = QUARTER_SEGMENTS) -> DataFrame:
+    """``keys, n_zones, zone_area`` of each line: its segments and the area that their zones cover together.
+
+    Null paths and those of under two points have no zones and an area of 0. Segments with a null end are left out.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = batch["_points"]
+            flat = points.flatten()
+            xy = np.stack([flat.field(k).to_numpy(zero_copy_only=False).astype(np.float64) for k in (0, 1)], axis=1)
+            sizes = points.value_lengths().to_numpy()
+            paths = np.split(xy, np.cumsum(sizes)[:-1])
+            yield pa.record_batch({**{k: batch[k] for k in keys}, "n_zones": pa.array(np.maximum(sizes - 1, 0).astype(np.int64)),
+                                   "zone_area": pa.array([union_area(p, float(radius), quarter_segments) for p in paths], pa.float64())})
+
+    points = F.transform(F.coalesce(F.col(path), F.array()), lambda p: F.struct(p["x"].cast("double").alias("x"), p["y"].cast("double").alias("y")))
+    given = lines.select(*keys, points.alias("_points"))
+    schema = StructType([given.schema[k] for k in keys] + [StructField("n_zones", LongType()), StructField("zone_area", DoubleType())])
+    return given.mapInArrow(run, schema)

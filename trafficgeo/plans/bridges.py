@@ -341,10 +341,7 @@ def bridge_zone_areas(spark: SparkSession, folder: str, radius: float = BRIDGE_Z
     from trafficgeo.functions.geometry import buffer_zone_area
     from trafficgeo.operators.zones import union_zone_areas
 
-    b = _bridges(spark, folder)
-    union = union_zone_areas(b, ["bridge_geometry"], "path", radius)
-    summed = b.select("bridge_geometry", F.aggregate(
-        segments(F.col("path")), F.lit(0.0),
-        lambda acc, s: acc + buffer_zone_area(F.sqrt(s.len2), radius)).alias("sum_segment_areas"))
-    return union.join(summed, "bridge_geometry").select("bridge_geometry", "n_zones", "zone_area",
-                                                         "sum_segment_areas")
+    summed = _bridges(spark, folder).withColumn("sum_segment_areas", F.aggregate(
+        segments(F.col("path")), F.lit(0.0), lambda acc, s: acc + buffer_zone_area(F.sqrt(s.len2), radius)))
+    union = union_zone_areas(summed, ["bridge_geometry", "sum_segment_areas"], "path", radius)
+    return union.select("bridge_geometry", "n_zones", "zone_area", "sum_segment_areas")

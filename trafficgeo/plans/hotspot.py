@@ -308,8 +308,8 @@ def hotspot_zone_lanes(spark: SparkSession, folder: str, radius: float = HOTSPOT
     traffic runs along the hotspot lane itself or on crossing and parallel lanes.
 
     The in-zone samples are reduced once to distinct ``(lane, vehicle)`` pairs (combined
-    map-side, so a lane holding a large share of the samples is one partial row per task); the
-    per-lane counts and the zone total (a scalar subquery) are both computed from those pairs.
+    map-side, so a lane holding a large share of the samples is one partial row per task). The
+    pairs are written, and the per-lane counts and the zone total are both computed from them.
     """
     em = tables.emissions(spark, folder)
     cols = em.select("lane_id", "vehicle_id", "vehicle_x", "vehicle_y").filter(F.col("vehicle_id") >= VALID_MIN_ID)
@@ -317,6 +317,7 @@ def hotspot_zone_lanes(spark: SparkSession, folder: str, radius: float = HOTSPOT
     inside = bound.filter(hs.chord_distance(F.col("chord")) < F.lit(float(radius)))
     pairs = inside.groupBy(F.col("chord")["lane_id"].alias("hotspot_lane"), "lane_id", "vehicle_id").agg(
         F.count(F.lit(1)).alias("samples"))
+    pairs = materialize(spark, pairs, "zone-pairs")
     zone_vehicles = pairs.agg(F.count_distinct("vehicle_id")).scalar()
     lanes = (pairs.filter(F.col("lane_id").isNotNull())
              .groupBy("hotspot_lane", "lane_id")
