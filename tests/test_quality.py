@@ -57,6 +57,31 @@ def test_interrupted_merge_is_not_visible(spark, scratch):
     assert upsert.read_current(spark, root).count() == 3
 
 
+def test_merge_rewrites_only_the_key_ranges_it_changes(spark, scratch):
+    rows = [(k, t, 0) for k in "abc" for t in (0.0, 50.0, 150.0, 250.0)] + [("a", None, 0)]
+    by_time = F.floor(F.col("t") / 100)
+    root = os.path.join(scratch, "t")
+
+    def merge(batch):
+        return upsert.merge_into(spark, root, spark.createDataFrame(batch, "k string, t double, v int"), ["k", "t"], by_time)
+
+    assert merge([]).count() == 0
+    assert sorted(merge(rows).collect(), key=str) == sorted(rows, key=str)
+    update = [("a", 150.0, 1), ("d", 160.0, 1), ("d", 160.0, 1), ("d", 900.0, 2)]
+    expected = [r for r in rows if r[:2] != ("a", 150.0)] + [update[0], update[1], update[3]]
+    assert sorted(merge(update).collect(), key=str) == sorted(expected, key=str)
+    newest = upsert.version_path(root, upsert.committed_versions(spark, root)[-1])
+    assert sorted(n for n in os.listdir(newest) if "=" in n) == ["_range=1", "_range=9"]
+    assert sorted(merge([]).collect(), key=str) == sorted(expected, key=str)
+
+
+def test_merge_into_a_table_written_whole(spark, scratch):
+    root = os.path.join(scratch, "t")
+    upsert.replace_with(spark, root, spark.createDataFrame([(1, 0), (200, 0)], "k int, v int"))
+    merged = upsert.merge_into(spark, root, spark.createDataFrame([(1, 5)], "k int, v int"), ["k"], F.floor(F.col("k") / 100))
+    assert sorted(tuple(r) for r in merged.collect()) == [(1, 5), (200, 0)]
+
+
 def test_dedupe_is_idempotent(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "odd")
     once = quality.dedupe_emission_samples(spark, folder, os.path.join(scratch, "a"))

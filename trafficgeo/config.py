@@ -39,6 +39,9 @@ DEFAULT_RESOLUTION = 10
 # Resolution of the cells between which trips are counted (edges of about 1.4 km).
 TRIP_RESOLUTION = 7
 
+# Seconds of simulation time in one folder of a keyed table that streams merge into.
+MERGE_RANGE_S = 900
+
 # Name of the city whose boundary the map analyses use.
 CITY_NAME = "Сребрноград"
 

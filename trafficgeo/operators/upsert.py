@@ -1,16 +1,21 @@
 """A keyed table of Parquet versions: merge batches of rows so that each key holds one row.
 
-Each merge writes a complete new version folder ``v<number>`` next to the previous ones; a
-version counts once Spark has written its ``_SUCCESS`` marker. Readers take the newest
-committed version, so a merge that stops half-way leaves the table as it was, and running it
-again writes the same version again.
+Each merge writes a new version folder ``v<number>`` next to the previous ones; a version counts
+once Spark has written its ``_SUCCESS`` marker. A merge writes only the key ranges that it changes,
+each to a folder of its own, so its work follows the batch and not the table. Readers take the newest
+committed folder of every range, so a merge that stops half-way leaves the table as it was, and
+running it again writes the same version again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficgeo.config import materialize, remove_tables, written_tables
+
+_RANGE = "_range"
+
 
 def _fs(spark: SparkSession, root: str):
     jvm = spark.sparkContext._jvm
@@ -35,9 +40,23 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v{version:08d}"
 
 
+def current_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """The newest committed folder of each key range; a version written whole stands alone, under an empty name."""
+    found: dict[str, str] = {}
+    for version in reversed(committed_versions(spark, root)):
+        folder = version_path(root, version)
+        fs, path = _fs(spark, folder)
+        ranges = [n for n in (status.getPath().getName() for status in fs.listStatus(path)) if n.startswith(f"{_RANGE}=")]
+        if not ranges:
+            return found or {"": folder}
+        for name in ranges:
+            found.setdefault(name, f"{folder}/{name}")
+    return found
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = committed_versions(spark, root)
-    return spark.read.parquet(version_path(root, versions[-1])) if versions else None
+    folders = current_folders(spark, root)
+    return spark.read.parquet(*folders.values()) if folders else None
 
 
 def one_row_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -56,13 +75,27 @@ def merge_rows(current: DataFrame | None, updates: DataFrame, key: list[str]) ->
     return kept.unionByName(fresh.select(*current.columns))
 
 
-def merge_into(spark: SparkSession, root: str, updates: DataFrame, key: list[str]) -> DataFrame:
-    """Merge ``updates`` into the keyed table at ``root`` and return the new current version."""
+def merge_into(spark: SparkSession, root: str, updates: DataFrame, key: list[str], key_range: Column | None = None) -> DataFrame:
+    """Merge ``updates`` into the keyed table at ``root`` and return the new current version.
+
+    ``key_range`` is a whole number made from key columns alone, the same for every merge into a table. Only ranges that
+    ``updates`` reach are read and written again; without it, the table is one range. No updates leave the table as it is.
+    """
     versions = committed_versions(spark, root)
-    current = spark.read.parquet(version_path(root, versions[-1])) if versions else None
     target = version_path(root, (versions[-1] + 1) if versions else 1)
-    merge_rows(current, updates, key).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    number = F.coalesce((F.lit(0) if key_range is None else key_range).cast("long"), F.lit(-1)).alias(_RANGE)
+    with written_tables() as written:
+        fresh = materialize(spark, one_row_per_key(updates, key), "updates")
+    changed = [f"{_RANGE}={row[0]}" for row in fresh.select(number).distinct().collect()]
+    folders = current_folders(spark, root)
+    if changed:
+        old = [folders[name] for name in ["", *changed] if name in folders]
+        merged = merge_rows(spark.read.parquet(*old) if old else None, fresh, key)
+        merged.select("*", number).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(_RANGE).parquet(target)
+    elif not folders:
+        fresh.write.mode("overwrite").parquet(target)
+    remove_tables(spark, written)
+    return read_current(spark, root)
 
 
 def replace_with(spark: SparkSession, root: str, rows: DataFrame, version: int | None = None) -> None:

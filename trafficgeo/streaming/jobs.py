@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trafficgeo.config import HOTSPOT_RADIUS_M, VALID_MIN_ID
+from trafficgeo.config import HOTSPOT_RADIUS_M, MERGE_RANGE_S, VALID_MIN_ID
 from trafficgeo.operators import hotspot as hs
 from trafficgeo.operators import traffic as tr
 from trafficgeo.operators import upsert
@@ -63,7 +63,7 @@ def windowed_lane_emissions(spark: SparkSession, source: str, table: str, checkp
 
     Windows are event-time windows over ``timestep_time``; rows that arrive after later steps
     still update their own window. Only the windows changed by a batch are emitted (update
-    mode) and merged by ``(lane_id, window_start)``. A ``watermark`` (such as ``"10 minutes"``)
+    mode) and merged by ``(lane_id, window_start)``; a merge rewrites only the stretches of time that it changes. A ``watermark`` (such as ``"10 minutes"``)
     bounds the state for endless streams, at the price of ignoring rows later than it.
     """
     rows = file_stream(spark, source, EMISSION_SCHEMA, max_files_per_trigger=max_files_per_trigger)
@@ -80,7 +80,7 @@ def windowed_lane_emissions(spark: SparkSession, source: str, table: str, checkp
                      "samples", "total_CO2", "total_NOx")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_into(batch.sparkSession, table, batch, ["lane_id", "window_start"])
+        upsert.merge_into(batch.sparkSession, table, batch, ["lane_id", "window_start"], F.floor(F.col("window_start") / MERGE_RANGE_S))
 
     _run(out.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
@@ -110,11 +110,14 @@ def vehicle_trips(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 def lane_interval_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> None:
-    """Merge arriving lane reports into the keyed table: new keys inserted, matched keys replaced."""
+    """Merge arriving lane reports into the keyed table: new keys inserted, matched keys replaced.
+
+    Each merge rewrites only the stretches of time that its reports belong to.
+    """
     rows = file_stream(spark, source, LANE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_into(batch.sparkSession, table, batch, LANE_KEY)
+        upsert.merge_into(batch.sparkSession, table, batch, LANE_KEY, F.floor(F.col("interval_begin") / MERGE_RANGE_S))
 
     _run(rows.writeStream.foreachBatch(merge), checkpoint)
 
