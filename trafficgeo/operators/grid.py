@@ -54,6 +54,22 @@ def _cover(lines: DataFrame, keys: list[str], path: str, radius: float, resoluti
     return near.select(*keys, cell_id_of(F.col("cq"), F.col("cr"), resolution).alias("ix")).distinct()
 
 
+# Parquet gives up its dictionary of a file's different values at 1 MB.
+_TEXT_BYTES_A_PART = 700_000
+
+
+def pair_on_cells(points: DataFrame, cover: DataFrame, key: str) -> DataFrame:
+    """Point rows paired with the ``key`` text of every zone of ``cover`` that holds their cell ``ix``.
+
+    Points are dealt out by cell to as many parts as the zones' texts need, so that a written part repeats few texts.
+    """
+    size = cover.agg(F.sum(F.octet_length(key))).first()[0] or 0
+    parts = size // _TEXT_BYTES_A_PART + 1
+    zones = cover.groupBy("ix").agg(F.collect_list(key).alias("_zones")).repartition(parts, "ix")
+    return (points.join(cover.select("ix").distinct(), "ix", "left_semi").repartition(parts, "ix").join(zones, "ix")
+            .select(*points.columns, F.explode("_zones").alias(key)))
+
+
 # Steps in axial coordinates from a cell to itself and to the six cells that touch it.
 NEIGHBOURHOOD = [(0, 0), (1, 0), (-1, 0), (0, 1), (0, -1), (1, -1), (-1, 1)]
 

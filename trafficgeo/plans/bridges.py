@@ -275,9 +275,14 @@ def _indexed_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_on_cells(spark: SparkSession, folder: str, radius: float = BRIDGE_ZONE_RADIUS_M) -> DataFrame:
-    """Each sample paired with every bridge whose zone covers the sample's grid cell."""
-    return (_indexed_samples(spark, folder).join(_cover(spark, folder, radius), "ix")
-            .select("bridge_geometry", "timestep_time", "vehicle_id", "lane_id", "ix"))
+    """Each sample paired with every bridge whose zone covers the sample's grid cell.
+
+    Where bridges lie close together, every sample repeats many long geometry texts. Samples are therefore dealt out
+    by cell, to parts with so few different texts that Parquet writes each text once a file.
+    """
+    return grid.pair_on_cells(_indexed_samples(spark, folder).select("timestep_time", "vehicle_id", "lane_id", "ix"),
+                              _cover(spark, folder, radius), "bridge_geometry").select(
+        "bridge_geometry", "timestep_time", "vehicle_id", "lane_id", "ix")
 
 
 def bridge_cell_match_count(spark: SparkSession, folder: str, radius: float = BRIDGE_ZONE_RADIUS_M) -> DataFrame:
