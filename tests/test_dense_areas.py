@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from trafficgeo.operators import grid
+from trafficgeo.operators import grid, jams
 
 
 def test_paired_samples_are_dealt_out_so_that_each_part_repeats_few_texts(spark):
@@ -13,3 +13,11 @@ def test_paired_samples_are_dealt_out_so_that_each_part_repeats_few_texts(spark)
     assert texts.agg(F.max("size")).first()[0] < 2_000_000
     wanted = points.join(cover, "ix").select("id", "ix", "zone")
     assert pairs.count() == wanted.count() == 4000 and pairs.exceptAll(wanted).isEmpty()
+
+
+def test_cell_pairs_are_not_broadcast(spark):
+    cells = spark.range(100).select(*[F.col("id").alias(c) for c in jams.CELL])
+    others = cells.toDF("nx", "ny", "nt")
+    joined = jams._cell_pairs(cells, [(0, 0, 0), (1, 1, 1)]).join(others, ["nx", "ny", "nt"])
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 199

@@ -27,7 +27,8 @@ def _shifted(steps: list[tuple[int, int, int]]) -> Column:
 
 
 def _cell_pairs(cells: DataFrame, steps: list[tuple[int, int, int]]) -> DataFrame:
-    return cells.select("*", _shifted(steps).alias("n")).select(*cells.columns, "n.*")
+    # Spark takes the pairs for as small as the cells' file is, and would broadcast them through the driver
+    return cells.select("*", _shifted(steps).alias("n")).select(*cells.columns, "n.*").hint("merge")
 
 
 def _within(ax: Column, ay: Column, bx: Column, by: Column, radius: float) -> Column:
@@ -38,7 +39,7 @@ def dense_points(spark: SparkSession, points: DataFrame, radius: float, seconds:
     """The points with ``min_vehicles`` different vehicles among the points close to them, themselves included."""
     by_cell = points.groupBy(*CELL, "vehicle_id").agg(F.lit(1).alias("one")).groupBy(*CELL).agg(F.count("one").alias("vehicles"))
     by_cell = materialize(spark, by_cell, "standing-cells")
-    crowded = points.join(by_cell.filter(F.col("vehicles") >= min_vehicles).select(*CELL), CELL, "left_semi")
+    crowded = points.join(by_cell.filter(F.col("vehicles") >= min_vehicles).select(*CELL).hint("merge"), CELL, "left_semi")
 
     thin = by_cell.filter(F.col("vehicles") < min_vehicles).select(*CELL)
     # a vehicle that stays in place is one row a cell: its first and last time decide whether it is close in time
