@@ -1,8 +1,11 @@
 """Queries where very many lines and samples share an area, on rows made up for the tests."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from trafficgeo.operators import grid, jams
+from trafficgeo.plans import bridges
 
 
 def test_paired_samples_are_dealt_out_so_that_each_part_repeats_few_texts(spark):
@@ -21,3 +24,9 @@ def test_cell_pairs_are_not_broadcast(spark):
     joined = jams._cell_pairs(cells, [(0, 0, 0), (1, 1, 1)]).join(others, ["nx", "ny", "nt"])
     assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == 199
+
+
+def test_samples_near_bridges_are_counted_by_short_keys(spark, data_dir):
+    counted = bridges.bridge_vehicle_counts(spark, os.path.join(data_dir, "sf0.001"))
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "count(distinct" in plan and "keys=[bridge_geometry" not in plan

@@ -16,6 +16,7 @@ from trafficgeo.functions.geometry import path_distance, path_length, segments
 from trafficgeo.functions.projection import local_to_lonlat
 from trafficgeo.operators import grid
 from trafficgeo.operators import traffic as tr
+from trafficgeo.operators.keys import KEY, with_compact_key
 from trafficgeo.operators.nearest import nearest_lines
 from trafficgeo.operators.spatial_join import within_distance
 from trafficgeo.sources import tables
@@ -249,12 +250,14 @@ def nearest_bridges(spark: SparkSession, folder: str, count: int = 3) -> DataFra
 
 def bridge_vehicle_counts(spark: SparkSession, folder: str, radius: float = BRIDGE_NEAR_M) -> DataFrame:
     """Per bridge: samples (any vehicle) and distinct valid vehicles within ``radius`` metres."""
-    near = _near_bridges(spark, folder, radius)
-    counts = near.groupBy("bridge_geometry").agg(
+    # counted by a short key: tasks that count distinct vehicles keep a row for each bridge and vehicle in memory
+    every = materialize(spark, with_compact_key(_bridges(spark, folder), ["bridge_geometry"])
+                        .select("bridge_geometry", "path", F.col(KEY).alias("bridge")), "bridges")
+    em = tables.emissions(spark, folder).select("vehicle_id", "vehicle_x", "vehicle_y")
+    counts = within_distance(em, every, ["bridge"], "path", radius).groupBy("bridge").agg(
         F.count(F.lit(1)).alias("samples"),
         F.count_distinct(F.when(F.col("vehicle_id") >= VALID_MIN_ID, F.col("vehicle_id"))).alias("vehicles"))
-    every = _bridges(spark, folder).select("bridge_geometry")
-    return every.join(counts, "bridge_geometry", "left").select(
+    return every.join(counts, "bridge", "left").select(
         "bridge_geometry", F.coalesce("samples", F.lit(0)).cast("long").alias("samples"),
         F.coalesce("vehicles", F.lit(0)).cast("long").alias("vehicles"))
 
