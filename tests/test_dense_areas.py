@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from trafficgeo.operators import grid, jams
+from trafficgeo.operators import grid, jams, roads
 from trafficgeo.plans import bridges
 
 
@@ -30,3 +30,11 @@ def test_samples_near_bridges_are_counted_by_short_keys(spark, data_dir):
     counted = bridges.bridge_vehicle_counts(spark, os.path.join(data_dir, "sf0.001"))
     plan = counted._jdf.queryExecution().executedPlan().toString()
     assert "count(distinct" in plan and "keys=[bridge_geometry" not in plan
+
+
+def test_only_segments_that_can_be_nearest_are_gathered_in_a_cell(spark):
+    lines = spark.createDataFrame([(k, [(0.0, 2.0 * k), (40.0, 2.0 * k)]) for k in range(90)], "way int, path array<struct<x:double,y:double>>")
+    cells = roads.nearest_line_cells(lines, "way", "path", 150.0, 50.0)
+    assert "Window" not in cells._jdf.queryExecution().executedPlan().toString()  # it would shuffle every segment near a cell
+    found = {s.way for s in cells.filter("cx = 0 AND cy = -2").first().segs}
+    assert found == set(range(36))  # up to a cell's diagonal, 70.7 m, farther than the nearest
