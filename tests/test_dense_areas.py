@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from trafficgeo.operators import grid, jams, roads
+from trafficgeo.operators import grid, jams, polygons, roads
 from trafficgeo.plans import bridges
 
 
@@ -38,3 +38,16 @@ def test_only_segments_that_can_be_nearest_are_gathered_in_a_cell(spark):
     assert "Window" not in cells._jdf.queryExecution().executedPlan().toString()  # it would shuffle every segment near a cell
     found = {s.way for s in cells.filter("cx = 0 AND cy = -2").first().segs}
     assert found == set(range(36))  # up to a cell's diagonal, 70.7 m, farther than the nearest
+
+
+def test_samples_in_cells_wholly_inside_a_polygon_are_counted_before_they_meet_it(spark):
+    # a ring with more corners than edges are tested in generated code, and a hole
+    corners = [(0, 0), (100, 20), (200, 0), (300, 20), (400, 0), (400, 400), (300, 380), (200, 400), (100, 380), (0, 400), (0, 0)]
+    hole = [(190, 190), (210, 190), (210, 210), (190, 210), (190, 190)]
+    rings = [[(float(x), float(y)) for x, y in ring] for ring in (corners, hole)]
+    zones = spark.createDataFrame([(1, rings)], "zone int, rings array<array<struct<x:double,y:double>>>")
+    spots = [(110.0, 110.0)] * 50 + [(100.0, 19.0), (100.0, 21.0), (200.0, 200.0), (190.0, 200.0), (0.0, 50.0), (189.0, 200.0), (None, 5.0)]
+    points = spark.createDataFrame([(7, x, y) for x, y in spots], "vehicle_id int, vehicle_x double, vehicle_y double")
+    counted = sorted(tuple(r) for r in polygons.count_in_polygons(points, zones, "zone", "rings", "vehicle_id").collect())
+    assert counted == [(1, 7, 1), (1, 7, 1), (1, 7, 50)]
+    assert polygons.in_polygons(points, zones, "zone", "rings").count() == 52
