@@ -84,3 +84,11 @@ def test_pieces_lie_gapless_and_hold_the_ids(spark, path):
             end += r.length
         assert end <= 16
     assert packing.pack(spark, docs.limit(0), path).count() == 0
+
+
+def test_portions_hold_little_text_and_every_document():
+    texts = ["a" * 900_000] * 10 + [None, ""] + ["b" * 9_000_000] + ["c"] * 9_000
+    portions = list(packing._portions(pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])))
+    assert [i for p in portions for i in p["doc_id"].to_pylist()] == list(range(len(texts)))
+    sizes = [sum(len(t or "") for t in p["text"].to_pylist()) for p in portions]
+    assert sorted(sizes)[-2] <= 4_000_000 and max(sizes) == 9_000_000 and max(p.num_rows for p in portions) <= 4_000

@@ -23,6 +23,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 _BATCH_DOCS = 4000
+_BATCH_BYTES = 4_000_000
 _FILLING_NODES = 300
 _SEARCH_NODES = 30_000
 _Pattern = tuple[int, ...]
@@ -81,6 +82,17 @@ def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.nda
     return ids, before[len(parts) * borders.astype(np.int64)]
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of so little text that its words need little memory; a longer document is a part of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    ends, at = np.cumsum(sizes, dtype=np.int64), 0
+    while at < batch.num_rows:
+        fit = int(np.searchsorted(ends, ends[at] - sizes[at] + _BATCH_BYTES, "right"))
+        end = min(max(fit, at + 1), at + _BATCH_DOCS)
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of at most ``capacity`` tokens of every document, each document ended by the id 1.
 
@@ -93,8 +105,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUE
         tokenizer, part = _tokenizer(definition.value), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for whole in batches:
-            for at in range(0, whole.num_rows, _BATCH_DOCS):
-                batch, rows = whole.slice(at, _BATCH_DOCS), []
+            for batch in _portions(whole):
+                rows = []
                 ids, borders = token_ids(tokenizer, batch["text"])
                 for k, doc_id in enumerate(batch["doc_id"].to_pylist()):
                     own = np.append(ids[borders[k] : borders[k + 1]], np.uint32(END_ID)).astype("<u4")
