@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import emission_rows, sample
 from trafficgeo.functions.wkt import parse_polygon_wkt
@@ -162,6 +163,17 @@ def test_nearest_lines_at_any_distance(spark, n_lines):
     assert set(got) == set(want) and all(got[n] == pytest.approx(want[n]) for n in want)
 
 
+def test_nearest_lines_are_dealt_out_by_place(spark):
+    spots = [(400.0 * (k % 20), 400.0 * (k // 20)) for k in range(400)]
+    lines = spark.createDataFrame([(f"line {k}", [(x, y), (x + 20, y)]) for k, (x, y) in enumerate(spots)], "name string, path array<struct<x double, y double>>")
+    points = spark.createDataFrame([(n, x + 5, y + 5) for n, (x, y) in enumerate(spots)], "n int, x double, y double")
+    found = nearest.nearest_lines(points, lines, "name", "path", 1, "x", "y")
+    assert {(r.n, r.name) for r in found.collect()} == {(n, f"line {n}") for n in range(400)}
+    # a written part names few of the lines, so its file holds each name once
+    names = found.groupBy(F.spark_partition_id()).agg(F.count_distinct("name").alias("n")).collect()
+    assert max(r.n for r in names) < 100
+
+
 def ring(first, corners):
     nodes = list(range(first, first + len(corners)))
     steps = [(nodes[k - 1], *corners[k - 1], nodes[k], *corners[k]) for k in range(len(corners))]
