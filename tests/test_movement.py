@@ -90,6 +90,12 @@ def test_matched_roads_are_the_cheapest_sequence(spark):
         assert got[v] == cheapest_roads(path, roads)
 
 
+def test_roads_that_cannot_be_on_the_cheapest_way_are_left_out():
+    kept = map_matching._step({}, {}, 2.0, [5, 7], [4, 12_100])
+    found = map_matching._step(kept, {}, 1.0, [5, 7, 8], [4, 12_100, 14_400])
+    assert {way: total for way, (total, _) in found.items()} == {5: 8}
+
+
 @pytest.mark.parametrize("side", [260, 900])
 def test_jams_equal_a_plain_search(spark, side):
     rng = random.Random(side)
