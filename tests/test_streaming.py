@@ -50,6 +50,16 @@ def test_lane_upsert_stream_has_one_row_per_key(spark, data_dir, scratch):
     assert got.groupBy(*LANE_KEY).count().filter("count > 1").count() == 0
 
 
+def test_merged_windows_take_one_small_file_per_range(spark, data_dir, scratch):
+    em = tables.emissions(spark, os.path.join(data_dir, "sf0.001"))
+    src, out, ck = (os.path.join(scratch, n) for n in ("src", "out", "ck"))
+    _arrive(em, src, 1, [0])
+    jobs.windowed_lane_emissions(spark, src, out, ck)
+    got = upsert.read_current(spark, out)
+    assert got.agg(F.sum("samples")).first()[0] == em.filter("lane_id IS NOT NULL").count()
+    assert len(got.inputFiles()) == len(upsert.current_folders(spark, out))
+
+
 def test_merged_lane_state_gives_the_batch_hotspot(spark, data_dir):
     from trafficgeo.operators import hotspot as hs
     em = tables.emissions(spark, os.path.join(data_dir, "odd"))

@@ -71,7 +71,7 @@ def merge_rows(current: DataFrame | None, updates: DataFrame, key: list[str]) ->
     fresh = one_row_per_key(updates, key)
     if current is None:
         return fresh
-    kept = current.join(fresh.select(*key), key, "left_anti").select(*current.columns)
+    kept = current.join(updates.select(*key), key, "left_anti").select(*current.columns)
     return kept.unionByName(fresh.select(*current.columns))
 
 
@@ -80,20 +80,23 @@ def merge_into(spark: SparkSession, root: str, updates: DataFrame, key: list[str
 
     ``key_range`` is a whole number made from key columns alone, the same for every merge into a table. Only ranges that
     ``updates`` reach are read and written again; without it, the table is one range. No updates leave the table as it is.
+
+    Only ``updates`` are computed in their own session, all else in ``spark``. A stream's batches come in a session without
+    adaptive execution, where each merge would write a file per shuffle partition and range, however small.
     """
     versions = committed_versions(spark, root)
     target = version_path(root, (versions[-1] + 1) if versions else 1)
     number = F.coalesce((F.lit(0) if key_range is None else key_range).cast("long"), F.lit(-1)).alias(_RANGE)
     with written_tables() as written:
-        fresh = materialize(spark, one_row_per_key(updates, key), "updates")
-    changed = [f"{_RANGE}={row[0]}" for row in fresh.select(number).distinct().collect()]
+        arrived = materialize(spark, updates, "updates")
+    changed = [f"{_RANGE}={row[0]}" for row in arrived.select(number).distinct().collect()]
     folders = current_folders(spark, root)
     if changed:
         old = [folders[name] for name in ["", *changed] if name in folders]
-        merged = merge_rows(spark.read.parquet(*old) if old else None, fresh, key)
+        merged = merge_rows(spark.read.parquet(*old) if old else None, arrived, key)
         merged.select("*", number).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(_RANGE).parquet(target)
     elif not folders:
-        fresh.write.mode("overwrite").parquet(target)
+        arrived.write.mode("overwrite").parquet(target)
     remove_tables(spark, written)
     return read_current(spark, root)
 

@@ -80,7 +80,7 @@ def windowed_lane_emissions(spark: SparkSession, source: str, table: str, checkp
                      "samples", "total_CO2", "total_NOx")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_into(batch.sparkSession, table, batch, ["lane_id", "window_start"], F.floor(F.col("window_start") / MERGE_RANGE_S))
+        upsert.merge_into(spark, table, batch, ["lane_id", "window_start"], F.floor(F.col("window_start") / MERGE_RANGE_S))
 
     _run(out.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
@@ -117,7 +117,7 @@ def lane_interval_upsert(spark: SparkSession, source: str, table: str, checkpoin
     rows = file_stream(spark, source, LANE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_into(batch.sparkSession, table, batch, LANE_KEY, F.floor(F.col("interval_begin") / MERGE_RANGE_S))
+        upsert.merge_into(spark, table, batch, LANE_KEY, F.floor(F.col("interval_begin") / MERGE_RANGE_S))
 
     _run(rows.writeStream.foreachBatch(merge), checkpoint)
 
